@@ -179,14 +179,21 @@ def resolve_booking_numbers(requests: DataFrame, bookings: DataFrame) -> DataFra
     )
 
 
-def repeated_leg_keys(legs: DataFrame, bookings: DataFrame) -> DataFrame:
+def repeated_leg_keys(legs: DataFrame, bookings: DataFrame, earlier_keys: DataFrame | None = None) -> DataFrame:
     """Per request with a leg key that repeats a stored booking's key or a
     leg key of a lower request_id: ``repeats_stored`` and ``first_request_id``
-    (the lowest lower request_id sharing a key, NULL if none)."""
+    (the lowest lower request_id sharing a key, NULL if none).
+
+    ``earlier_keys`` holds leg keys of requests from earlier batches, all
+    with lower request_ids; a match with them counts as stored.
+    """
     keyed = legs.where(complete(BOOKING_KEY_COLS))
     stored = bookings.select(
         *booking_key("flight_code", "time_of_booking", "card_issued_by", "cardholders_name")
-    ).where(complete(BOOKING_KEY_COLS)).distinct().withColumn("_stored", F.lit(True))
+    ).where(complete(BOOKING_KEY_COLS))
+    if earlier_keys is not None:
+        stored = stored.unionByName(earlier_keys.select(*BOOKING_KEY_COLS))
+    stored = stored.distinct().withColumn("_stored", F.lit(True))
     firsts = keyed.groupBy(*BOOKING_KEY_COLS).agg(F.min("request_id").alias("_key_first"))
     per_leg = keyed.join(firsts, BOOKING_KEY_COLS).join(stored, BOOKING_KEY_COLS, "left")
     earlier = F.when(F.col("_key_first") < F.col("request_id"), F.col("_key_first"))
@@ -198,7 +205,7 @@ def repeated_leg_keys(legs: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def round_trip_checks(requests: DataFrame, flights: DataFrame, schedules: DataFrame,
-                      bookings: DataFrame) -> DataFrame:
+                      bookings: DataFrame, earlier_keys: DataFrame | None = None) -> DataFrame:
     """One row per request with its ``reject_reason`` (NULL when it books) and
     ``passengers``, the number of records in its list.
 
@@ -206,7 +213,8 @@ def round_trip_checks(requests: DataFrame, flights: DataFrame, schedules: DataFr
     ``null_value`` (time or a card field missing), ``too_long`` (card fields
     over their limits), ``malformed_manifest``, ``duplicate_booking`` (a leg
     key repeats a stored booking or a leg of a lower request that passed the
-    earlier checks).
+    earlier checks, or one of ``earlier_keys`` from earlier batches).
+
     """
     records, malformed = manifest_summary(F.col("manifest"))
     checked = with_route_check(requests, flights, schedules).select(
@@ -222,7 +230,7 @@ def round_trip_checks(requests: DataFrame, flights: DataFrame, schedules: DataFr
         ).alias("_reason"),
     )
     passing = checked.where(F.col("_reason").isNull())
-    repeated = repeated_leg_keys(request_legs(passing), bookings).select(
+    repeated = repeated_leg_keys(request_legs(passing), bookings, earlier_keys).select(
         "request_id", F.lit(True).alias("_duplicate")
     )
     return checked.join(repeated, "request_id", "left").select(
@@ -232,6 +240,14 @@ def round_trip_checks(requests: DataFrame, flights: DataFrame, schedules: DataFr
     )
 
 
+def claimed_leg_keys(checks: DataFrame, requests: DataFrame) -> DataFrame:
+    """Leg keys of the requests that passed every check but the duplicate
+    check; a later batch of requests must treat them as taken."""
+    passed = checks.where(F.col("reject_reason").isNull() | (F.col("reject_reason") == "duplicate_booking"))
+    legs = request_legs(requests.join(passed.select("request_id"), "request_id", "left_semi"))
+    return legs.where(complete(BOOKING_KEY_COLS)).select("request_id", "leg", *BOOKING_KEY_COLS)
+
+
 def number_bookings(checks: DataFrame, first_booking_number: int) -> DataFrame:
     """Verdicts from checks: booked requests get two booking numbers from
     ``first_booking_number`` on, by request_id, outbound first."""

@@ -94,9 +94,15 @@ class TableStore:
         return f"{self.store}/{name}"
 
     def appended(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """Rows appended to ``name`` so far, or None if nothing was appended."""
+        """Rows appended to ``name`` so far, or None if nothing was appended.
+
+        Tables without a declared schema are read with the schema stored in
+        their files.
+        """
+        schema = schema or SCHEMAS.get(name)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
-            return self.spark.read.schema(schema or SCHEMAS[name]).parquet(self.appended_path(name))
+            return reader.parquet(self.appended_path(name))
         except AnalysisException:
             return None
 
@@ -119,10 +125,12 @@ class TableStore:
         """Append the rows whose ``keys`` are not stored yet.
 
         This makes an append safe to repeat after a stop: rows that already
-        landed are skipped, the others are written once.
+        landed are skipped, the others are written once. Tables without a
+        declared schema (job results, stream state) use the rows' schema.
         """
+        declared = SCHEMAS.get(name, StructType())
         extra_schema = StructType(
-            SCHEMAS[name].fields + [f for f in rows.schema.fields if f.name not in SCHEMAS[name].fieldNames()]
+            declared.fields + [f for f in rows.schema.fields if f.name not in declared.fieldNames()]
         )
         stored = self.appended(name, extra_schema)
         if stored is not None:
