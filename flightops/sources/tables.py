@@ -20,34 +20,57 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES = {
+    "string": StringType(), "int": IntegerType(), "bigint": LongType(), "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(), "boolean": BooleanType(),
+}
+
+
+def schema(*columns: str) -> StructType:
+    """A nullable schema from ``"name type"`` pairs."""
+    return StructType([StructField(c.split()[0], _TYPES[c.split()[1]], True) for c in columns])
+
 
 # Declared column types of the stored and request tables.
 SCHEMAS: dict[str, StructType] = {
-    name: StructType.fromDDL(ddl)
-    for name, ddl in {
-        "flight_schedules": "flight_number string, originating_airport string, destination_airport string",
-        "schedule_weekdays": "flight_number string, weekday int",
-        "aircraft_seats": "seat_id bigint, aircraft_id string, seat_row int, seat_placement string",
-        "flights": "flight_code bigint, flight_date date, flight_number string, aircraft_id string, flight_time string",
-        "flight_candidates": "row_id bigint, flight_date date, flight_number string, aircraft_id string, flight_time string",
-        "bookings": "booking_number bigint, flight_code bigint, time_of_booking timestamp_ntz, "
-        "card_issued_by string, cardholders_name string",
-        "passengers": "person_name string, person_id string, seat_id bigint, price_id bigint, booking_number bigint",
-        "booking_requests": "request_id bigint, flight_code bigint, time_of_booking timestamp_ntz, return_code bigint, "
-        "card_issued_by string, cardholders_name string, manifest string",
-        "seat_requests": "request_id bigint, flight_number string, flight_date date, query_mode int",
-        "employees": "employee_id bigint, first_name string, last_name string, salary int, position string",
-        "new_employees": "row_id bigint, first_name string, last_name string, salary int, position string",
-        "crew_requests": "row_id bigint, flight_code bigint, employee_id bigint",
-        "flight_crews": "flight_crew_id bigint, flight_code bigint, employee_id bigint",
-    }.items()
+    "flight_schedules": schema("flight_number string", "originating_airport string", "destination_airport string"),
+    "schedule_weekdays": schema("flight_number string", "weekday int"),
+    "aircraft_seats": schema("seat_id bigint", "aircraft_id string", "seat_row int", "seat_placement string"),
+    "flights": schema("flight_code bigint", "flight_date date", "flight_number string", "aircraft_id string",
+                      "flight_time string"),
+    "flight_candidates": schema("row_id bigint", "flight_date date", "flight_number string", "aircraft_id string",
+                                "flight_time string"),
+    "bookings": schema("booking_number bigint", "flight_code bigint", "time_of_booking timestamp_ntz",
+                       "card_issued_by string", "cardholders_name string"),
+    "passengers": schema("person_name string", "person_id string", "seat_id bigint", "price_id bigint",
+                         "booking_number bigint"),
+    "booking_requests": schema("request_id bigint", "flight_code bigint", "time_of_booking timestamp_ntz",
+                               "return_code bigint", "card_issued_by string", "cardholders_name string",
+                               "manifest string"),
+    "seat_requests": schema("request_id bigint", "flight_number string", "flight_date date", "query_mode int"),
+    "employees": schema("employee_id bigint", "first_name string", "last_name string", "salary int",
+                        "position string"),
+    "new_employees": schema("row_id bigint", "first_name string", "last_name string", "salary int",
+                            "position string"),
+    "crew_requests": schema("row_id bigint", "flight_code bigint", "employee_id bigint"),
+    "flight_crews": schema("flight_crew_id bigint", "flight_code bigint", "employee_id bigint"),
 }
 
 
-def with_columns(name: str, ddl: str) -> StructType:
-    """The declared schema of ``name`` followed by the extra columns in ``ddl``."""
-    return StructType(SCHEMAS[name].fields + StructType.fromDDL(ddl).fields)
+def with_columns(name: str, *columns: str) -> StructType:
+    """The declared schema of ``name`` followed by extra ``"name type"`` columns."""
+    return StructType(SCHEMAS[name].fields + schema(*columns).fields)
 
 
 def table_path(root: str, name: str) -> str:
