@@ -3,14 +3,15 @@ the first pair each seat request can take.
 
 Shapes of the work, and why they hold at scale:
 
-* Flight seats are flights joined to the fleet's seat maps on the aircraft.
-  The seat maps are fixed reference data, broadcast behind a size check, so
-  the flights are never shuffled for that join.
 * Occupancy comes from passengers joined to bookings on the booking number,
   a shuffle on a key that is unique on the bookings side.
+* Vacant seats are flights joined to the fleet's seat maps on the aircraft.
+  The seat maps are fixed reference data, broadcast behind a size check, and
+  the fan-out is produced only after the shuffle on the flight code.
 * Pairs come from one window per flight over its vacant seats in id order.
-  A window partition holds one aircraft's seats, so it is small whatever the
-  table size, and every flight of a hot flight number is its own partition.
+  The window reuses the flight-code partitioning, and a window partition
+  holds one aircraft's seats, so it is small whatever the table size; every
+  flight of a hot flight number is its own partition.
 * Per-request answers join the requests to one precomputed answer per flight;
   requests for the same flight share it instead of repeating the search.
 """
@@ -46,9 +47,33 @@ def flight_seats(flights: DataFrame, seats: DataFrame) -> DataFrame:
 
 
 def vacant_seats(flights: DataFrame, seats: DataFrame, occupied: DataFrame) -> DataFrame:
-    """Seats of each flight's aircraft that nobody holds on that flight."""
-    taken = occupied.select("flight_code", "seat_id")
-    return flight_seats(flights, seats).join(taken, ["flight_code", "seat_id"], "left_anti")
+    """Seats of each flight's aircraft that nobody holds on that flight.
+
+    The held seats that lie on the flight's own aircraft are gathered per
+    flight first (at most one aircraft's seats each), joined to the flights
+    on the flight code, and only then expanded against the broadcast seat
+    map. The flights × seats fan-out, the largest intermediate result, is
+    therefore produced after the shuffle on the flight code, and the
+    per-flight window that follows reuses that partitioning instead of
+    shuffling the fan-out again.
+    """
+    seat_map = broadcast_if_small(seats.select("aircraft_id", "seat_id", "seat_row", "seat_placement"))
+    seat_owner = broadcast_if_small(seats.select("seat_id", F.col("aircraft_id").alias("_owner")))
+    planes = flights.select("flight_code", "aircraft_id")
+    held = (
+        occupied.select("flight_code", "seat_id")
+        .join(seat_owner, "seat_id")
+        .join(planes, "flight_code")
+        .where(F.col("_owner") == F.col("aircraft_id"))
+        .groupBy("flight_code")
+        .agg(F.collect_set("seat_id").alias("_held"))
+    )
+    return (
+        planes.join(held, "flight_code", "left")
+        .join(seat_map, "aircraft_id")
+        .where(~F.coalesce(F.array_contains("_held", F.col("seat_id")), F.lit(False)))
+        .select("flight_code", "seat_id", "seat_row", "seat_placement")
+    )
 
 
 def _both_aisle(first: Column, second: Column) -> Column:
