@@ -3,8 +3,9 @@ another in request_id order, each taking the lowest side-by-side pair still
 free, so no two requests receive the same seat.
 
 The greedy order within a flight is inherently sequential, so each flight's
-vacant seats and requests are co-grouped and allocated by a small pandas
-function. A group is bounded by one aircraft's seats and, exactly, by
+vacant seats and requests are co-grouped and allocated by a small Python
+function on Arrow batches. A group is bounded by one aircraft's seats and,
+exactly, by
 ``vacant // 2 + 1`` requests of each aisle mode: every success takes two
 seats, and once a request of a mode finds nothing, no later request of that
 mode can, because seats are only ever taken. Later requests are answered
@@ -15,6 +16,7 @@ all requests still forms a small group.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,23 +31,25 @@ from flightops.operators.seating import (
 ALLOCATION_SCHEMA = "request_id long, first_seat long, second_seat long"
 
 
-def allocate_flight(requests: pd.DataFrame, seats: pd.DataFrame) -> pd.DataFrame:
-    """Greedy allocation on one flight.
+def allocate(request_ids: list, stricts: list, seat_ids: list, seat_rows: list, placements: list) -> list:
+    """Greedy allocation on one flight: (request_id, first_seat, second_seat)
+    per request in request_id order, NULL seats when nothing qualifies.
 
-    ``requests``: request_id, strict. ``seats``: seat_id, seat_row,
-    seat_placement of the vacant seats.
+    The vacant seats are given as parallel lists; a pair is two seats with
+    consecutive ids in one row, and a strict request skips pairs of two
+    aisle seats.
     """
-    seats = seats.sort_values("seat_id")
-    ids = seats["seat_id"].tolist()
-    rows = seats["seat_row"].tolist()
-    aisle = [isinstance(p, str) and p.lower() == "a" for p in seats["seat_placement"].tolist()]
+    order = sorted(range(len(seat_ids)), key=seat_ids.__getitem__)
+    ids = [seat_ids[i] for i in order]
+    rows = [seat_rows[i] for i in order]
+    aisle = [isinstance(placements[i], str) and placements[i].lower() == "a" for i in order]
     candidates = [
         i for i in range(len(ids) - 1)
-        if ids[i + 1] == ids[i] + 1 and pd.notna(rows[i]) and pd.notna(rows[i + 1]) and rows[i] == rows[i + 1]
+        if ids[i + 1] == ids[i] + 1 and rows[i] is not None and rows[i] == rows[i + 1]
     ]
     free = [True] * len(ids)
     out = []
-    for request_id, strict in requests.sort_values("request_id")[["request_id", "strict"]].itertuples(index=False):
+    for request_id, strict in sorted(zip(request_ids, stricts)):
         pick = None
         for i in candidates:
             if free[i] and free[i + 1] and not (strict and aisle[i] and aisle[i + 1]):
@@ -56,16 +60,30 @@ def allocate_flight(requests: pd.DataFrame, seats: pd.DataFrame) -> pd.DataFrame
         else:
             free[pick] = free[pick + 1] = False
             out.append((request_id, ids[pick], ids[pick + 1]))
-    return pd.DataFrame(out, columns=["request_id", "first_seat", "second_seat"]).astype(
+    return out
+
+
+def allocate_flight(requests: pd.DataFrame, seats: pd.DataFrame) -> pd.DataFrame:
+    """``allocate`` on pandas frames: requests (request_id, strict) and vacant
+    seats (seat_id, seat_row, seat_placement)."""
+    rows = seats["seat_row"].astype(object).where(seats["seat_row"].notna(), None).tolist()
+    picks = allocate(requests["request_id"].tolist(), requests["strict"].tolist(), seats["seat_id"].tolist(), rows,
+                     seats["seat_placement"].tolist())
+    return pd.DataFrame(picks, columns=["request_id", "first_seat", "second_seat"]).astype(
         {"first_seat": "Int64", "second_seat": "Int64"}
     )
 
 
-def _allocate_group(requests: pd.DataFrame, seats: pd.DataFrame) -> pd.DataFrame:
-    if requests.empty:
-        return pd.DataFrame({"request_id": pd.Series(dtype="int64"), "first_seat": pd.Series(dtype="Int64"),
-                             "second_seat": pd.Series(dtype="Int64")})
-    return allocate_flight(requests, seats)
+def _allocate_group(requests: pa.Table, seats: pa.Table) -> pa.Table:
+    """Arrow in and out, so a flight costs no pandas frames on the way."""
+    picks = allocate(
+        requests.column("request_id").to_pylist(), requests.column("strict").to_pylist(),
+        seats.column("seat_id").to_pylist(), seats.column("seat_row").to_pylist(),
+        seats.column("seat_placement").to_pylist(),
+    )
+    ids, firsts, seconds = zip(*picks) if picks else ((), (), ())
+    return pa.table({"request_id": pa.array(ids, pa.int64()), "first_seat": pa.array(firsts, pa.int64()),
+                     "second_seat": pa.array(seconds, pa.int64())})
 
 
 def sequential_pair_allocation(requests: DataFrame, flights: DataFrame, seats: DataFrame, passengers: DataFrame,
@@ -78,7 +96,8 @@ def sequential_pair_allocation(requests: DataFrame, flights: DataFrame, seats: D
     )
     vacant = vacant_seats(requested_flights(resolved, flights), seats, occupied_seats(passengers, bookings))
     vacancy = vacant.groupBy("flight_code").agg(F.count(F.lit(1)).alias("_vacant"))
-    widest = vacancy.agg(F.max("_vacant")).first()[0] or 0
+    # the largest aircraft of the fixed fleet bounds every flight's vacancy
+    widest = seats.groupBy("aircraft_id").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
     per_mode = Window.partitionBy("flight_code", "strict").orderBy("request_id")
     contenders = (
         single.withColumn("_rank", F.row_number().over(per_mode))
@@ -90,7 +109,7 @@ def sequential_pair_allocation(requests: DataFrame, flights: DataFrame, seats: D
     allocated = (
         contenders.groupBy("flight_code")
         .cogroup(vacant.select("flight_code", "seat_id", "seat_row", "seat_placement").groupBy("flight_code"))
-        .applyInPandas(_allocate_group, ALLOCATION_SCHEMA)
+        .applyInArrow(_allocate_group, ALLOCATION_SCHEMA)
     )
     return resolved.select("request_id", "flight_code").join(allocated, "request_id", "left").select(
         "request_id", "flight_code", "first_seat", "second_seat"
