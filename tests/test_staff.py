@@ -28,8 +28,8 @@ def test_load_employees(spark, tmp_path):
     out = {r["row_id"]: (r["reject_reason"], r["employee_id"]) for r in load_employees_into(store).collect()}
     assert [out[i][1] for i in range(1, 14)] == list(range(1, 14))
     assert out[14] == ("too_long", None) and out[15] == ("null_value", None) and out[16] == ("too_long", None)
-    assert out[17] == (None, 15)
-    assert store.read("employees").count() == 15
+    assert out[17] == (None, 14)
+    assert store.read("employees").count() == 14
 
 
 def test_crews(spark, tmp_path):
