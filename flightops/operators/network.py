@@ -52,34 +52,39 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def travel_party_components(passengers: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Connected components of person ids linked by sharing a booking.
 
-    Min-label propagation on the bipartite graph of ids and bookings: each
-    round gives every booking the least label of its ids and every id the
-    least label of its bookings. Grouped minimums combine on the map side, so
-    a placeholder id on a tenth of all bookings is reduced before the
-    shuffle. Labels start as the ids themselves, so at convergence each
-    component is labelled by its least id. ``component`` is that id and
-    ``size`` the number of ids in it.
+    Min-label propagation on the bipartite graph of ids and bookings, with
+    pointer jumping. Labels start as the ids themselves and only fall, and a
+    label is always an id of the same component. Each round first lets every
+    id take its label's own label (a chain of labels halves in length), then
+    gives every booking the least label of its ids and every id the least
+    label of its bookings. Grouped minimums combine on the map side, so a
+    placeholder id on a tenth of all bookings is reduced before the shuffle;
+    the joins on a hot label are left to adaptive skew handling.
+
+    Only ids with a booking take part in the loop; the others are their own
+    component. At convergence each component is labelled by its least id.
+    ``component`` is that id and ``size`` the number of ids in it.
     """
     edges = _checkpointed(
         passengers.where(F.col("person_id").isNotNull() & F.col("booking_number").isNotNull())
         .select("person_id", "booking_number").distinct()
     )
-    labels = _checkpointed(
-        passengers.where(F.col("person_id").isNotNull()).select("person_id").distinct()
-        .withColumn("label", F.col("person_id"))
-    )
+    labels = _checkpointed(edges.select("person_id").distinct().withColumn("label", F.col("person_id")))
     for _ in range(max_rounds):
-        booking_label = edges.join(labels, "person_id").groupBy("booking_number").agg(
+        via = labels.select(F.col("person_id").alias("label"), F.col("label").alias("_via"))
+        jumped = labels.join(via, "label", "left").select(
+            "person_id", F.coalesce(F.col("_via"), F.col("label")).alias("label")
+        )
+        booking_label = edges.join(jumped, "person_id").groupBy("booking_number").agg(
             F.min("label").alias("_blabel")
         )
+        # every id is on a booking, so its offer is never above its own label
         offered = edges.join(booking_label, "booking_number").groupBy("person_id").agg(
             F.min("_blabel").alias("_offer")
         )
         updated = _checkpointed(
-            labels.join(offered, "person_id", "left").select(
-                "person_id",
-                F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-                (F.col("_offer") < F.col("label")).alias("_changed"),
+            labels.join(offered, "person_id").select(
+                "person_id", F.col("_offer").alias("label"), (F.col("_offer") < F.col("label")).alias("_changed")
             )
         )
         changed = updated.where(F.col("_changed")).limit(1).count()
@@ -88,5 +93,9 @@ def travel_party_components(passengers: DataFrame, max_rounds: int = 100) -> Dat
             break
     else:
         raise RuntimeError(f"travel parties did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("person_id", F.col("label").alias("component"), "size")
+    people = passengers.where(F.col("person_id").isNotNull()).select("person_id").distinct()
+    everyone = people.join(labels, "person_id", "left").select(
+        "person_id", F.coalesce(F.col("label"), F.col("person_id")).alias("label")
+    )
+    sizes = everyone.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return everyone.join(sizes, "label").select("person_id", F.col("label").alias("component"), "size")
