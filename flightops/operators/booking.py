@@ -270,7 +270,7 @@ def round_trip_verdicts(requests: DataFrame, flights: DataFrame, schedules: Data
     return number_bookings(round_trip_checks(requests, flights, schedules, bookings), first_booking_number)
 
 
-def new_bookings(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
+def create_bookings(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
     """The two booking rows of each booked request, card fields unchanged."""
     booked = verdicts.where(F.col("status") == "booked").select(
         "request_id", "outbound_booking_number", "return_booking_number"
@@ -289,7 +289,7 @@ def new_bookings(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def new_passengers(verdicts: DataFrame, requests: DataFrame, legs: str = "both") -> DataFrame:
+def attach_passengers(verdicts: DataFrame, requests: DataFrame, legs: str = "both") -> DataFrame:
     """Every parsed record of each booked request on its new bookings.
 
     ``legs='both'`` puts everyone on the outbound and the return booking;

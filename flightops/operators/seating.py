@@ -14,6 +14,12 @@ Shapes of the work, and why they hold at scale:
   flight of a hot flight number is its own partition.
 * Per-request answers join the requests to one precomputed answer per flight;
   requests for the same flight share it instead of repeating the search.
+* The lowest free pair and the pair counts never list a flight's vacant
+  seats. They start from the fleet's side-by-side pairs (fixed reference
+  data, ranked per aircraft) and the held seats: a held seat breaks at most
+  two pairs, so a flight with b broken pairs finds its answer among its
+  aircraft's first b + 1 pairs. Their work grows with the passengers, not
+  with flights times seats.
 """
 
 from __future__ import annotations
@@ -46,6 +52,20 @@ def flight_seats(flights: DataFrame, seats: DataFrame) -> DataFrame:
     return flights.select("flight_code", "aircraft_id").join(seat_map, "aircraft_id").drop("aircraft_id")
 
 
+def held_on_own_aircraft(flights: DataFrame, seats: DataFrame, occupied: DataFrame) -> DataFrame:
+    """Held seats that belong to the flight's own aircraft: flight_code,
+    aircraft_id, seat_id. A seat held on another aircraft's map changes
+    nothing on this flight."""
+    seat_owner = broadcast_if_small(seats.select("seat_id", F.col("aircraft_id").alias("_owner")))
+    return (
+        occupied.select("flight_code", "seat_id")
+        .join(seat_owner, "seat_id")
+        .join(flights.select("flight_code", "aircraft_id"), "flight_code")
+        .where(F.col("_owner") == F.col("aircraft_id"))
+        .select("flight_code", "aircraft_id", "seat_id")
+    )
+
+
 def vacant_seats(flights: DataFrame, seats: DataFrame, occupied: DataFrame) -> DataFrame:
     """Seats of each flight's aircraft that nobody holds on that flight.
 
@@ -58,15 +78,9 @@ def vacant_seats(flights: DataFrame, seats: DataFrame, occupied: DataFrame) -> D
     shuffling the fan-out again.
     """
     seat_map = broadcast_if_small(seats.select("aircraft_id", "seat_id", "seat_row", "seat_placement"))
-    seat_owner = broadcast_if_small(seats.select("seat_id", F.col("aircraft_id").alias("_owner")))
     planes = flights.select("flight_code", "aircraft_id")
-    held = (
-        occupied.select("flight_code", "seat_id")
-        .join(seat_owner, "seat_id")
-        .join(planes, "flight_code")
-        .where(F.col("_owner") == F.col("aircraft_id"))
-        .groupBy("flight_code")
-        .agg(F.collect_set("seat_id").alias("_held"))
+    held = held_on_own_aircraft(flights, seats, occupied).groupBy("flight_code").agg(
+        F.collect_set("seat_id").alias("_held")
     )
     return (
         planes.join(held, "flight_code", "left")
@@ -140,6 +154,94 @@ def apply_aisle_mode(pairs: DataFrame, mode: Column) -> DataFrame:
     return pairs.where(~(strict_mode(mode) & F.col("both_aisle")))
 
 
+def fleet_pairs(seats: DataFrame) -> DataFrame:
+    """Every side-by-side pair of the fleet's seat maps, held or not: two seats
+    of one aircraft whose ids differ by one, in the same (non-NULL) row.
+
+    ``lenient_rank`` numbers an aircraft's pairs by first seat id from 1;
+    ``strict_rank`` numbers those that are not two aisle seats, NULL for the
+    others. The seat maps are fixed reference data, so this table is small
+    and its per-aircraft windows are bounded by one seat map.
+    """
+    first = seats.select(
+        "aircraft_id", F.col("seat_id").alias("first_seat"), F.col("seat_row").alias("_row"),
+        F.col("seat_placement").alias("first_seat_placement"),
+    )
+    second = seats.select(
+        F.col("aircraft_id").alias("_aircraft"), F.col("seat_id").alias("second_seat"),
+        F.col("seat_row").alias("_next_row"), F.col("seat_placement").alias("second_seat_placement"),
+    )
+    pairs = first.join(
+        second,
+        (F.col("_aircraft") == F.col("aircraft_id"))
+        & (F.col("second_seat") == F.col("first_seat") + 1)
+        & (F.col("_next_row") == F.col("_row")),
+    ).withColumn("both_aisle", _both_aisle(F.col("first_seat_placement"), F.col("second_seat_placement")))
+    by_seat = Window.partitionBy("aircraft_id").orderBy("first_seat")
+    by_kind = Window.partitionBy("aircraft_id", "both_aisle").orderBy("first_seat")
+    return pairs.select(
+        "aircraft_id", *SEAT_COLUMNS, "both_aisle",
+        F.row_number().over(by_seat).alias("lenient_rank"),
+        F.when(~F.col("both_aisle"), F.row_number().over(by_kind)).alias("strict_rank"),
+    )
+
+
+def broken_pairs(held: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(flight_code, first_seat, both_aisle) of every fleet pair with a seat
+    held on that flight. ``held`` is ``held_on_own_aircraft``; a held seat
+    breaks the pair it opens and the pair it closes."""
+    starts = held.select(
+        "flight_code", "aircraft_id", F.explode(F.array(F.col("seat_id") - 1, F.col("seat_id"))).alias("first_seat")
+    )
+    keyed = broadcast_if_small(pairs.select("aircraft_id", "first_seat", "both_aisle"))
+    return starts.join(keyed, ["aircraft_id", "first_seat"]).select("flight_code", "first_seat", "both_aisle").distinct()
+
+
+def lowest_free_pairs(flights: DataFrame, seats: DataFrame, occupied: DataFrame) -> DataFrame:
+    """Per flight with a free side-by-side pair: ``best_lenient``, its lowest
+    pair, and ``best_strict``, its lowest pair that is not two aisle seats
+    (NULL if none), each a struct of the seat columns.
+
+    A flight whose held seats break b of its aircraft's pairs (b_strict of
+    the strict ones) tries only the aircraft's first b + 1 pairs by
+    ``lenient_rank`` and first b_strict + 1 by ``strict_rank``: at least one
+    of them is free if any is, and the lowest free pair is among them. So the
+    candidates grow with the held seats, never with the seat maps.
+    """
+    pairs = fleet_pairs(seats)
+    broken = broken_pairs(held_on_own_aircraft(flights, seats, occupied), pairs)
+    budget = flights.where(F.col("aircraft_id").isNotNull()).select("flight_code", "aircraft_id").join(
+        broken.groupBy("flight_code").agg(
+            F.count(F.lit(1)).alias("_broken"), F.count(F.when(~F.col("both_aisle"), 1)).alias("_broken_strict")
+        ),
+        "flight_code",
+        "left",
+    )
+
+    def tries(strict: bool, broken_n: Column) -> Column:
+        upto = F.coalesce(broken_n, F.lit(0)).cast("int") + 1
+        return F.transform(F.sequence(F.lit(1), upto), lambda r: F.struct(F.lit(strict).alias("strict"),
+                                                                          r.alias("rank")))
+
+    attempts = budget.select(
+        "flight_code", "aircraft_id",
+        F.explode(F.concat(tries(False, F.col("_broken")), tries(True, F.col("_broken_strict")))).alias("_try"),
+    ).select("flight_code", "aircraft_id", "_try.strict", "_try.rank")
+    lenient = pairs.select("aircraft_id", F.lit(False).alias("strict"), F.col("lenient_rank").alias("rank"),
+                           *SEAT_COLUMNS)
+    strict = pairs.where(F.col("strict_rank").isNotNull()).select(
+        "aircraft_id", F.lit(True).alias("strict"), F.col("strict_rank").alias("rank"), *SEAT_COLUMNS
+    )
+    ranked = broadcast_if_small(lenient.unionByName(strict))
+    free = attempts.join(ranked, ["aircraft_id", "strict", "rank"]).join(
+        broken.select("flight_code", "first_seat"), ["flight_code", "first_seat"], "left_anti"
+    )
+    return free.groupBy("flight_code").agg(
+        F.min(_pair_struct(~F.col("strict"))).alias("best_lenient"),
+        F.min(_pair_struct(F.col("strict"))).alias("best_strict"),
+    )
+
+
 def resolve_flights(requests: DataFrame, flights: DataFrame) -> DataFrame:
     """Map each request's (flight_number, flight_date) to one stored flight.
 
@@ -208,11 +310,12 @@ def first_seat_pair(requests: DataFrame, flights: DataFrame, seats: DataFrame, p
         raise ValueError(f"unknown pairing {pairing!r}")
     resolved = resolve_flights(requests.select("request_id", "flight_number", "flight_date", "query_mode"), flights)
     targets = requested_flights(resolved, flights)
-    neighbours = seat_neighbours(vacant_seats(targets, seats, occupied_seats(passengers, bookings)))
-    best = best_pairs_per_flight(neighbours)
+    occupied = occupied_seats(passengers, bookings)
     if pairing == "sliding":
+        best = lowest_free_pairs(targets, seats, occupied)
         chosen = F.when(strict_mode(F.col("query_mode")), F.col("best_strict")).otherwise(F.col("best_lenient"))
     else:
+        best = best_pairs_per_flight(seat_neighbours(vacant_seats(targets, seats, occupied)))
         chosen = F.col("best_disjoint")
     return resolved.join(best, "flight_code", "left").select(
         "request_id",
@@ -234,15 +337,41 @@ def mode_filtered_seat_pairs(requests: DataFrame, flights: DataFrame, seats: Dat
 
 def seat_pair_counts_per_flight(flights: DataFrame, seats: DataFrame, occupied: DataFrame) -> DataFrame:
     """Per stored flight: vacant seats, all pairs, and pairs without two
-    aisle seats; 0 for flights without seats."""
-    counts = seat_neighbours(vacant_seats(flights, seats, occupied)).groupBy("flight_code").agg(
-        F.count(F.lit(1)).alias("vacant"),
-        F.count(F.when(F.col("is_pair"), 1)).alias("pairs_mode0"),
-        F.count(F.when(F.col("is_pair") & ~F.col("both_aisle"), 1)).alias("pairs_mode1"),
+    aisle seats; 0 for flights without seats.
+
+    Each count is the aircraft's total less what the flight's held seats
+    take away, so no flight's seat list is ever built.
+    """
+    pairs = fleet_pairs(seats)
+    per_aircraft = broadcast_if_small(
+        seats.groupBy("aircraft_id").agg(F.count(F.lit(1)).alias("_seats")).join(
+            pairs.groupBy("aircraft_id").agg(
+                F.count(F.lit(1)).alias("_pairs"), F.count("strict_rank").alias("_strict_pairs")
+            ),
+            "aircraft_id",
+            "left",
+        )
+    )
+    held = held_on_own_aircraft(flights, seats, occupied)
+    taken = held.groupBy("flight_code").agg(F.count(F.lit(1)).alias("_held"))
+    broken = broken_pairs(held, pairs).groupBy("flight_code").agg(
+        F.count(F.lit(1)).alias("_broken"), F.count(F.when(~F.col("both_aisle"), 1)).alias("_broken_strict")
     )
-    return flights.select("flight_code").join(counts, "flight_code", "left").select(
+    out = (
+        flights.select("flight_code", "aircraft_id")
+        .join(per_aircraft, "aircraft_id", "left")
+        .join(taken, "flight_code", "left")
+        .join(broken, "flight_code", "left")
+    )
+
+    def left(total: str, used: str) -> Column:
+        return (F.coalesce(F.col(total), F.lit(0)) - F.coalesce(F.col(used), F.lit(0))).cast("bigint")
+
+    return out.select(
         "flight_code",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("vacant", "pairs_mode0", "pairs_mode1")],
+        left("_seats", "_held").alias("vacant"),
+        left("_pairs", "_broken").alias("pairs_mode0"),
+        left("_strict_pairs", "_broken_strict").alias("pairs_mode1"),
     )
 
 

@@ -115,3 +115,33 @@ def test_counts_per_flight(spark, tables):
     assert counts[1] == (8, 6, 4)
     assert counts[2] == (2, 1, 0)
     assert counts[7] == (0, 0, 0)
+
+
+def test_pair_budget_reaches_the_last_candidate(spark):
+    # one row of ten seats; held seats 1, 3, 5 break pairs (1,2) .. (5,6),
+    # so the answer (6,7) is exactly the aircraft's pair number b + 1 = 6
+    seats = spark.createDataFrame([(s, "TF-ROW", 1, "a" if s in (6, 7) else "m") for s in range(1, 11)],
+                                  SCHEMAS["aircraft_seats"])
+    flights = spark.createDataFrame([(1, DAY, "FA001", "TF-ROW", "1:00")], SCHEMAS["flights"])
+    occupied = spark.createDataFrame([(1, s) for s in (1, 3, 5)], "flight_code long, seat_id long")
+    best = seating.lowest_free_pairs(flights, seats, occupied).first()
+    assert (best["best_lenient"]["first_seat"], best["best_lenient"]["second_seat"]) == (6, 7)
+    assert (best["best_strict"]["first_seat"], best["best_strict"]["second_seat"]) == (7, 8)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_pair_table_search_agrees_with_vacant_seat_scan(spark, scale):
+    from flightops.sources import read_table
+
+    from .conftest import data_dir
+
+    root = data_dir(scale)
+    flights, seats, passengers, bookings = (read_table(spark, root, n) for n in
+                                            ("flights", "aircraft_seats", "passengers", "bookings"))
+    occupied = seating.occupied_seats(passengers, bookings)
+    fast = seating.lowest_free_pairs(flights, seats, occupied)
+    scan = seating.best_pairs_per_flight(seating.seat_neighbours(seating.vacant_seats(flights, seats, occupied)))
+    cols = ["flight_code", "best_lenient", "best_strict"]
+    got = {tuple(r) for r in fast.select(*cols).collect()}
+    want = {tuple(r) for r in scan.where(F.col("best_lenient").isNotNull()).select(*cols).collect()}
+    assert got == want
