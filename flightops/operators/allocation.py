@@ -3,14 +3,22 @@ another in request_id order, each taking the lowest side-by-side pair still
 free, so no two requests receive the same seat.
 
 The greedy order within a flight is inherently sequential, so each flight's
-vacant seats and requests are co-grouped and allocated by a small Python
-function on Arrow batches. A group is bounded by one aircraft's seats and,
-exactly, by
-``vacant // 2 + 1`` requests of each aisle mode: every success takes two
-seats, and once a request of a mode finds nothing, no later request of that
-mode can, because seats are only ever taken. Later requests are answered
-NULL without entering the group, so a flight that draws a large share of
-all requests still forms a small group.
+contending requests and candidate pairs are co-grouped and allocated by a
+small Python function on Arrow batches. Both sides of a group are bounded:
+
+* Requests: every success takes two seats, and once a request of a mode finds
+  nothing, no later request of that mode can, because seats are only ever
+  taken. So at most ``vacant // 2 + 1`` requests of each aisle mode can
+  matter; later ones are answered NULL without entering the group, and a
+  flight that draws a large share of all requests still forms a small group.
+  The per-flight rank is a window whose limit Spark applies before the
+  shuffle.
+* Pairs: a held seat breaks at most two of the aircraft's side-by-side pairs
+  and a granted pair makes at most three unavailable. With b broken pairs and
+  k contending requests, every answer lies among the aircraft's first
+  b + 3k + 1 pairs of either ranking, and only the free ones among those are
+  sent. The work grows with the held seats and the requests, not with the
+  seat maps.
 """
 
 from __future__ import annotations
@@ -20,66 +28,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightops.operators.integrity import broadcast_if_small
 from flightops.operators.seating import (
+    broken_pairs,
+    fleet_pairs,
+    free_pairs_within,
+    held_on_own_aircraft,
     occupied_seats,
+    pair_budgets,
     requested_flights,
     resolve_flights,
     strict_mode,
-    vacant_seats,
 )
 
 ALLOCATION_SCHEMA = "request_id long, first_seat long, second_seat long"
 
 
-def allocate(request_ids: list, stricts: list, seat_ids: list, seat_rows: list, placements: list) -> list:
+def allocate(request_ids: list, stricts: list, first_seats: list, second_seats: list, both_aisle: list) -> list:
     """Greedy allocation on one flight: (request_id, first_seat, second_seat)
     per request in request_id order, NULL seats when nothing qualifies.
 
-    The vacant seats are given as parallel lists; a pair is two seats with
-    consecutive ids in one row, and a strict request skips pairs of two
-    aisle seats.
+    The free candidate pairs are given as parallel lists, in any order and
+    possibly repeated; a strict request skips pairs of two aisle seats.
     """
-    order = sorted(range(len(seat_ids)), key=seat_ids.__getitem__)
-    ids = [seat_ids[i] for i in order]
-    rows = [seat_rows[i] for i in order]
-    aisle = [isinstance(placements[i], str) and placements[i].lower() == "a" for i in order]
-    candidates = [
-        i for i in range(len(ids) - 1)
-        if ids[i + 1] == ids[i] + 1 and rows[i] is not None and rows[i] == rows[i + 1]
-    ]
-    free = [True] * len(ids)
+    pairs = sorted(set(zip(first_seats, second_seats, both_aisle)))
+    taken: set = set()
     out = []
     for request_id, strict in sorted(zip(request_ids, stricts)):
-        pick = None
-        for i in candidates:
-            if free[i] and free[i + 1] and not (strict and aisle[i] and aisle[i + 1]):
-                pick = i
-                break
+        pick = next(((a, b) for a, b, aisle in pairs if a not in taken and b not in taken and not (strict and aisle)),
+                    None)
         if pick is None:
             out.append((request_id, None, None))
         else:
-            free[pick] = free[pick + 1] = False
-            out.append((request_id, ids[pick], ids[pick + 1]))
+            taken.update(pick)
+            out.append((request_id, *pick))
     return out
 
 
-def allocate_flight(requests: pd.DataFrame, seats: pd.DataFrame) -> pd.DataFrame:
-    """``allocate`` on pandas frames: requests (request_id, strict) and vacant
-    seats (seat_id, seat_row, seat_placement)."""
-    rows = seats["seat_row"].astype(object).where(seats["seat_row"].notna(), None).tolist()
-    picks = allocate(requests["request_id"].tolist(), requests["strict"].tolist(), seats["seat_id"].tolist(), rows,
-                     seats["seat_placement"].tolist())
+def allocate_flight(requests: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+    """``allocate`` on pandas frames: requests (request_id, strict) and free
+    pairs (first_seat, second_seat, both_aisle)."""
+    picks = allocate(requests["request_id"].tolist(), requests["strict"].tolist(), pairs["first_seat"].tolist(),
+                     pairs["second_seat"].tolist(), pairs["both_aisle"].tolist())
     return pd.DataFrame(picks, columns=["request_id", "first_seat", "second_seat"]).astype(
         {"first_seat": "Int64", "second_seat": "Int64"}
     )
 
 
-def _allocate_group(requests: pa.Table, seats: pa.Table) -> pa.Table:
+def _allocate_group(requests: pa.Table, pairs: pa.Table) -> pa.Table:
     """Arrow in and out, so a flight costs no pandas frames on the way."""
     picks = allocate(
         requests.column("request_id").to_pylist(), requests.column("strict").to_pylist(),
-        seats.column("seat_id").to_pylist(), seats.column("seat_row").to_pylist(),
-        seats.column("seat_placement").to_pylist(),
+        pairs.column("first_seat").to_pylist(), pairs.column("second_seat").to_pylist(),
+        pairs.column("both_aisle").to_pylist(),
     )
     ids, firsts, seconds = zip(*picks) if picks else ((), (), ())
     return pa.table({"request_id": pa.array(ids, pa.int64()), "first_seat": pa.array(firsts, pa.int64()),
@@ -94,8 +95,16 @@ def sequential_pair_allocation(requests: DataFrame, flights: DataFrame, seats: D
     single = resolved.where(F.col("matches") == 1).select(
         "request_id", "flight_code", strict_mode(F.col("query_mode")).alias("strict")
     )
-    vacant = vacant_seats(requested_flights(resolved, flights), seats, occupied_seats(passengers, bookings))
-    vacancy = vacant.groupBy("flight_code").agg(F.count(F.lit(1)).alias("_vacant"))
+    targets = requested_flights(resolved, flights)
+    pairs = fleet_pairs(seats)
+    held = held_on_own_aircraft(targets, seats, occupied_seats(passengers, bookings))
+    broken = broken_pairs(held, pairs)
+    capacity = broadcast_if_small(seats.groupBy("aircraft_id").agg(F.count(F.lit(1)).alias("_seats")))
+    vacancy = (
+        targets.select("flight_code", "aircraft_id").join(capacity, "aircraft_id")
+        .join(held.groupBy("flight_code").agg(F.count(F.lit(1)).alias("_held")), "flight_code", "left")
+        .select("flight_code", (F.col("_seats") - F.coalesce(F.col("_held"), F.lit(0))).alias("_vacant"))
+    )
     # the largest aircraft of the fixed fleet bounds every flight's vacancy
     widest = seats.groupBy("aircraft_id").agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
     per_mode = Window.partitionBy("flight_code", "strict").orderBy("request_id")
@@ -106,9 +115,19 @@ def sequential_pair_allocation(requests: DataFrame, flights: DataFrame, seats: D
         .where(F.col("_rank") <= F.floor(F.col("_vacant") / 2) + 1)
         .select("flight_code", "request_id", "strict")
     )
+    budgets = pair_budgets(targets, broken).join(
+        contenders.groupBy("flight_code").agg(F.count(F.lit(1)).alias("_k")), "flight_code"
+    ).select(
+        "flight_code", "aircraft_id",
+        (F.col("broken") + 3 * F.col("_k") + 1).alias("lenient_upto"),
+        (F.col("broken_strict") + 3 * F.col("_k") + 1).alias("strict_upto"),
+    )
+    candidates = free_pairs_within(budgets, pairs, broken).select(
+        "flight_code", "first_seat", "second_seat", "both_aisle"
+    ).distinct()
     allocated = (
         contenders.groupBy("flight_code")
-        .cogroup(vacant.select("flight_code", "seat_id", "seat_row", "seat_placement").groupBy("flight_code"))
+        .cogroup(candidates.groupBy("flight_code"))
         .applyInArrow(_allocate_group, ALLOCATION_SCHEMA)
     )
     return resolved.select("request_id", "flight_code").join(allocated, "request_id", "left").select(

@@ -197,6 +197,48 @@ def broken_pairs(held: DataFrame, pairs: DataFrame) -> DataFrame:
     return starts.join(keyed, ["aircraft_id", "first_seat"]).select("flight_code", "first_seat", "both_aisle").distinct()
 
 
+def pair_budgets(flights: DataFrame, broken: DataFrame) -> DataFrame:
+    """Per flight with an aircraft: ``broken`` and ``broken_strict``, the
+    number of its aircraft's pairs (and of its strict pairs) that a held
+    seat breaks, 0 when none."""
+    counts = broken.groupBy("flight_code").agg(
+        F.count(F.lit(1)).alias("_b"), F.count(F.when(~F.col("both_aisle"), 1)).alias("_bs")
+    )
+    return flights.where(F.col("aircraft_id").isNotNull()).select("flight_code", "aircraft_id").join(
+        counts, "flight_code", "left"
+    ).select(
+        "flight_code", "aircraft_id",
+        F.coalesce(F.col("_b"), F.lit(0)).cast("int").alias("broken"),
+        F.coalesce(F.col("_bs"), F.lit(0)).cast("int").alias("broken_strict"),
+    )
+
+
+def free_pairs_within(budgets: DataFrame, pairs: DataFrame, broken: DataFrame) -> DataFrame:
+    """The free pairs among each flight's first ``lenient_upto`` pairs by
+    ``lenient_rank`` and first ``strict_upto`` pairs by ``strict_rank``:
+    flight_code, strict (which ranking found it), the seat columns and
+    ``both_aisle``. ``budgets`` holds flight_code, aircraft_id and the two
+    limits. The rows grow with the limits, never with the seat maps."""
+
+    def ranks(strict: bool, upto: str) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.col(upto), F.lit(1))),
+                           lambda r: F.struct(F.lit(strict).alias("strict"), r.alias("rank")))
+
+    attempts = budgets.select(
+        "flight_code", "aircraft_id",
+        F.explode(F.concat(ranks(False, "lenient_upto"), ranks(True, "strict_upto"))).alias("_try"),
+    ).select("flight_code", "aircraft_id", "_try.strict", "_try.rank")
+    columns = [*SEAT_COLUMNS, "both_aisle"]
+    lenient = pairs.select("aircraft_id", F.lit(False).alias("strict"), F.col("lenient_rank").alias("rank"), *columns)
+    strict = pairs.where(F.col("strict_rank").isNotNull()).select(
+        "aircraft_id", F.lit(True).alias("strict"), F.col("strict_rank").alias("rank"), *columns
+    )
+    ranked = broadcast_if_small(lenient.unionByName(strict))
+    return attempts.join(ranked, ["aircraft_id", "strict", "rank"]).join(
+        broken.select("flight_code", "first_seat"), ["flight_code", "first_seat"], "left_anti"
+    ).select("flight_code", "strict", *columns)
+
+
 def lowest_free_pairs(flights: DataFrame, seats: DataFrame, occupied: DataFrame) -> DataFrame:
     """Per flight with a free side-by-side pair: ``best_lenient``, its lowest
     pair, and ``best_strict``, its lowest pair that is not two aisle seats
@@ -210,32 +252,11 @@ def lowest_free_pairs(flights: DataFrame, seats: DataFrame, occupied: DataFrame)
     """
     pairs = fleet_pairs(seats)
     broken = broken_pairs(held_on_own_aircraft(flights, seats, occupied), pairs)
-    budget = flights.where(F.col("aircraft_id").isNotNull()).select("flight_code", "aircraft_id").join(
-        broken.groupBy("flight_code").agg(
-            F.count(F.lit(1)).alias("_broken"), F.count(F.when(~F.col("both_aisle"), 1)).alias("_broken_strict")
-        ),
-        "flight_code",
-        "left",
-    )
-
-    def tries(strict: bool, broken_n: Column) -> Column:
-        upto = F.coalesce(broken_n, F.lit(0)).cast("int") + 1
-        return F.transform(F.sequence(F.lit(1), upto), lambda r: F.struct(F.lit(strict).alias("strict"),
-                                                                          r.alias("rank")))
-
-    attempts = budget.select(
+    budgets = pair_budgets(flights, broken).select(
         "flight_code", "aircraft_id",
-        F.explode(F.concat(tries(False, F.col("_broken")), tries(True, F.col("_broken_strict")))).alias("_try"),
-    ).select("flight_code", "aircraft_id", "_try.strict", "_try.rank")
-    lenient = pairs.select("aircraft_id", F.lit(False).alias("strict"), F.col("lenient_rank").alias("rank"),
-                           *SEAT_COLUMNS)
-    strict = pairs.where(F.col("strict_rank").isNotNull()).select(
-        "aircraft_id", F.lit(True).alias("strict"), F.col("strict_rank").alias("rank"), *SEAT_COLUMNS
-    )
-    ranked = broadcast_if_small(lenient.unionByName(strict))
-    free = attempts.join(ranked, ["aircraft_id", "strict", "rank"]).join(
-        broken.select("flight_code", "first_seat"), ["flight_code", "first_seat"], "left_anti"
+        (F.col("broken") + 1).alias("lenient_upto"), (F.col("broken_strict") + 1).alias("strict_upto"),
     )
+    free = free_pairs_within(budgets, pairs, broken)
     return free.groupBy("flight_code").agg(
         F.min(_pair_struct(~F.col("strict"))).alias("best_lenient"),
         F.min(_pair_struct(F.col("strict"))).alias("best_strict"),

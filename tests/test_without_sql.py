@@ -90,7 +90,7 @@ def _simulate_allocation(root):
         for sid in sorted(free):
             nxt = free.get(sid + 1)
             cur = free[sid]
-            if nxt is None or pd.isna(cur.seat_row) or cur.seat_row != nxt.seat_row:
+            if nxt is None or pd.isna(cur.seat_row) or pd.isna(nxt.seat_row) or cur.seat_row != nxt.seat_row:
                 continue
             aisle = [isinstance(x, str) and x.lower() == "a" for x in (cur.seat_placement, nxt.seat_placement)]
             if strict and all(aisle):
@@ -103,7 +103,9 @@ def _simulate_allocation(root):
     return out
 
 
-def test_sequential_allocation_matches_simulation(spark, root):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_sequential_allocation_matches_simulation(spark, scale):
+    root = data_dir(scale)
     got = {r["request_id"]: (r["flight_code"], r["first_seat"], r["second_seat"])
            for r in reports.sequential_pair_allocation(spark, root).collect()}
     assert got == _simulate_allocation(root)
@@ -111,9 +113,10 @@ def test_sequential_allocation_matches_simulation(spark, root):
 
 def test_allocation_serves_in_order_and_never_shares_a_seat():
     requests = pd.DataFrame({"request_id": [5, 2, 9, 7], "strict": [False, True, True, False]})
-    seats = pd.DataFrame({"seat_id": [1, 2, 3, 4, 6], "seat_row": [1, 1, 1, 1, 2],
-                          "seat_placement": ["w", "a", "a", "w", "a"]})
-    got = allocation.allocate_flight(requests, seats)
+    # seats 1-4 in one row placed w, a, a, w; a pair may be listed twice
+    pairs = pd.DataFrame({"first_seat": [3, 1, 2, 3], "second_seat": [4, 2, 3, 4],
+                          "both_aisle": [False, False, True, False]})
+    got = allocation.allocate_flight(requests, pairs)
     rows = [tuple(None if pd.isna(v) else int(v) for v in row) for row in got.itertuples(index=False)]
     # request 2 is strict but 1+2 is window and aisle; 9 is strict and only the aisle pair 2+3 would be left
     assert rows == [(2, 1, 2), (5, 3, 4), (7, None, None), (9, None, None)]
