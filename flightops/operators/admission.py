@@ -41,7 +41,8 @@ def with_weekday_check(candidates: DataFrame, schedule_weekdays: DataFrame) -> D
     """Add ``wrong_weekday``: the number has scheduled weekdays and the date's
     weekday is none of them. A NULL date, or a number without weekdays,
     passes."""
-    days = broadcast_if_small(scheduled_weekdays(schedule_weekdays).withColumnRenamed("weekdays", "_days"))
+    days = broadcast_if_small(scheduled_weekdays(schedule_weekdays).withColumnRenamed("weekdays", "_days"),
+                              source=schedule_weekdays)
     wrong = F.coalesce(~F.array_contains("_days", iso_weekday("flight_date")), F.lit(False))
     return candidates.join(days, "flight_number", "left").withColumn("wrong_weekday", wrong).drop("_days")
 
@@ -145,7 +146,7 @@ def schedule_conflicts(schedules: DataFrame) -> DataFrame:
 
 def unscheduled_flights(flights: DataFrame, schedules: DataFrame) -> DataFrame:
     """Stored flights whose number is NULL or has no schedule row."""
-    numbers = broadcast_if_small(schedules.select("flight_number").distinct())
+    numbers = broadcast_if_small(schedules.select("flight_number").distinct(), source=schedules)
     return flights.join(numbers, "flight_number", "left_anti").select("flight_code", "flight_number", "flight_date")
 
 

@@ -98,8 +98,9 @@ def sequential_pair_allocation(requests: DataFrame, flights: DataFrame, seats: D
     targets = requested_flights(resolved, flights)
     pairs = fleet_pairs(seats)
     held = held_on_own_aircraft(targets, seats, occupied_seats(passengers, bookings))
-    broken = broken_pairs(held, pairs)
-    capacity = broadcast_if_small(seats.groupBy("aircraft_id").agg(F.count(F.lit(1)).alias("_seats")))
+    broken = broken_pairs(held, pairs, seats)
+    capacity = broadcast_if_small(seats.groupBy("aircraft_id").agg(F.count(F.lit(1)).alias("_seats")),
+                                  source=seats)
     vacancy = (
         targets.select("flight_code", "aircraft_id").join(capacity, "aircraft_id")
         .join(held.groupBy("flight_code").agg(F.count(F.lit(1)).alias("_held")), "flight_code", "left")
@@ -122,7 +123,7 @@ def sequential_pair_allocation(requests: DataFrame, flights: DataFrame, seats: D
         (F.col("broken") + 3 * F.col("_k") + 1).alias("lenient_upto"),
         (F.col("broken_strict") + 3 * F.col("_k") + 1).alias("strict_upto"),
     )
-    candidates = free_pairs_within(budgets, pairs, broken).select(
+    candidates = free_pairs_within(budgets, pairs, broken, seats).select(
         "flight_code", "first_seat", "second_seat", "both_aisle"
     ).distinct()
     allocated = (

@@ -52,7 +52,7 @@ def seats_off_aircraft(passengers: DataFrame, bookings: DataFrame, flights: Data
         .join(bookings.select("booking_number", "flight_code"), "booking_number")
         .join(flights.where(F.col("aircraft_id").isNotNull()).select("flight_code", "aircraft_id"), "flight_code")
     )
-    seat_map = broadcast_if_small(seats.select("seat_id", "aircraft_id"))
+    seat_map = broadcast_if_small(seats.select("seat_id", "aircraft_id"), source=seats)
     return on_flight.join(seat_map, ["seat_id", "aircraft_id"], "left_anti").select(
         *PASSENGER_COLUMNS, "flight_code", "aircraft_id"
     )
@@ -97,8 +97,8 @@ def _count(df: DataFrame) -> DataFrame:
 def integrity_audit(flights: DataFrame, schedules: DataFrame, schedule_weekdays: DataFrame, seats: DataFrame,
                     bookings: DataFrame, passengers: DataFrame) -> DataFrame:
     """One row per rule with the number of offending rows, zeros included."""
-    numbers = broadcast_if_small(schedules.select("flight_number").distinct())
-    aircraft = broadcast_if_small(seats.select("aircraft_id").distinct())
+    numbers = broadcast_if_small(schedules.select("flight_number").distinct(), source=schedules)
+    aircraft = broadcast_if_small(seats.select("aircraft_id").distinct(), source=seats)
     seat_ids = seats.select("seat_id").distinct()
     conflicting = route_summary(schedules).where(F.col("routes") > 1).select("flight_number")
     dup_flights = (
@@ -113,7 +113,8 @@ def integrity_audit(flights: DataFrame, schedules: DataFrame, schedule_weekdays:
         _rule("schedule_weekdays", "unknown_flight_number",
               _count(schedule_weekdays.join(numbers, "flight_number", "left_anti"))),
         _rule("flight_schedules", "conflicting_route",
-              _count(schedules.join(broadcast_if_small(conflicting), "flight_number", "left_semi"))),
+              _count(schedules.join(broadcast_if_small(conflicting, source=schedules), "flight_number",
+                                    "left_semi"))),
         _rule("bookings", "unknown_flight",
               _count(bookings.join(flights.select("flight_code"), "flight_code", "left_anti"))),
         _rule("passengers", "unknown_booking",

@@ -53,7 +53,8 @@ def flight_routes(flights: DataFrame, schedules: DataFrame) -> DataFrame:
         F.upper("originating_airport").alias("originating_airport"),
         F.upper("destination_airport").alias("destination_airport"),
     ).distinct()
-    return flights.select("flight_code", "flight_number").join(broadcast_if_small(routes), "flight_number").select(
+    routes = broadcast_if_small(routes, source=schedules)
+    return flights.select("flight_code", "flight_number").join(routes, "flight_number").select(
         "flight_code", "flight_number", "originating_airport", "destination_airport"
     )
 
@@ -61,7 +62,8 @@ def flight_routes(flights: DataFrame, schedules: DataFrame) -> DataFrame:
 def leg_routes(flights: DataFrame, schedules: DataFrame) -> DataFrame:
     """Per stored flight whose number has a schedule row: ``routes`` and the
     single complete route as ``origin`` and ``destination`` (else NULL)."""
-    summary = broadcast_if_small(route_summary(schedules).select("flight_number", "routes", "origin", "destination"))
+    summary = broadcast_if_small(route_summary(schedules).select("flight_number", "routes", "origin", "destination"),
+                                 source=schedules)
     return flights.select("flight_code", "flight_number").join(summary, "flight_number").drop("flight_number")
 
 

@@ -9,6 +9,7 @@ so a load job can store the good rows and report the bad ones.
 from __future__ import annotations
 
 import math
+import weakref
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,15 +23,37 @@ ROWS_PER_BUCKET = 1 << 20
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+# Sources already checked, by DataFrame object: a DataFrame reads the files it
+# listed when it was made, so its row count cannot change under it.
+_checked_sources: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def _has_at_most(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, source: DataFrame | None = None,
+                       rows_per_source_row: int = 1) -> DataFrame:
     """Mark ``df`` for a broadcast join if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. A larger side is returned
     unmarked and joins by shuffle, so the broadcast never grows with the data.
+
+    ``source`` names the table ``df`` is derived from when ``df`` holds at
+    most ``rows_per_source_row`` rows per source row (a seat map and the
+    pairs ranked from it, say). The check then reads the source instead, once
+    per source DataFrame however many tables are derived from it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if source is None:
+        small = _has_at_most(df, max_rows)
+    else:
+        limit = max_rows // rows_per_source_row
+        known = _checked_sources.get(source)
+        if known is None or known[0] != limit:
+            known = (limit, _has_at_most(source, limit))
+            _checked_sources[source] = known
+        small = known[1]
+    return F.broadcast(df) if small else df
 
 
 def next_id(existing: DataFrame, id_col: str) -> int:

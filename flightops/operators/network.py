@@ -28,7 +28,7 @@ def route_legs(schedules: DataFrame) -> DataFrame:
 def reachable_destinations(schedules: DataFrame, max_legs: int = 3) -> DataFrame:
     """Every (origin, destination) of different airports joined by a chain of
     1 to ``max_legs`` legs, with the fewest legs needed."""
-    legs = broadcast_if_small(route_legs(schedules))
+    legs = broadcast_if_small(route_legs(schedules), source=schedules)
     frontier = legs.select("origin", "destination", F.lit(1).alias("legs"))
     found = [frontier]
     for n in range(2, max_legs + 1):

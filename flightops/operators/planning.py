@@ -43,7 +43,8 @@ def forecast_bookings_per_flight(bookings: DataFrame, flights: DataFrame, schedu
     overall = past.agg(F.avg("booked").alias("_overall"))
     listed = broadcast_if_small(
         schedule_weekdays.where(F.col("weekday").isNotNull()).select("flight_number", "weekday").distinct()
-        .withColumn("scheduled", F.lit(True))
+        .withColumn("scheduled", F.lit(True)),
+        source=schedule_weekdays,
     )
     future = (
         per_flight.where(F.col("flight_date") >= cutoff)

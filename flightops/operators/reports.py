@@ -94,7 +94,7 @@ def routed_flights(flights: DataFrame, schedules: DataFrame) -> DataFrame:
         "flight_number", F.col("origin").alias("originating_airport"),
         F.col("destination").alias("destination_airport"),
     )
-    return flights.join(broadcast_if_small(routes), "flight_number")
+    return flights.join(broadcast_if_small(routes, source=schedules), "flight_number")
 
 
 def passengers_per_flight(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -218,7 +218,8 @@ def passenger_list_per_flight(flights: DataFrame, bookings: DataFrame, passenger
     on_flight = passengers.join(bookings.select("booking_number", "flight_code"), "booking_number").join(
         flights.select("flight_code", "flight_date", "flight_number", "aircraft_id"), "flight_code"
     )
-    seat_map = broadcast_if_small(seats.select("seat_id", "aircraft_id", "seat_row", "seat_placement"))
+    seat_map = broadcast_if_small(seats.select("seat_id", "aircraft_id", "seat_row", "seat_placement"),
+                                  source=seats)
     return on_flight.join(seat_map, ["seat_id", "aircraft_id"], "left").select(
         "flight_code", "flight_date", "flight_number", "booking_number", "person_name", "person_id",
         "seat_id", "seat_row", "seat_placement",

@@ -48,7 +48,8 @@ def occupied_seats(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
 def flight_seats(flights: DataFrame, seats: DataFrame) -> DataFrame:
     """Every seat of every flight's aircraft: flight_code, seat_id, seat_row,
     seat_placement. Flights with a NULL or unknown aircraft have none."""
-    seat_map = broadcast_if_small(seats.select("aircraft_id", "seat_id", "seat_row", "seat_placement"))
+    seat_map = broadcast_if_small(seats.select("aircraft_id", "seat_id", "seat_row", "seat_placement"),
+                                  source=seats)
     return flights.select("flight_code", "aircraft_id").join(seat_map, "aircraft_id").drop("aircraft_id")
 
 
@@ -56,7 +57,7 @@ def held_on_own_aircraft(flights: DataFrame, seats: DataFrame, occupied: DataFra
     """Held seats that belong to the flight's own aircraft: flight_code,
     aircraft_id, seat_id. A seat held on another aircraft's map changes
     nothing on this flight."""
-    seat_owner = broadcast_if_small(seats.select("seat_id", F.col("aircraft_id").alias("_owner")))
+    seat_owner = broadcast_if_small(seats.select("seat_id", F.col("aircraft_id").alias("_owner")), source=seats)
     return (
         occupied.select("flight_code", "seat_id")
         .join(seat_owner, "seat_id")
@@ -77,7 +78,8 @@ def vacant_seats(flights: DataFrame, seats: DataFrame, occupied: DataFrame) -> D
     per-flight window that follows reuses that partitioning instead of
     shuffling the fan-out again.
     """
-    seat_map = broadcast_if_small(seats.select("aircraft_id", "seat_id", "seat_row", "seat_placement"))
+    seat_map = broadcast_if_small(seats.select("aircraft_id", "seat_id", "seat_row", "seat_placement"),
+                                  source=seats)
     planes = flights.select("flight_code", "aircraft_id")
     held = held_on_own_aircraft(flights, seats, occupied).groupBy("flight_code").agg(
         F.collect_set("seat_id").alias("_held")
@@ -186,15 +188,18 @@ def fleet_pairs(seats: DataFrame) -> DataFrame:
     )
 
 
-def broken_pairs(held: DataFrame, pairs: DataFrame) -> DataFrame:
+def broken_pairs(held: DataFrame, pairs: DataFrame, seats: DataFrame | None = None) -> DataFrame:
     """(flight_code, first_seat, both_aisle) of every fleet pair with a seat
     held on that flight. ``held`` is ``held_on_own_aircraft``; a held seat
-    breaks the pair it opens and the pair it closes."""
+    breaks the pair it opens and the pair it closes. ``seats``, the seat maps
+    the pairs come from, bounds their size (one pair per seat at most)."""
     starts = held.select(
         "flight_code", "aircraft_id", F.explode(F.array(F.col("seat_id") - 1, F.col("seat_id"))).alias("first_seat")
     )
-    keyed = broadcast_if_small(pairs.select("aircraft_id", "first_seat", "both_aisle"))
-    return starts.join(keyed, ["aircraft_id", "first_seat"]).select("flight_code", "first_seat", "both_aisle").distinct()
+    keyed = broadcast_if_small(pairs.select("aircraft_id", "first_seat", "both_aisle"), source=seats)
+    return starts.join(keyed, ["aircraft_id", "first_seat"]).select(
+        "flight_code", "first_seat", "both_aisle"
+    ).distinct()
 
 
 def pair_budgets(flights: DataFrame, broken: DataFrame) -> DataFrame:
@@ -213,7 +218,8 @@ def pair_budgets(flights: DataFrame, broken: DataFrame) -> DataFrame:
     )
 
 
-def free_pairs_within(budgets: DataFrame, pairs: DataFrame, broken: DataFrame) -> DataFrame:
+def free_pairs_within(budgets: DataFrame, pairs: DataFrame, broken: DataFrame,
+                      seats: DataFrame | None = None) -> DataFrame:
     """The free pairs among each flight's first ``lenient_upto`` pairs by
     ``lenient_rank`` and first ``strict_upto`` pairs by ``strict_rank``:
     flight_code, strict (which ranking found it), the seat columns and
@@ -233,7 +239,8 @@ def free_pairs_within(budgets: DataFrame, pairs: DataFrame, broken: DataFrame) -
     strict = pairs.where(F.col("strict_rank").isNotNull()).select(
         "aircraft_id", F.lit(True).alias("strict"), F.col("strict_rank").alias("rank"), *columns
     )
-    ranked = broadcast_if_small(lenient.unionByName(strict))
+    # both rankings together hold at most two rows per seat of ``seats``
+    ranked = broadcast_if_small(lenient.unionByName(strict), source=seats, rows_per_source_row=2)
     return attempts.join(ranked, ["aircraft_id", "strict", "rank"]).join(
         broken.select("flight_code", "first_seat"), ["flight_code", "first_seat"], "left_anti"
     ).select("flight_code", "strict", *columns)
@@ -251,12 +258,12 @@ def lowest_free_pairs(flights: DataFrame, seats: DataFrame, occupied: DataFrame)
     candidates grow with the held seats, never with the seat maps.
     """
     pairs = fleet_pairs(seats)
-    broken = broken_pairs(held_on_own_aircraft(flights, seats, occupied), pairs)
+    broken = broken_pairs(held_on_own_aircraft(flights, seats, occupied), pairs, seats)
     budgets = pair_budgets(flights, broken).select(
         "flight_code", "aircraft_id",
         (F.col("broken") + 1).alias("lenient_upto"), (F.col("broken_strict") + 1).alias("strict_upto"),
     )
-    free = free_pairs_within(budgets, pairs, broken)
+    free = free_pairs_within(budgets, pairs, broken, seats)
     return free.groupBy("flight_code").agg(
         F.min(_pair_struct(~F.col("strict"))).alias("best_lenient"),
         F.min(_pair_struct(F.col("strict"))).alias("best_strict"),
@@ -371,11 +378,12 @@ def seat_pair_counts_per_flight(flights: DataFrame, seats: DataFrame, occupied:
             ),
             "aircraft_id",
             "left",
-        )
+        ),
+        source=seats,
     )
     held = held_on_own_aircraft(flights, seats, occupied)
     taken = held.groupBy("flight_code").agg(F.count(F.lit(1)).alias("_held"))
-    broken = broken_pairs(held, pairs).groupBy("flight_code").agg(
+    broken = broken_pairs(held, pairs, seats).groupBy("flight_code").agg(
         F.count(F.lit(1)).alias("_broken"), F.count(F.when(~F.col("both_aisle"), 1)).alias("_broken_strict")
     )
     out = (
@@ -404,8 +412,10 @@ def passengers_on_flights(passengers: DataFrame, bookings: DataFrame) -> DataFra
 def flight_occupancy(flights: DataFrame, seats: DataFrame, passengers: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per stored flight: seats of its aircraft, occupied and vacant seats,
     passenger rows and the load factor occupied / seats (NULL without seats)."""
-    seat_map = broadcast_if_small(seats.select("seat_id", F.col("aircraft_id").alias("_seat_aircraft")))
-    capacity = broadcast_if_small(seats.groupBy("aircraft_id").agg(F.count(F.lit(1)).alias("seats")))
+    seat_map = broadcast_if_small(seats.select("seat_id", F.col("aircraft_id").alias("_seat_aircraft")),
+                                  source=seats)
+    capacity = broadcast_if_small(seats.groupBy("aircraft_id").agg(F.count(F.lit(1)).alias("seats")),
+                                  source=seats)
     on_flights = passengers_on_flights(passengers, bookings)
     per_flight = on_flights.groupBy("flight_code").agg(F.count(F.lit(1)).alias("passengers"))
     held = (
