@@ -270,19 +270,28 @@ def lowest_free_pairs(flights: DataFrame, seats: DataFrame, occupied: DataFrame)
     )
 
 
-def resolve_flights(requests: DataFrame, flights: DataFrame) -> DataFrame:
+def flight_keys(flights: DataFrame) -> DataFrame:
+    """Per stored (flight_number, flight_date): ``_n`` flights with that
+    number and date, the lowest code ``_code`` and its aircraft
+    ``_aircraft``. One row per flight at most, so it can be computed once
+    and reused by many batches of requests."""
+    return flights.groupBy("flight_number", "flight_date").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("flight_code").alias("_code"),
+        F.min_by("aircraft_id", "flight_code").alias("_aircraft"),
+    )
+
+
+def resolve_flights(requests: DataFrame, flights: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Map each request's (flight_number, flight_date) to one stored flight.
 
     Adds ``matches`` (stored flights with that number and date), and
     ``flight_code`` and ``aircraft_id`` when exactly one matches; ``reason``
     is ``unknown_flight`` for none and ``ambiguous_flight`` for several.
-    NULL numbers or dates match nothing.
+    NULL numbers or dates match nothing. ``keys`` is ``flight_keys(flights)``
+    when it has been computed already.
     """
-    per_key = flights.groupBy("flight_number", "flight_date").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("flight_code").alias("_code"),
-        F.min_by("aircraft_id", "flight_code").alias("_aircraft"),
-    )
+    per_key = flight_keys(flights) if keys is None else keys
     matches = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     return (
         requests.join(per_key, ["flight_number", "flight_date"], "left")
@@ -340,11 +349,20 @@ def first_seat_pair(requests: DataFrame, flights: DataFrame, seats: DataFrame, p
     targets = requested_flights(resolved, flights)
     occupied = occupied_seats(passengers, bookings)
     if pairing == "sliding":
-        best = lowest_free_pairs(targets, seats, occupied)
-        chosen = F.when(strict_mode(F.col("query_mode")), F.col("best_strict")).otherwise(F.col("best_lenient"))
-    else:
-        best = best_pairs_per_flight(seat_neighbours(vacant_seats(targets, seats, occupied)))
-        chosen = F.col("best_disjoint")
+        return answer_seat_requests(resolved, lowest_free_pairs(targets, seats, occupied))
+    best = best_pairs_per_flight(seat_neighbours(vacant_seats(targets, seats, occupied)))
+    return _answers(resolved, best, F.col("best_disjoint"))
+
+
+def answer_seat_requests(resolved: DataFrame, best: DataFrame) -> DataFrame:
+    """One row per resolved request with its flight's lowest pair that its
+    aisle mode accepts; ``best`` is ``lowest_free_pairs`` of (at least) the
+    requested flights."""
+    chosen = F.when(strict_mode(F.col("query_mode")), F.col("best_strict")).otherwise(F.col("best_lenient"))
+    return _answers(resolved, best, chosen)
+
+
+def _answers(resolved: DataFrame, best: DataFrame, chosen: Column) -> DataFrame:
     return resolved.join(best, "flight_code", "left").select(
         "request_id",
         *[chosen[c].alias(c) for c in SEAT_COLUMNS],

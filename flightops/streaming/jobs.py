@@ -99,13 +99,21 @@ def crew_stream(store: TableStore, stream: DataFrame) -> DataFrame:
 
 def seat_search_stream(store: TableStore, stream: DataFrame) -> DataFrame:
     """Answer seat requests batch by batch against the fixed stored tables;
-    each answer is written once."""
+    each answer is written once.
+
+    Every flight's lowest free pairs and the (number, date) lookup are
+    staged once before the first batch, so a batch joins its requests to
+    two tables of flight size instead of reading the passengers again.
+    """
     flights, seats = store.read("flights"), store.read("aircraft_seats")
-    passengers, bookings = store.read("passengers"), store.read("bookings")
+    occupied = seating.occupied_seats(store.read("passengers"), store.read("bookings"))
+    keys = store.stage("stream-seats/flight_keys", seating.flight_keys(flights))
+    best = store.stage("stream-seats/lowest_free_pairs", seating.lowest_free_pairs(flights, seats, occupied))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        requests = batch.select("request_id", "flight_number", "flight_date", "query_mode")
         answers = store.stage(f"stream-seats/{batch_id:012d}",
-                              seating.first_seat_pair(batch, flights, seats, passengers, bookings))
+                              seating.answer_seat_requests(seating.resolve_flights(requests, flights, keys), best))
         store.append_missing("seat_answers", answers, ["request_id"])
 
     _run(stream, handle, f"{store.store}/_checkpoints/seats")
