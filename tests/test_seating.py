@@ -145,3 +145,93 @@ def test_pair_table_search_agrees_with_vacant_seat_scan(spark, scale):
     got = {tuple(r) for r in fast.select(*cols).collect()}
     want = {tuple(r) for r in scan.where(F.col("best_lenient").isNotNull()).select(*cols).collect()}
     assert got == want
+
+
+def _random_fleet(rng, aircraft=30, flights=150):
+    """Made-up seat maps with id gaps, NULL rows, mixed-case and NULL
+    placements, and flights holding random seats (some off their aircraft)."""
+    seats, next_id = [], 1
+    for a in range(aircraft):
+        for row in range(1, rng.randint(1, 6) + 1):
+            for _ in range(rng.randint(1, 5)):
+                if rng.random() < 0.1:
+                    next_id += 1
+                seat_row = None if rng.random() < 0.05 else row
+                placement = rng.choice(["a", "A", "w", "m", None])
+                seats.append((next_id, f"TF-{a:03d}", seat_row, placement))
+                next_id += 1
+        next_id += rng.randint(0, 3)
+    by_aircraft = {}
+    for seat_id, aircraft_id, _, _ in seats:
+        by_aircraft.setdefault(aircraft_id, []).append(seat_id)
+    fleet = sorted(by_aircraft) + ["TF-NONE"]
+    flight_rows, held = [], []
+    for code in range(1, flights + 1):
+        aircraft_id = rng.choice(fleet)
+        flight_rows.append((code, DAY, f"FA{code:03d}", aircraft_id, "1:00"))
+        own = by_aircraft.get(aircraft_id, [])
+        share = rng.choice([0.0, 0.3, 0.7, 1.0])
+        held += [(code, s) for s in own if rng.random() < share]
+        held += [(code, rng.randint(1, next_id)) for _ in range(rng.randint(0, 2))]
+    return seats, flight_rows, sorted(set(held))
+
+
+def _python_pairs(seats, flight_rows, held):
+    """Per flight, its free side-by-side pairs in seat order as
+    (first, second, both_aisle), from the definition."""
+    info = {s[0]: s for s in seats}
+    taken = set(held)
+    out = {}
+    for code, _, _, aircraft_id, _ in flight_rows:
+        free = {s[0] for s in seats if s[1] == aircraft_id and (code, s[0]) not in taken}
+        pairs = []
+        for s in sorted(free):
+            if s + 1 in free and info[s][2] is not None and info[s][2] == info[s + 1][2]:
+                aisle = all(isinstance(info[x][3], str) and info[x][3].lower() == "a" for x in (s, s + 1))
+                pairs.append((s, s + 1, aisle))
+        out[code] = (len(free), pairs)
+    return out
+
+
+def test_pair_table_on_random_fleets(spark):
+    import random
+
+    from flightops.operators import allocation
+
+    rng = random.Random(7)
+    seats, flight_rows, held = _random_fleet(rng)
+    model = _python_pairs(seats, flight_rows, held)
+    seats_df = spark.createDataFrame(seats, SCHEMAS["aircraft_seats"])
+    flights = spark.createDataFrame(flight_rows, SCHEMAS["flights"])
+    occupied = spark.createDataFrame(held, "flight_code long, seat_id long")
+
+    best = {r["flight_code"]: r for r in seating.lowest_free_pairs(flights, seats_df, occupied).collect()}
+    for code, (_, pairs) in model.items():
+        lenient = pairs[0][:2] if pairs else None
+        strict = next((p[:2] for p in pairs if not p[2]), None)
+        row = best.get(code)
+        got_lenient = row and row["best_lenient"] and (row["best_lenient"]["first_seat"],
+                                                       row["best_lenient"]["second_seat"])
+        got_strict = row and row["best_strict"] and (row["best_strict"]["first_seat"],
+                                                     row["best_strict"]["second_seat"])
+        assert (got_lenient or None, got_strict or None) == (lenient, strict), code
+
+    counts = {r["flight_code"]: (r["vacant"], r["pairs_mode0"], r["pairs_mode1"])
+              for r in seating.seat_pair_counts_per_flight(flights, seats_df, occupied).collect()}
+    assert counts == {code: (vacant, len(pairs), sum(not p[2] for p in pairs))
+                      for code, (vacant, pairs) in model.items()}
+
+    # serving made-up requests one after another over all free pairs gives
+    # the same seats as serving them over the bounded candidates
+    for code, (_, pairs) in list(model.items())[:40]:
+        ids = list(range(rng.randint(1, 8)))
+        stricts = [rng.random() < 0.5 for _ in ids]
+        full = allocation.allocate(ids, stricts, [p[0] for p in pairs], [p[1] for p in pairs],
+                                   [p[2] for p in pairs])
+        budget = 3 * len(ids) + 1
+        lenient_prefix = pairs[:budget]
+        strict_prefix = [p for p in pairs if not p[2]][:budget]
+        cands = sorted(set(lenient_prefix) | set(strict_prefix))
+        bounded = allocation.allocate(ids, stricts, [p[0] for p in cands], [p[1] for p in cands],
+                                      [p[2] for p in cands])
+        assert bounded == full, code
