@@ -202,6 +202,31 @@ def broken_pairs(held: DataFrame, pairs: DataFrame, seats: DataFrame | None = No
     ).distinct()
 
 
+def free_pairs(flights: DataFrame, seats: DataFrame, occupied: DataFrame) -> DataFrame:
+    """Every free side-by-side pair of every flight: flight_code, the seat
+    columns and ``both_aisle``.
+
+    The flight's pairs are its aircraft's fleet pairs less those a held seat
+    breaks. The broken ones are gathered per flight first (at most two per
+    held seat, so one aircraft's pairs at most), joined on the flight code,
+    and only then is each flight expanded against the broadcast pair table.
+    The output is the only fan-out; no per-flight window or sort is needed.
+    """
+    pairs = fleet_pairs(seats)
+    gone = broken_pairs(held_on_own_aircraft(flights, seats, occupied), pairs, seats).groupBy("flight_code").agg(
+        F.collect_set("first_seat").alias("_broken")
+    )
+    keyed = broadcast_if_small(pairs.select("aircraft_id", *SEAT_COLUMNS, "both_aisle"), source=seats)
+    return (
+        flights.select("flight_code", "aircraft_id")
+        .join(gone, "flight_code", "left")
+        .join(keyed, "aircraft_id")
+        .where(~F.coalesce(F.array_contains("_broken", F.col("first_seat")), F.lit(False)))
+        .select("flight_code", "first_seat", "second_seat", "first_seat_placement", "second_seat_placement",
+                "both_aisle")
+    )
+
+
 def pair_budgets(flights: DataFrame, broken: DataFrame) -> DataFrame:
     """Per flight with an aircraft: ``broken`` and ``broken_strict``, the
     number of its aircraft's pairs (and of its strict pairs) that a held
@@ -376,7 +401,7 @@ def mode_filtered_seat_pairs(requests: DataFrame, flights: DataFrame, seats: Dat
     requests that match exactly one stored flight."""
     resolved = resolve_flights(requests, flights).where(F.col("matches") == 1)
     targets = requested_flights(resolved, flights)
-    pairs = adjacent_seat_pairs(vacant_seats(targets, seats, occupied_seats(passengers, bookings)))
+    pairs = free_pairs(targets, seats, occupied_seats(passengers, bookings))
     joined = resolved.select("request_id", "flight_code", "query_mode").join(pairs, "flight_code")
     return apply_aisle_mode(joined, F.col("query_mode")).select("request_id", "first_seat", "second_seat")
 

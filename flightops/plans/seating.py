@@ -24,7 +24,8 @@ def vacant_seats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def adjacent_seat_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return seating.adjacent_seat_pairs(vacant_seats(spark, root))
+    flights, seats, passengers, bookings = _tables(spark, root, "flights", "aircraft_seats", "passengers", "bookings")
+    return seating.free_pairs(flights, seats, seating.occupied_seats(passengers, bookings))
 
 
 def adjacent_seat_pairs_disjoint(spark: SparkSession, root: str) -> DataFrame:

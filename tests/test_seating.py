@@ -216,6 +216,10 @@ def test_pair_table_on_random_fleets(spark):
                                                      row["best_strict"]["second_seat"])
         assert (got_lenient or None, got_strict or None) == (lenient, strict), code
 
+    listed = {(r["flight_code"], r["first_seat"], r["second_seat"], r["both_aisle"])
+              for r in seating.free_pairs(flights, seats_df, occupied).collect()}
+    assert listed == {(code, *p) for code, (_, pairs) in model.items() for p in pairs}
+
     counts = {r["flight_code"]: (r["vacant"], r["pairs_mode0"], r["pairs_mode1"])
               for r in seating.seat_pair_counts_per_flight(flights, seats_df, occupied).collect()}
     assert counts == {code: (vacant, len(pairs), sum(not p[2] for p in pairs))
