@@ -8,18 +8,20 @@ Shapes of the work, and why they hold at scale:
 * Vacant seats are flights joined to the fleet's seat maps on the aircraft.
   The seat maps are fixed reference data, broadcast behind a size check, and
   the fan-out is produced only after the shuffle on the flight code.
-* Pairs come from one window per flight over its vacant seats in id order.
-  The window reuses the flight-code partitioning, and a window partition
-  holds one aircraft's seats, so it is small whatever the table size; every
-  flight of a hot flight number is its own partition.
+* Pairs start from the fleet's side-by-side pairs (fixed reference data,
+  ranked per aircraft) and the held seats; a held seat breaks at most two
+  pairs. The free pairs of a flight are its aircraft's pairs less the
+  broken ones, so listing them needs no sort, and the lowest free pair and
+  the pair counts never list a flight's vacant seats at all: a flight with
+  b broken pairs finds its answer among its aircraft's first b + 1 pairs.
+  Their work grows with the passengers, not with flights times seats.
+* Only the two-at-a-time pairing, which depends on each vacant seat's
+  position, numbers vacant seats in one window per flight. The window
+  reuses the flight-code partitioning, and a window partition holds one
+  aircraft's seats, so it is small whatever the table size; every flight of
+  a hot flight number is its own partition.
 * Per-request answers join the requests to one precomputed answer per flight;
   requests for the same flight share it instead of repeating the search.
-* The lowest free pair and the pair counts never list a flight's vacant
-  seats. They start from the fleet's side-by-side pairs (fixed reference
-  data, ranked per aircraft) and the held seats: a held seat breaks at most
-  two pairs, so a flight with b broken pairs finds its answer among its
-  aircraft's first b + 1 pairs. Their work grows with the passengers, not
-  with flights times seats.
 """
 
 from __future__ import annotations
