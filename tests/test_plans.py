@@ -139,3 +139,22 @@ def test_scans_read_only_needed_columns(static_plans, name):
             fields = n.requiredSchema().fields()
             read = {fields[i].name() for i in range(len(fields))}
             assert read <= NEEDED_COLUMNS[name][_table_of(n)], f"{name} reads {sorted(read)} of {_table_of(n)}"
+
+
+def _hinted(df):
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_broadcast_bounded_by_its_source(spark):
+    from pyspark.sql import functions as F
+
+    from flightops.operators.integrity import broadcast_if_small
+
+    source = spark.range(10)
+    derived = source.select((F.col("id") * 2).alias("twice"))
+    assert _hinted(broadcast_if_small(derived, max_rows=10, source=source))
+    # ten source rows with up to two rows each could exceed ten rows
+    assert not _hinted(broadcast_if_small(derived, max_rows=10, source=source, rows_per_source_row=2))
+    assert _hinted(broadcast_if_small(derived, max_rows=20, source=source, rows_per_source_row=2))
+    assert not _hinted(broadcast_if_small(derived, max_rows=9, source=source))
+    assert not _hinted(broadcast_if_small(spark.range(50), max_rows=49))
