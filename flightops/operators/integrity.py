@@ -8,7 +8,6 @@ so a load job can store the good rows and report the bad ones.
 
 from __future__ import annotations
 
-import math
 import weakref
 from collections.abc import Iterable
 
@@ -16,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightops.functions import all_true
+from flightops.sources.tables import written
 
-# Rows a numbering bucket aims at; one bucket is numbered by one task.
-ROWS_PER_BUCKET = 1 << 20
 # Largest side broadcast without a second look.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -29,15 +27,16 @@ _checked_sources: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
 def _has_at_most(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, source: DataFrame | None = None,
                        rows_per_source_row: int = 1) -> DataFrame:
     """Mark ``df`` for a broadcast join if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unmarked and joins by shuffle, so the broadcast never grows with the data.
+    The check counts the rows, which for a plain Parquet table takes only the
+    files' footers. A larger side is returned unmarked and joins by shuffle,
+    so the broadcast never grows with the data.
 
     ``source`` names the table ``df`` is derived from when ``df`` holds at
     most ``rows_per_source_row`` rows per source row (a seat map and the
@@ -62,34 +61,39 @@ def next_id(existing: DataFrame, id_col: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def assign_ids(rows: DataFrame, id_col: str, order_by: list[str], start: int, step: int = 1,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Number rows ``start, start + step, ...`` in ``order_by`` order.
+def total_before(rows: DataFrame, out: str, order_by: list[str], value: Column | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows that come earlier in
+    ``order_by`` order (the number of those rows without ``value``).
 
-    The first ``order_by`` column must be an integer key. The ids are dense
-    and depend only on the order keys, never on how the input is split.
+    A window over the whole table would put every row into one task. Instead
+    the rows are cut into ranges of the order keys that hold about as many
+    rows each, however the keys are spread; every range is summed by its own
+    window, and a running sum over the ranges (one row each, so safe to
+    broadcast) gives the sum before it. The ranges are written out once,
+    because they come from a sample and must not change between the two
+    steps; the sums themselves depend only on the order keys. NULL keys come
+    first; rows that agree in all keys come in any order.
+    """
+    value = F.lit(1) if value is None else value
+    ranges = written(
+        rows.withColumn("_value", F.coalesce(value.cast("bigint"), F.lit(0)))
+        .repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()), "ranges")
+    sums = ranges.groupBy("_range").agg(F.sum("_value").alias("_sum"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    return ranges.join(F.broadcast(offsets), "_range").withColumn(
+        out, F.col("_offset") + F.coalesce(F.sum("_value").over(within), F.lit(0))
+    ).drop("_value", "_range", "_offset")
+
+
+def assign_ids(rows: DataFrame, id_col: str, order_by: list[str], start: int, step: int = 1) -> DataFrame:
+    """Number rows ``start, start + step, ...`` in ``order_by`` order.
 
-    A global ``row_number`` would put every row into one task. Instead the
-    rows go into buckets of consecutive key ranges; each bucket is numbered
-    by its own window, and a running sum over the small table of bucket
-    sizes (one row per bucket, broadcast) gives each bucket its offset.
+    The ids are dense and depend only on the order keys, never on how the
+    input is split.
     """
-    key = order_by[0]
-    lo, hi, n = rows.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
-    if not n:
-        return rows.withColumn(id_col, F.lit(None).cast("bigint"))
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / buckets))
-    tagged = rows.withColumn("_bucket", F.expr(f"(`{key}` - {int(lo)}) div {width}"))
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order_by)
-    numbered = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
-        id_col,
-        (F.lit(start) + (F.col("_offset") + F.row_number().over(within) - 1) * step).cast("bigint"),
-    )
-    return numbered.drop("_bucket", "_offset")
+    return total_before(rows, id_col, order_by).withColumn(id_col, (F.lit(start) + F.col(id_col) * step).cast("bigint"))
 
 
 def check_columns(required: Iterable[str], max_lengths: dict[str, int]) -> Column:
@@ -105,11 +109,6 @@ def check_columns(required: Iterable[str], max_lengths: dict[str, int]) -> Colum
     return F.when(missing, "null_value").when(too_long, "too_long")
 
 
-def first_reason(*reasons: Column) -> Column:
-    """The first non-NULL reason, in the order given."""
-    return F.coalesce(*reasons)
-
-
 def earliest_per_key(rows: DataFrame, keys: list[str], order_col: str, out: str) -> DataFrame:
     """Add ``out``: the lowest ``order_col`` among rows with the same complete key.
 

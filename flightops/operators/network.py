@@ -3,20 +3,21 @@ linked through shared bookings.
 
 Both are iterations of joins and grouped minimums. The route network is
 fixed reference data and stays small; the travel-party graph grows with the
-passengers table, so each round of it is cut from the lineage with
-``checkpoint()`` into ``spark.checkpoint.dir`` and the loop stops when no
-label changes.
+passengers table, so each round of it is written to the shared folder, and the
+loop stops when no link is left.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from random import Random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops.operators.admission import route_summary
 from flightops.operators.integrity import broadcast_if_small
+from flightops.sources.tables import written
 
 
 def route_legs(schedules: DataFrame) -> DataFrame:
@@ -45,57 +46,88 @@ def reachable_destinations(schedules: DataFrame, max_legs: int = 3) -> DataFrame
     )
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+def _reordered(c: Column, turn: int) -> Column:
+    """A bigint with its bits rotated and some of them flipped, differently in
+    each ``turn``: distinct numbers stay distinct, but their order changes.
+    Turn 0 changes nothing."""
+    rotated = F.shiftleft(c, 23 * turn % 64).bitwiseOR(F.shiftrightunsigned(c, -23 * turn % 64))
+    return rotated.bitwiseXOR(F.lit(_flips(turn)))
 
 
-def travel_party_components(passengers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _restored(c: Column, turn: int) -> Column:
+    """The number that ``_reordered`` turned into ``c``."""
+    flipped = c.bitwiseXOR(F.lit(_flips(turn)))
+    return F.shiftrightunsigned(flipped, 23 * turn % 64).bitwiseOR(F.shiftleft(flipped, -23 * turn % 64))
+
+
+def _flips(turn: int) -> int:
+    return Random(turn).getrandbits(63) if turn else 0
+
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """The connected components of a graph given by its links.
+
+    ``left`` and ``right`` are bigint columns of ``links``, in either order
+    and repeated at will. Returns ``id`` and ``component``, the least id of
+    its component, for every id on a link to another id; ids that are NULL or
+    linked only with themselves are not returned.
+
+    Every round merges each id into the least of itself and its neighbours
+    and keeps the links between different merged ids. The ids are reordered
+    each round, so that on average a fixed share of those left disappears
+    whatever the shape of the graph: the rounds grow with the logarithm of
+    the longest chain, and the tables shrink from round to round. Afterwards
+    the merges are followed from the last round back to the first. Least
+    neighbours combine before the shuffle, so an id with links to a large
+    share of all others does not gather them in one task.
+    """
+    links = written(
+        links.select(F.least(left, right).alias("_u"), F.greatest(left, right).alias("_v"))
+        .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("_u") != F.col("_v"))).distinct(), "links")
+    merges = []
+    while not links.isEmpty():
+        # Turn 0 keeps the order: a star around its least id is done at once.
+        turn = len(merges)
+        both = links.unionAll(links.select("_v", "_u"))
+        least = both.groupBy("_u").agg(F.min(_reordered(F.col("_v"), turn)).alias("_n"))
+        merged = written(
+            least.select("_u", _restored(F.least("_n", _reordered(F.col("_u"), turn)), turn).alias("_to")), "merged")
+        merges.append(merged)
+        links = written(
+            links.join(merged.withColumnRenamed("_to", "_a"), "_u")
+            .join(merged.select(F.col("_u").alias("_v"), F.col("_to").alias("_b")), "_v")
+            .where(F.col("_a") != F.col("_b"))
+            .select(F.least("_a", "_b").alias("_u"), F.greatest("_a", "_b").alias("_v")).distinct(), "links")
+    if not merges:
+        return links.select(F.col("_u").alias("id"), F.col("_v").alias("component"))
+    found = merges[-1]
+    for merged in reversed(merges[:-1]):
+        later = found.select(F.col("_u").alias("_to"), F.col("_to").alias("_last"))
+        found = merged.join(later, "_to", "left").select("_u", F.coalesce("_last", "_to").alias("_to"))
+    if len(merges) > 1:
+        least = found.groupBy("_to").agg(F.min("_u").alias("_least"))
+        found = found.join(least, "_to").select("_u", F.col("_least").alias("_to"))
+    return found.select(F.col("_u").alias("id"), F.col("_to").alias("component"))
+
+
+def travel_party_components(passengers: DataFrame) -> DataFrame:
     """Connected components of person ids linked by sharing a booking.
 
-    Min-label propagation on the bipartite graph of ids and bookings, with
-    pointer jumping. Labels start as the ids themselves and only fall, and a
-    label is always an id of the same component. Each round first lets every
-    id take its label's own label (a chain of labels halves in length), then
-    gives every booking the least label of its ids and every id the least
-    label of its bookings. Grouped minimums combine on the map side, so a
-    placeholder id on a tenth of all bookings is reduced before the shuffle;
-    the joins on a hot label are left to adaptive skew handling.
-
-    Only ids with a booking take part in the loop; the others are their own
-    component. At convergence each component is labelled by its least id.
-    ``component`` is that id and ``size`` the number of ids in it.
+    Ids are numbered, each booking links its ids with the least of them, and
+    ``connected_components`` does the rest. ``component`` is the least person
+    id of the party and ``size`` the number of ids in it; an id without a
+    booking is a party of its own.
     """
-    edges = _checkpointed(
-        passengers.where(F.col("person_id").isNotNull() & F.col("booking_number").isNotNull())
-        .select("person_id", "booking_number").distinct()
-    )
-    labels = _checkpointed(edges.select("person_id").distinct().withColumn("label", F.col("person_id")))
-    for _ in range(max_rounds):
-        via = labels.select(F.col("person_id").alias("label"), F.col("label").alias("_via"))
-        jumped = labels.join(via, "label", "left").select(
-            "person_id", F.coalesce(F.col("_via"), F.col("label")).alias("label")
-        )
-        booking_label = edges.join(jumped, "person_id").groupBy("booking_number").agg(
-            F.min("label").alias("_blabel")
-        )
-        # every id is on a booking, so its offer is never above its own label
-        offered = edges.join(booking_label, "booking_number").groupBy("person_id").agg(
-            F.min("_blabel").alias("_offer")
-        )
-        updated = _checkpointed(
-            labels.join(offered, "person_id").select(
-                "person_id", F.col("_offer").alias("label"), (F.col("_offer") < F.col("label")).alias("_changed")
-            )
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"travel parties did not settle within {max_rounds} rounds")
-    people = passengers.where(F.col("person_id").isNotNull()).select("person_id").distinct()
-    everyone = people.join(labels, "person_id", "left").select(
-        "person_id", F.coalesce(F.col("label"), F.col("person_id")).alias("label")
-    )
-    sizes = everyone.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return everyone.join(sizes, "label").select("person_id", F.col("label").alias("component"), "size")
+    seats = passengers.where(F.col("person_id").isNotNull()).select("person_id", "booking_number")
+    people = written(
+        seats.select("person_id").distinct().withColumn("_id", F.monotonically_increasing_id()), "people")
+    booked = written(
+        seats.where(F.col("booking_number").isNotNull()).distinct().join(people, "person_id")
+        .select("booking_number", "_id"), "booked")
+    first = booked.groupBy("booking_number").agg(F.min("_id").alias("_first"))
+    parties = connected_components(booked.join(first, "booking_number"), "_id", "_first")
+    everyone = written(
+        people.join(parties, people["_id"] == parties["id"], "left")
+        .select("person_id", F.coalesce("component", "_id").alias("_party")), "parties")
+    named = everyone.groupBy("_party").agg(F.min("person_id").alias("component"), F.count(F.lit(1)).alias("size"))
+    return everyone.join(named, "_party").select("person_id", "component", "size")

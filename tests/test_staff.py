@@ -2,10 +2,12 @@
 
 import datetime as dt
 
-from flightops.operators import staff
+from pyspark.sql import functions as F
+
+from flightops.operators import integrity, staff
 from flightops.operators.integrity import assign_ids
 from flightops.plans.staff import assign_crews_into, load_employees_into
-from flightops.sources import SCHEMAS, TableStore
+from flightops.sources import SCHEMAS, TableStore, written
 
 
 def test_ids_are_dense_and_independent_of_layout(spark):
@@ -13,10 +15,26 @@ def test_ids_are_dense_and_independent_of_layout(spark):
     expected = {3 + 7 * i: 100 + i for i in range(5000)}
     for parts in (1, 7):
         shuffled = rows.repartition(parts).sortWithinPartitions("row_id", ascending=False)
-        got = assign_ids(shuffled, "new_id", ["row_id"], 100, rows_per_bucket=600)
+        got = assign_ids(shuffled, "new_id", ["row_id"], 100)
         assert {r["row_id"]: r["new_id"] for r in got.collect()} == expected
 
 
+def test_one_outlying_key_leaves_the_ranges_even(spark, monkeypatch):
+    rows = spark.range(10_000).unionAll(spark.createDataFrame([(10**15,)], "id bigint"))
+    seen = []
+    monkeypatch.setattr(integrity, "written", lambda df, name: seen.append(written(df, name)) or seen[-1])
+    got = assign_ids(rows, "new_id", ["id"], 1)
+    assert got.where("new_id != id + 1").collect() == [(10**15, 10_001)]
+    sizes = [r["count"] for r in seen[0].groupBy("_range").count().collect()]
+    assert max(sizes) <= 2 * sum(sizes) / len(sizes) and (len(sizes) > 1 or max(sizes) == 10_001)
+
+
+def test_total_before_sums_values_with_nulls_first(spark):
+    rows = spark.createDataFrame([(3, 5), (None, 7), (1, None), (2, 10)], "k bigint, v bigint")
+    got = {r["k"]: r["before"] for r in integrity.total_before(rows, "before", ["k"], F.col("v")).collect()}
+    assert got == {None: 0, 1: 7, 2: 7, 3: 17}
+
+
 def test_load_employees(spark, tmp_path):
     src = tmp_path / "src"
     spark.createDataFrame([], SCHEMAS["employees"]).write.parquet(str(src / "employees.parquet"))
