@@ -9,9 +9,11 @@ loop stops when no link is left.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from random import Random
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,23 @@ def _flips(turn: int) -> int:
     return Random(turn).getrandbits(63) if turn else 0
 
 
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+def _least_linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Union-find over links ``_u``, ``_v``: each id with the least one linked to it."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (y := above.setdefault(x, x)) != x:
+            above[x] = x = above[y]
+        return x
+
+    for batch in batches:
+        for a, b in zip(batch["_u"].tolist(), batch["_v"].tolist()):
+            a, b = top(a), top(b)
+            above[max(a, b)] = min(a, b)
+    yield pd.DataFrame({"_u": list(above), "_to": [top(x) for x in above]}, dtype="int64")
+
+
+def connected_components(links: DataFrame, left: str, right: str, one_task_links: int = 100_000) -> DataFrame:
     """The connected components of a graph given by its links.
 
     ``left`` and ``right`` are bigint columns of ``links``, in either order
@@ -79,13 +97,17 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     the longest chain, and the tables shrink from round to round. Afterwards
     the merges are followed from the last round back to the first. Least
     neighbours combine before the shuffle, so an id with links to a large
-    share of all others does not gather them in one task.
+    share of all others does not gather them in one task. Once no more than
+    ``one_task_links`` links are left, one task joins them up.
     """
     links = written(
         links.select(F.least(left, right).alias("_u"), F.greatest(left, right).alias("_v"))
         .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("_u") != F.col("_v"))).distinct(), "links")
     merges = []
-    while not links.isEmpty():
+    while left_over := links.count():
+        if left_over <= one_task_links:
+            merges.append(written(links.coalesce(1).mapInPandas(_least_linked, "_u bigint, _to bigint"), "merged"))
+            break
         # Turn 0 keeps the order: a star around its least id is done at once.
         turn = len(merges)
         both = links.unionAll(links.select("_v", "_u"))

@@ -24,9 +24,9 @@ def components(links):
     return {x: root(x) for x in parent}
 
 
-def found(spark, links):
+def found(spark, links, one_task_links=0):
     df = spark.createDataFrame(links, "a bigint, b bigint")
-    return {r["id"]: r["component"] for r in network.connected_components(df, "a", "b").collect()}
+    return {r["id"]: r["component"] for r in network.connected_components(df, "a", "b", one_task_links).collect()}
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -34,7 +34,8 @@ def test_random_graphs(spark, seed):
     rng = random.Random(seed)
     links = [(rng.randrange(-100, 300), rng.randrange(-100, 300)) for _ in range(230)]
     links += [(5, 5), (None, 3), (10**18, -(10**18))]
-    assert found(spark, links) == components(links)
+    for one_task_links in (0, 60, 1000):
+        assert found(spark, links, one_task_links) == components(links)
 
 
 def test_no_links(spark):
