@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Words remembered by one Python worker; beyond it the memory starts afresh.
-WORDS_REMEMBERED = 600_000
+WORDS_REMEMBERED = 1_500_000
+MARKS = tuple(".,;:!?")
+RUN = re.compile(r"\s\s")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -23,36 +26,68 @@ class TextEncoder:
     special tokens around them, into little-endian unsigned 32-bit ids.
 
     A blank always ends a word for the pre-tokenizers used here, and it belongs
-    to the word after it. So a text can be cut before its single blanks, each
-    distinct word is encoded once, and the ids are joined. Runs of blanks form
-    words of their own; texts that have them are encoded in one piece.
+    to the word after it; a newline stands alone. So a text can be cut at both,
+    each distinct word is encoded once, and the ids are joined. Runs of white
+    space form words of their own; texts that have them are encoded in one piece.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
+        pieces = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.opens = np.array([p.startswith("\u0120") for p in pieces])
+        self.closes = np.array([p.endswith("</w>") for p in pieces])
+        self.newline = self._ids("\n")
+        self.marks = {m: self._ids(m) for m in MARKS}
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _remember(self, known: dict[str, bytes], words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        raw, ends = ids.tobytes(), [0, *(4 * ends).tolist()]
+        known.update((w, raw[a:b]) for w, a, b in zip(words, ends, ends[1:]))
+
+    def _learn_letters(self, known: dict[str, bytes], words: list[str]) -> None:
+        """Learn words of letters a hundred at a time, which is the fastest way.
+
+        Their ids part where the vocabulary marks the start or the end of a
+        word; words that do not come apart so are left to the caller."""
+        for at in range(0, len(words), 100):
+            some = words[at : at + 100]
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if not len(ends):
+                ends = np.append(np.flatnonzero(self.opens[ids])[1:], len(ids))
+            if len(ends) == len(some):
+                self._remember(known, some, ids, ends)
 
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
         if len(known) > WORDS_REMEMBERED:
             known.clear()
         new = [w for w in words if w not in known]
-        if not new:
-            return
-        found = self.tokenizer.encode_batch([[before + w for w in new]], is_pretokenized=True, add_special_tokens=False)[0]
-        ids = np.array(found.ids, dtype="<u4").tobytes()
-        ends = np.searchsorted(np.array(found.word_ids, dtype="int64"), np.arange(len(new) + 1)).tolist()
-        known.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(new, ends, ends[1:]))
+        # Letters and a mark after them are always apart, so most words with a mark need no encoding of their own.
+        marked = [w for w in new if w[-1:] in MARKS and w[:-1].lower().isalpha()]
+        plain = list({w[:-1] for w in marked}.difference(known).union(set(new).difference(marked)))
+        letters = [w for w in plain if (before or self.closes.any()) and w.lower().isalpha()]
+        self._learn_letters(known, letters)
+        other = [w for w in plain if w not in known]
+        if other:
+            found = self.tokenizer.encode_batch([[before + w for w in other]], is_pretokenized=True, add_special_tokens=False)[0]
+            ends = np.searchsorted(np.array(found.word_ids, dtype="int64"), np.arange(1, len(other) + 1))
+            self._remember(known, other, np.array(found.ids, dtype="<u4"), ends)
+        known.update((w, known[w[:-1]] + self.marks[w[-1]]) for w in marked)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [None if "  " in text else text.split(" ") for text in texts]
-        self._learn(self.first, {words[0] for words in cut if words}, "")
-        self._learn(self.later, set().union(*(words[1:] for words in cut if words)), " ")
-        later = self.later.__getitem__
+        cut = [None if RUN.search(text) else [line.split(" ") for line in text.split("\n")] for text in texts]
+        lines = [words for text in cut if text for words in text]
+        self._learn(self.first, {words[0] for words in lines}, "")
+        self._learn(self.later, set().union(*(words[1:] for words in lines)), " ")
+        first, later = self.first, self.later.__getitem__
         return [
-            self.first[words[0]] + b"".join(map(later, words[1:])) if words
-            else np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-            for text, words in zip(texts, cut)
+            self._ids(text) if lines is None
+            else self.newline.join([first[words[0]] + b"".join(map(later, words[1:])) for words in lines])
+            for text, lines in zip(texts, cut)
         ]
 
 
