@@ -7,7 +7,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.llm import mixing, packing, quality_rules, repeated_lines, repeated_passages, token_files
+from flightops.llm import (
+    embedding_links,
+    jaccard_join,
+    mixing,
+    packing,
+    quality_rules,
+    repeated_lines,
+    repeated_passages,
+    token_files,
+)
 from flightops.llm.tokens import tokenizer_path
 from flightops.llm.words import count_words
 from flightops.sources import shared_dir
@@ -23,6 +32,16 @@ def repeated_passages_of_documents(spark: SparkSession, root: str) -> DataFrame:
     return repeated_passages.repeated_passages(table(spark, root, "documents"))
 
 
+def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates of each document, and its links."""
+    return jaccard_join.jaccard_join(table(spark, root, "documents"))
+
+
+def link_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicates of each vector among those of its label."""
+    return embedding_links.link_embeddings(table(spark, root, "embeddings"))
+
+
 def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the blocks of lines that earlier ones hold."""
     return repeated_lines.remove_repeated_lines(table(spark, root, "documents")).select("doc_id", "n_lines", "n_removed", "text")
