@@ -12,6 +12,7 @@ from flightops.llm import (
     jaccard_join,
     mixing,
     packing,
+    quality_classifier,
     quality_rules,
     repeated_lines,
     repeated_passages,
@@ -71,3 +72,14 @@ def write_token_files(spark: SparkSession, root: str) -> DataFrame:
     path = f"{shared_dir(spark)}/flightops/token-files-{uuid.uuid4().hex}"
     token_files.write_token_files(table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), path)
     return token_files.read_token_files(spark, path).drop("ids")
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents by a model that has seen three quarters of the labels."""
+    documents, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    known = labels.where(~held_out & F.col("quality").isNotNull())
+    prior = known.agg(F.avg("quality")).first()[0]
+    model = quality_classifier.fit_quality_model(
+        documents.where(~held_out), known.where("quality = 1"), 0.5 if prior is None else prior)
+    return quality_classifier.score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
