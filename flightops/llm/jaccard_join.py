@@ -112,12 +112,17 @@ def _neighbours(least: float):
             batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
             key, ids = batch["key"].to_numpy(), batch["id"].to_numpy()
             sketch = np.frombuffer(b"".join(batch["sketch"]), "u1").reshape(len(batch), -1)
+            distinct, code = np.unique(ids, return_inverse=True)
+            least_of = np.arange(len(distinct))
             for apart in range(1, min(NEIGHBOURS, len(batch) - 1) + 1):
                 a = np.flatnonzero(key[apart:] == key[:-apart])
                 if not len(a):
                     break
                 a = np.concatenate([x[(sketch[x] == sketch[x + apart]).mean(1) >= least] for x in np.array_split(a, len(a) // 10_000 + 1)])
-                yield pd.DataFrame({"a": ids[a], "b": ids[a + apart]})
+                # Joined up at once: a text is linked with one other, not with each of its neighbours.
+                least_of = least_linked(len(distinct), np.append(code[a], np.arange(len(distinct))), np.append(code[a + apart], least_of))
+            linked = least_of != np.arange(len(distinct))
+            yield pd.DataFrame({"a": distinct[linked], "b": distinct[least_of[linked]]})
             held = batch.iloc[-NEIGHBOURS:]
 
     return link
