@@ -118,7 +118,7 @@ def mix_sources(documents: DataFrame, size: Column, weights: tuple[int, ...] = (
     rounded, level = [], 0
     while True:
         groups = F.ceil(F.col("documents") / GROUP_ROWS)
-        rows = rows.withColumn("documents", groups).withColumn("_group", F.pmod(F.xxhash64("_key", F.lit(level)), groups))
+        rows = rows.withColumns({"_group": F.pmod(F.xxhash64("_key", F.lit(level)), groups), "documents": groups})
         rows = rows.withColumn("_chance", F.shiftrightunsigned(F.xxhash64("_key", F.lit(-1 - level)), 11) * F.lit(2.0**-53))
         rows = written(rows.groupBy("_source", "_group").applyInArrow(_round_group, rows.schema), "rounded")
         largest, level = math.ceil((largest or 0) / GROUP_ROWS), level + 1

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from flightops.llm import mixing
 from flightops.llm.jaccard_join import jaccard_join, prefix_length
 from flightops.llm.mixing import mix_sources, pivot
 from flightops.llm.quality_classifier import fit_quality_model, score_quality
@@ -110,6 +111,20 @@ def test_mix_comes_near_its_targets_and_agrees_between_runs(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA), size).count() == 0
 
 
+def test_a_large_source_is_rounded_in_many_groups(spark, monkeypatch):
+    staged = []
+    written = mixing.written
+    monkeypatch.setattr(mixing, "written", lambda df, name: staged.append((name, written(df, name))) or staged[-1][1])
+    monkeypatch.setattr(mixing, "GROUP_ROWS", 100)
+    docs = spark.range(5000).selectExpr("id AS doc_id", "if(id % 10 = 0, 'small', 'large') AS source")
+    found = mixing.mix_sources(docs, F.lit(3)).collect()
+    levels = [df for name, df in staged if name == "rounded"]
+    assert levels[0].groupBy("_source", "_group").count().agg(F.max("count")).first()[0] < 160 and len(levels) == 2
+    for source in ("small", "large"):
+        own = [r for r in found if r["source"] == source]
+        assert abs(3 * sum(r["copies"] for r in own) - own[0]["target"]) <= 3
+
+
 def test_pivot_keeps_the_sum_and_the_expectation():
     rng = random.Random(7)
     sizes, total = [rng.randrange(1, 50) for _ in range(40)], [0.0] * 40
