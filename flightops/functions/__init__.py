@@ -81,7 +81,7 @@ def digits_bigint(c: str | Column) -> Column:
     the text is checked against the digits-only pattern first.
     """
     c = col(c)
-    return F.when(c.rlike(r"^ *[0-9]+ *$"), F.trim(c).try_cast("bigint"))
+    return F.when(c.rlike(r"^ *[0-9]+ *\z"), F.trim(c).try_cast("bigint"))
 
 
 def duration_minutes(c: str | Column) -> Column:
@@ -91,7 +91,7 @@ def duration_minutes(c: str | Column) -> Column:
     Surrounding spaces are ignored; hours run 0-23 and minutes 00-59.
     """
     t = F.trim(col(c))
-    pattern = r"^([0-9]{1,2}):([0-5][0-9])(:00)?$"
+    pattern = r"^([0-9]{1,2}):([0-5][0-9])(:00)?\z"
     hours = F.regexp_extract(t, pattern, 1)
     minutes = F.regexp_extract(t, pattern, 2)
     ok = t.rlike(pattern) & (hours.cast("int") <= 23)

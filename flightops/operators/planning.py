@@ -82,7 +82,7 @@ def signed_duration_minutes(text: str) -> F.Column:
     """A planned duration ``[-]H:MM`` or ``[-]HH:MM`` (optionally ``:00``) in
     minutes, negative when signed; NULL when it does not parse."""
     t = F.trim(F.col(text))
-    pattern = r"^(-?)([0-9]{1,2}):([0-5][0-9])(:00)?$"
+    pattern = r"^(-?)([0-9]{1,2}):([0-5][0-9])(:00)?\z"
     hours = F.regexp_extract(t, pattern, 2).cast("int")
     minutes = F.regexp_extract(t, pattern, 3).cast("int")
     sign = F.when(F.regexp_extract(t, pattern, 1) == "-", -1).otherwise(1)

@@ -162,7 +162,11 @@ def booking_lead_days(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     joined = bookings.select("flight_code", "time_of_booking").join(
         flights.select("flight_code", "flight_number", "flight_date"), "flight_code"
     ).where(F.col("time_of_booking").isNotNull() & F.col("flight_date").isNotNull())
-    micros = F.timestamp_diff("MICROSECOND", F.col("time_of_booking"), midnight("flight_date"))
+    # The difference of two zone-less times; timestamp_diff would go through the session's time zone.
+    lead = midnight("flight_date") - F.col("time_of_booking")
+    part = lambda unit: F.extract(F.lit(unit), lead)
+    minutes = (part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    micros = minutes.cast("bigint") * 60_000_000 + (part("SECOND") * 1_000_000).cast("bigint")
     return joined.withColumn("lead_days", micros / F.lit(MICROS_PER_DAY))
 
 

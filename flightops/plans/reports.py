@@ -19,6 +19,7 @@ def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    read_table(spark, root, "employees")  # no rule counts its rows, but its columns are checked
     return audits.integrity_audit(*_t(spark, root, "flights", "flight_schedules", "schedule_weekdays",
                                       "aircraft_seats", "bookings", "passengers"))
 

@@ -23,30 +23,39 @@ def assign_employee_ids(spark: SparkSession, root: str) -> DataFrame:
     return assign_ids(new, "employee_id", ["row_id"], next_id(read_table(spark, root, "employees"), "employee_id"))
 
 
-def load_employees_into(store: TableStore, run: str = "employees") -> DataFrame:
+def load_employees_into(store: TableStore, rows: DataFrame | None = None, run: str | None = None) -> DataFrame:
     """Validate new staff rows, number the accepted ones after the stored
-    maximum and append them to employees; repeatable after a stop."""
+    maximum and append them to employees.
+
+    ``run`` names the batch and makes it repeatable after a stop; without it
+    every call is a new batch."""
+    run = store.run_id(run)
+    if rows is None:
+        rows = store.read("new_employees")
     if store.is_staged(run):
         verdicts = store.staged(run)
     else:
         first = next_id(store.read("employees"), "employee_id")
-        verdicts = store.stage(run, staff.employee_verdicts(store.read("new_employees"), first))
+        verdicts = store.stage(run, staff.employee_verdicts(rows, first))
     accepted = verdicts.where(F.col("status") == "accepted").select(*SCHEMAS["employees"].fieldNames())
     store.append_missing("employees", accepted, ["employee_id"])
     return verdicts.select(*EMPLOYEE_VERDICT_COLUMNS)
 
 
-def load_employees(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    return load_employees_into(store or TableStore.fresh(spark, root, "load_employees"))
+def load_employees(spark: SparkSession, root: str, store: TableStore | None = None,
+                   run: str | None = None) -> DataFrame:
+    return load_employees_into(store or TableStore.fresh(spark, root, "load_employees"), run=run)
 
 
-def assign_crews_into(store: TableStore, requests: DataFrame | None = None, run: str = "crews") -> DataFrame:
+def assign_crews_into(store: TableStore, requests: DataFrame | None = None, run: str | None = None) -> DataFrame:
     """Validate crew rows, number the accepted ones after the stored crew
     table's maximum and append them to flight_crews; repeatable after a stop.
 
     The stored crews take part in the pair check, so a batch can be loaded
-    on top of earlier ones.
+    on top of earlier ones. ``run`` names the batch; without it every call is
+    a new batch.
     """
+    run = store.run_id(run)
     if requests is None:
         requests = store.read("crew_requests")
     if store.is_staged(run):
@@ -60,8 +69,9 @@ def assign_crews_into(store: TableStore, requests: DataFrame | None = None, run:
     return verdicts.select(*CREW_VERDICT_COLUMNS)
 
 
-def assign_crews(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    return assign_crews_into(store or TableStore.fresh(spark, root, "assign_crews"))
+def assign_crews(spark: SparkSession, root: str, store: TableStore | None = None,
+                 run: str | None = None) -> DataFrame:
+    return assign_crews_into(store or TableStore.fresh(spark, root, "assign_crews"), run=run)
 
 
 def _accepted(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -68,6 +68,10 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
+# Tables that only the jobs write; they have no base table.
+BUILT_TABLES = {"flight_crews"}
+
+
 def with_columns(name: str, *columns: str) -> StructType:
     """The declared schema of ``name`` followed by extra ``"name type"`` columns."""
     return StructType(SCHEMAS[name].fields + schema(*columns).fields)
@@ -79,8 +83,16 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one base table from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one base table from ``root`` with its declared schema.
+
+    A table that is missing, or lacks a declared column, raises an error that
+    names it; Spark alone would read the column as NULL.
+    """
+    path = table_path(root, name)
+    absent = set(SCHEMAS[name].fieldNames()).difference(spark.read.parquet(path).columns)
+    if absent:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(absent))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -125,6 +137,12 @@ class TableStore:
         """A store in a new folder below the shared checkpoint folder."""
         return cls(spark, source, f"{shared_dir(spark)}/flightops/{job}-{uuid.uuid4().hex}")
 
+    @staticmethod
+    def run_id(run: str | None) -> str:
+        """The name a batch is known by: ``run``, or a new one. Work repeated
+        under one name is done once; each new name is a new batch."""
+        return run or f"run-{uuid.uuid4().hex}"
+
     def appended_path(self, name: str) -> str:
         return f"{self.store}/{name}"
 
@@ -143,11 +161,10 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table as stored now: base rows plus appended rows."""
-        schema = SCHEMAS[name]
-        try:
-            base = self.spark.read.schema(schema).parquet(table_path(self.source, name))
-        except AnalysisException:
-            base = self.spark.createDataFrame([], schema)
+        if name in BUILT_TABLES:
+            base = self.spark.createDataFrame([], SCHEMAS[name])
+        else:
+            base = read_table(self.spark, self.source, name)
         extra = self.appended(name)
         return base if extra is None else base.unionByName(extra)
 

@@ -26,6 +26,7 @@ from flightops.plans.admission import DEFAULT_AS_OF, VERDICT_COLUMNS, admit_into
 from flightops.plans.booking import book_into
 from flightops.plans.staff import assign_crews_into
 from flightops.sources import SCHEMAS, TableStore
+from flightops.sources.tables import table_path
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files: str | None = None,
@@ -187,37 +188,52 @@ def occupancy_stream(store: TableStore, stream: DataFrame) -> DataFrame:
     )
 
 
-def _table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table's files in ``root`` read as a stream."""
-    return read_stream(spark, root, name, files=f"{name}.parquet")
+def _table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table in ``root`` read as a stream, be it a file or a folder of
+    files.
+
+    By default all files make one batch. With ``files_per_trigger`` Spark takes
+    them by the time they were written, so whoever wants the ids of the batch
+    job must write files in id order.
+    """
+    path = table_path(root, name)
+    if spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()[0].endswith(f"/{name}.parquet"):
+        return read_stream(spark, root, name, f"{name}.parquet", files_per_trigger)
+    return read_stream(spark, path, name, files_per_trigger=files_per_trigger)
 
 
 def stream_flight_admission(spark: SparkSession, root: str, as_of: str | datetime = DEFAULT_AS_OF,
-                            store: TableStore | None = None) -> DataFrame:
+                            store: TableStore | None = None,
+                 files_per_trigger: int | None = None) -> DataFrame:
     store = store or TableStore.fresh(spark, root, "stream_flight_admission")
-    return admit_stream(store, _table_stream(spark, root, "flight_candidates"), as_of)
+    return admit_stream(store, _table_stream(spark, root, "flight_candidates", files_per_trigger), as_of)
 
 
-def stream_round_trip_bookings(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def stream_round_trip_bookings(spark: SparkSession, root: str, store: TableStore | None = None,
+                 files_per_trigger: int | None = None) -> DataFrame:
     store = store or TableStore.fresh(spark, root, "stream_round_trip_bookings")
-    return book_stream(store, _table_stream(spark, root, "booking_requests"))
+    return book_stream(store, _table_stream(spark, root, "booking_requests", files_per_trigger))
 
 
-def stream_crew_assignments(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def stream_crew_assignments(spark: SparkSession, root: str, store: TableStore | None = None,
+                 files_per_trigger: int | None = None) -> DataFrame:
     store = store or TableStore.fresh(spark, root, "stream_crew_assignments")
-    return crew_stream(store, _table_stream(spark, root, "crew_requests"))
+    return crew_stream(store, _table_stream(spark, root, "crew_requests", files_per_trigger))
 
 
-def stream_seat_search(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def stream_seat_search(spark: SparkSession, root: str, store: TableStore | None = None,
+                 files_per_trigger: int | None = None) -> DataFrame:
     store = store or TableStore.fresh(spark, root, "stream_seat_search")
-    return seat_search_stream(store, _table_stream(spark, root, "seat_requests"))
+    return seat_search_stream(store, _table_stream(spark, root, "seat_requests", files_per_trigger))
 
 
-def stream_daily_booking_counts(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def stream_daily_booking_counts(spark: SparkSession, root: str, store: TableStore | None = None,
+                 files_per_trigger: int | None = None) -> DataFrame:
     store = store or TableStore.fresh(spark, root, "stream_daily_booking_counts")
-    return daily_booking_counts_stream(store, _table_stream(spark, root, "bookings"))
+    return daily_booking_counts_stream(store, _table_stream(spark, root, "bookings", files_per_trigger))
 
 
-def stream_occupancy_counts(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def stream_occupancy_counts(spark: SparkSession, root: str, store: TableStore | None = None,
+                 files_per_trigger: int | None = None) -> DataFrame:
     store = store or TableStore.fresh(spark, root, "stream_occupancy_counts")
-    return occupancy_stream(store, _table_stream(spark, root, "passengers"))
+    return occupancy_stream(store, _table_stream(spark, root, "passengers", files_per_trigger))

@@ -73,6 +73,7 @@ def store(spark, tmp_path):
         str(tmp_path / "src" / "flight_schedules.parquet"))
     spark.createDataFrame([(500, 3, T, "visa", "zed")], SCHEMAS["bookings"]).write.parquet(
         str(tmp_path / "src" / "bookings.parquet"))
+    spark.createDataFrame([], SCHEMAS["passengers"]).write.parquet(str(tmp_path / "src" / "passengers.parquet"))
     return TableStore(spark, str(tmp_path / "src"), str(tmp_path / "store"))
 
 
@@ -117,8 +118,8 @@ def test_round_trips(spark, store):
 
 def test_outbound_only_and_rerun(spark, store):
     requests = _requests(spark, [(1, 1, T, 2, "Visa", "Ann Holder", TWO)])
-    first = _verdicts(book_into(store, legs="outbound", requests=requests))
-    again = _verdicts(book_into(store, legs="outbound", requests=requests))
+    first = _verdicts(book_into(store, legs="outbound", requests=requests, run="monday"))
+    again = _verdicts(book_into(store, legs="outbound", requests=requests, run="monday"))
     assert first == again
     assert store.read("bookings").count() == 3
     assert sorted(r["booking_number"] for r in store.read("passengers").collect()) == [501, 501]
