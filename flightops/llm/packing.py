@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightops.llm.tokens import text_encoder
+from flightops.llm.tokens import small_slices, text_encoder
 
 PIECE_COLUMNS = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
+PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())])
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -37,27 +38,25 @@ def pack_documents(documents: DataFrame, tokenizer: str, longest: int = 2048, en
 
     A NULL or empty text is one piece with the end id; a NULL doc_id stays
     NULL; repeated rows are packed each. Other columns are ignored. No shuffle
-    takes place, and a task holds one batch of texts.
+    takes place, and a task holds one batch of texts and the ids of a few of them.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"longest must be a power of two, not {longest}")
     end = int(end_id).to_bytes(4, "little")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        for batch in batches:
-            # A few hundred texts at a time keep the ids in memory few.
-            for at in range(0, len(batch), 512):
-                part, rows = batch.iloc[at : at + 512], []
-                for doc_id, ids in zip(part["doc_id"], encoder.encode(part["text"].tolist())):
-                    ids, start = ids + end, 0
-                    n = len(ids) // 4
-                    for length in piece_lengths(n, longest):
-                        rows.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], n))
-                        start += length
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"]).astype({"doc_id": "Int64"})
+        for part in (part for batch in batches for part in small_slices(batch)):
+            rows = []
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
+                ids, start = ids + end, 0
+                n = len(ids) // 4
+                for length in piece_lengths(n, longest):
+                    rows.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], n))
+                    start += length
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), PIECES.types)], schema=PIECES)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(cut, PIECE_COLUMNS).select(
+    return texts.mapInArrow(cut, PIECE_COLUMNS).select(
         "*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("bigint").alias("offset")
     )

@@ -27,10 +27,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightops.llm.tokens import text_encoder
+from flightops.llm.tokens import small_slices, text_encoder
 from flightops.operators.integrity import total_before
 
 MAGIC = b"TOKENEF1"
@@ -129,26 +130,22 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
     """
     end = int(end_id).to_bytes(4, "little")
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, docs, ids, size = text_encoder(tokenizer), [], [], 0
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.iloc[at : at + 512]
-                for doc_id, found in zip(part["doc_id"], encoder.encode(part["text"].tolist())):
-                    if docs and size + len(found) // 4 + 1 > ids_per_file:
-                        yield pd.DataFrame({"file": [encode_file(docs, ids)]})
-                        docs, ids, size = [], [], 0
-                    docs.append(None if doc_id is None or pd.isna(doc_id) else int(doc_id))
-                    ids.append(found + end)
-                    size += len(found) // 4 + 1
+        for part in (part for batch in batches for part in small_slices(batch)):
+            for doc_id, found in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
+                if docs and size + len(found) // 4 + 1 > ids_per_file:
+                    yield pa.RecordBatch.from_pydict({"file": [encode_file(docs, ids)]})
+                    docs, ids, size = [], [], 0
+                docs.append(doc_id)
+                ids.append(found + end)
+                size += len(found) // 4 + 1
         if docs:
-            yield pd.DataFrame({"file": [encode_file(docs, ids)]})
+            yield pa.RecordBatch.from_pydict({"file": [encode_file(docs, ids)]})
 
-    # As text, because pandas turns bigints with a NULL into inexact floats.
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("_at"), F.col("doc_id").cast("bigint").cast("string").alias("doc_id"),
-                             F.coalesce("text", F.lit("")).alias("text"))
-    ordered = texts.repartitionByRange("_at").sortWithinPartitions("_at", "text").select("doc_id", "text")
-    files = ordered.mapInPandas(pack, "file binary").select(F.col("file").cast("string").alias("value"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    files = ordered.mapInArrow(pack, "file binary").select(F.col("file").cast("string").alias("value"))
     files.write.option("maxRecordsPerFile", 1).text(path)
 
 

@@ -4,11 +4,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flightops.llm.packing import pack_documents, piece_lengths
 from flightops.llm.token_files import EliasFano, TokenFile, encode_file, read_token_files, write_token_files
-from flightops.llm.tokens import TextEncoder, tokenizer_path
+from flightops.llm.tokens import TextEncoder, small_slices, tokenizer_path
 
 SCHEMA = "doc_id bigint, text string, start string"
 ROWS = [(7, "Two birds,\nthree  nests.", "x"), (2, "", "x"), (5, None, None), (9, "word " * 3000, ""), (None, "No id", ""), (-4, "é 日本 12!", "")]
@@ -21,9 +22,19 @@ def encoder(request):
 
 def test_cut_texts_encode_as_whole_ones(encoder):
     rng = random.Random(1)
-    parts = ["a", "the", " ", "\n", "\t", ".", ",", "!!", "é", "é", "́", "\xa0", "ß", "İ", "Σ", "'s", "12", "%%", "<|endoftext|>", "日本", "\r", "😀", "Ab"]
+    parts = ["a", "the", " ", "\n", "\t", ".", ",", "!!", "é", "é", "́", "\xa0", "ß", "İ", "Σ", "'s", "12", "%%", "<|endoftext|>", "日本", "\u0958", "\x01", ";", "\r", "😀", "Ab"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(5000)]
-    assert encoder.encode(texts) == [encoder._ids(t) for t in texts]
+    whole = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(pa.array(texts)) == whole
+    assert encoder.encode(pa.array([], pa.string())) == []
+
+
+def test_slices_hold_all_rows_in_order():
+    texts = ["a" * n for n in (3, 0, 50, 1, 1, 8, 0)]
+    batch = pa.record_batch({"text": pa.array(texts)})
+    parts = [p["text"].to_pylist() for p in small_slices(batch, 10)]
+    assert sum(parts, []) == texts and len(parts) > 2
+    assert list(small_slices(batch.slice(0, 0))) == []
 
 
 def ids_of(name, text, end):
