@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Pieces remembered by one Python worker; beyond it the memory starts afresh.
-PIECES_REMEMBERED = 1_500_000
+PIECES_REMEMBERED = 500_000
 # Bytes of text that are encoded together, unless one text is longer.
-BYTES_TOGETHER = 8 << 20
+BYTES_TOGETHER = 4 << 20
 CUT = "\x01"
 # A letter before a mark. Later letters than these, and the dotted capital I, may be
 # normalised into a letter and a sign that joins the mark.
