@@ -119,20 +119,21 @@ def manifest_summary(manifest: Column) -> tuple[Column, Column]:
     return records, malformed
 
 
-def parse_manifests(requests: DataFrame) -> DataFrame:
-    """One row per non-blank record of each request's passenger list.
+def parse_manifests(requests: DataFrame, *kept: str) -> DataFrame:
+    """One row per non-blank record of each request's passenger list, with the
+    columns ``kept`` of the request.
 
     ``record_no`` is the record's 1-based position among all pieces, blank
     ones included. Malformed records carry NULL in the parsed columns. Names
     and person ids keep their spaces and case.
     """
     pieces = requests.select(
-        "request_id", F.posexplode(F.split("manifest", RECORD_SEPARATOR, -1)).alias("_pos", "_piece")
+        "request_id", *kept, F.posexplode(F.split("manifest", RECORD_SEPARATOR, -1)).alias("_pos", "_piece")
     ).where(F.trim("_piece") != "")
     fields = record_fields(F.col("_piece"))
     ok = record_ok(F.col("_piece"))
     return pieces.select(
-        "request_id",
+        "request_id", *kept,
         (F.col("_pos") + 1).cast("int").alias("record_no"),
         F.when(ok, F.get(fields, 0)).alias("person_name"),
         F.when(ok, F.get(fields, 1)).alias("person_id"),
@@ -217,18 +218,22 @@ def round_trip_checks(requests: DataFrame, flights: DataFrame, schedules: DataFr
     key repeats a stored booking or a leg of a lower request that passed the
     earlier checks, or one of ``earlier_keys`` from earlier batches).
 
+    The passenger lists, the widest column, are summed up before any join.
     """
     records, malformed = manifest_summary(F.col("manifest"))
-    checked = with_route_check(requests, flights, schedules).select(
+    summed = requests.select(
         "request_id", "flight_code", "return_code", "time_of_booking", "card_issued_by", "cardholders_name",
-        records.alias("passengers"),
+        records.alias("passengers"), malformed.alias("_malformed"),
+    )
+    checked = with_route_check(summed, flights, schedules).select(
+        "request_id", "flight_code", "return_code", "time_of_booking", "card_issued_by", "cardholders_name", "passengers",
         F.coalesce(
             F.col("route_reason"),
             F.when(F.col("time_of_booking").isNull() | F.col("card_issued_by").isNull()
                    | F.col("cardholders_name").isNull(), "null_value"),
             F.when((F.char_length("card_issued_by") > CARD_ISSUER_MAX)
                    | (F.char_length("cardholders_name") > CARDHOLDER_MAX), "too_long"),
-            F.when(malformed, "malformed_manifest"),
+            F.when(F.col("_malformed"), "malformed_manifest"),
         ).alias("_reason"),
     )
     passing = checked.where(F.col("_reason").isNull())
@@ -266,12 +271,6 @@ def number_bookings(checks: DataFrame, first_booking_number: int) -> DataFrame:
     )
 
 
-def round_trip_verdicts(requests: DataFrame, flights: DataFrame, schedules: DataFrame, bookings: DataFrame,
-                        first_booking_number: int) -> DataFrame:
-    """Checks and booking numbers in one plan; see ``round_trip_checks``."""
-    return number_bookings(round_trip_checks(requests, flights, schedules, bookings), first_booking_number)
-
-
 def create_bookings(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
     """The two booking rows of each booked request, card fields unchanged."""
     booked = verdicts.where(F.col("status") == "booked").select(
@@ -297,15 +296,9 @@ def attach_passengers(verdicts: DataFrame, requests: DataFrame, legs: str = "bot
     ``legs='both'`` puts everyone on the outbound and the return booking;
     ``legs='outbound'`` leaves the return booking empty.
     """
-    booked = verdicts.where(F.col("status") == "booked").select(
-        "request_id", "outbound_booking_number", "return_booking_number"
-    )
-    if legs == "both":
-        numbers = F.explode(F.array("outbound_booking_number", "return_booking_number"))
-    elif legs == "outbound":
-        numbers = F.col("outbound_booking_number")
-    else:
+    if legs not in ("both", "outbound"):
         raise ValueError(f"unknown legs {legs!r}")
-    targets = booked.select("request_id", numbers.alias("booking_number"))
-    records = parse_manifests(requests.join(booked.select("request_id"), "request_id", "left_semi"))
-    return records.join(targets, "request_id").select(*NEW_PASSENGER_COLUMNS)
+    numbers = ["outbound_booking_number", "return_booking_number"][:2 if legs == "both" else 1]
+    booked = verdicts.where(F.col("status") == "booked").select("request_id", F.array(*numbers).alias("_numbers"))
+    records = parse_manifests(requests.select("request_id", "manifest").join(booked, "request_id"), "_numbers")
+    return records.withColumn("booking_number", F.explode("_numbers")).select(*NEW_PASSENGER_COLUMNS)

@@ -109,31 +109,25 @@ def check_columns(required: Iterable[str], max_lengths: dict[str, int]) -> Colum
     return F.when(missing, "null_value").when(too_long, "too_long")
 
 
-def earliest_per_key(rows: DataFrame, keys: list[str], order_col: str, out: str) -> DataFrame:
-    """Add ``out``: the lowest ``order_col`` among rows with the same complete key.
+def check_unique(rows: DataFrame, keys: list[str], order_col: str, first: str,
+                 existing: DataFrame | None = None) -> DataFrame:
+    """Add boolean ``duplicate_key``: the complete key is already stored in
+    ``existing`` or occurs at a lower ``order_col`` among ``rows``; and
+    ``first``, the lowest ``order_col`` among rows with the same key.
 
-    Grouping combines on the map side before the shuffle, so a key held by a
-    large share of rows is counted without gathering its rows in one task;
-    the join back is left to adaptive skew handling.
+    A key with a NULL part repeats nothing. Grouping combines on the map side
+    before the shuffle, so a key held by a large share of rows is counted
+    without gathering its rows in one task; the join back is left to adaptive
+    skew handling.
     """
     complete = all_true(*[F.col(k).isNotNull() for k in keys])
-    firsts = rows.where(complete).groupBy(*keys).agg(F.min(order_col).alias(out))
-    return rows.join(firsts, keys, "left")
-
-
-def check_unique(rows: DataFrame, keys: list[str], order_col: str, existing: DataFrame | None = None) -> DataFrame:
-    """Add boolean ``duplicate_key``: the complete key is already stored in
-    ``existing`` or occurs at a lower ``order_col`` in the batch."""
-    out = earliest_per_key(rows, keys, order_col, "_first")
-    dup = F.coalesce(F.col("_first") < F.col(order_col), F.lit(False))
-    if existing is not None:
-        stored = existing.select(*keys).where(all_true(*[F.col(k).isNotNull() for k in keys])).distinct()
-        out = out.join(stored.withColumn("_stored", F.lit(True)), keys, "left")
-        dup = dup | F.col("_stored").isNotNull()
-        out = out.withColumn("duplicate_key", dup).drop("_stored")
-    else:
-        out = out.withColumn("duplicate_key", dup)
-    return out.drop("_first")
+    firsts = rows.where(complete).groupBy(*keys).agg(F.min(order_col).alias(first))
+    checked = rows.join(firsts, keys, "left")
+    repeats = F.coalesce(F.col(first) < F.col(order_col), F.lit(False))
+    if existing is None:
+        return checked.withColumn("duplicate_key", repeats)
+    checked = check_foreign_key(checked, existing, keys, "_stored")
+    return checked.withColumn("duplicate_key", repeats | F.col("_stored")).drop("_stored")
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, keys: list[str] | dict[str, str], out: str) -> DataFrame:

@@ -47,14 +47,6 @@ def occupied_seats(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
     )
 
 
-def flight_seats(flights: DataFrame, seats: DataFrame) -> DataFrame:
-    """Every seat of every flight's aircraft: flight_code, seat_id, seat_row,
-    seat_placement. Flights with a NULL or unknown aircraft have none."""
-    seat_map = broadcast_if_small(seats.select("aircraft_id", "seat_id", "seat_row", "seat_placement"),
-                                  source=seats)
-    return flights.select("flight_code", "aircraft_id").join(seat_map, "aircraft_id").drop("aircraft_id")
-
-
 def held_on_own_aircraft(flights: DataFrame, seats: DataFrame, occupied: DataFrame) -> DataFrame:
     """Held seats that belong to the flight's own aircraft: flight_code,
     aircraft_id, seat_id. A seat held on another aircraft's map changes

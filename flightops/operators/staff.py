@@ -16,7 +16,7 @@ from flightops.operators.integrity import (
     assign_ids,
     check_columns,
     check_foreign_key,
-    earliest_per_key,
+    check_unique,
 )
 
 EMPLOYEE_REQUIRED = ["first_name", "last_name", "salary"]
@@ -54,18 +54,14 @@ def crew_checks(requests: DataFrame, flights: DataFrame, employees: DataFrame,
     row_id of the pair."""
     found = check_foreign_key(requests, flights, ["flight_code"], "_flight_found")
     found = check_foreign_key(found, employees, ["employee_id"], "_employee_found")
-    if stored_crews is not None:
-        found = check_foreign_key(found, stored_crews, CREW_PAIR, "_pair_stored")
-    else:
-        found = found.withColumn("_pair_stored", F.lit(False))
-    firsts = earliest_per_key(found, CREW_PAIR, "row_id", "first_row_id")
+    found = check_unique(found, CREW_PAIR, "row_id", "first_row_id", stored_crews)
     reason = (
         F.when(F.col("flight_code").isNull() | F.col("employee_id").isNull(), "null_value")
         .when(~F.col("_flight_found"), "unknown_flight")
         .when(~F.col("_employee_found"), "unknown_employee")
-        .when((F.col("first_row_id") < F.col("row_id")) | F.col("_pair_stored"), "duplicate_key")
+        .when(F.col("duplicate_key"), "duplicate_key")
     )
-    return firsts.withColumn("reject_reason", reason).drop("_flight_found", "_employee_found", "_pair_stored")
+    return found.withColumn("reject_reason", reason).drop("_flight_found", "_employee_found", "duplicate_key")
 
 
 def crew_verdicts(requests: DataFrame, flights: DataFrame, employees: DataFrame, first_id: int = 1,
@@ -88,8 +84,7 @@ def accepted_crews(requests: DataFrame, flights: DataFrame, employees: DataFrame
 
 def crew_duplicate_keys(requests: DataFrame) -> DataFrame:
     """Crew rows repeating a (flight, employee) pair of a lower row_id."""
-    firsts = earliest_per_key(requests, CREW_PAIR, "row_id", "first_row_id")
-    return firsts.where(F.col("first_row_id") < F.col("row_id")).select(
+    return check_unique(requests, CREW_PAIR, "row_id", "first_row_id").where("duplicate_key").select(
         "row_id", "flight_code", "employee_id", "first_row_id"
     )
 

@@ -8,6 +8,9 @@ exchange the job needs is visible.
 
 import pytest
 
+from flightops.operators.booking import round_trip_checks
+from flightops.sources import read_table
+
 from .conftest import data_dir
 from .helpers import job
 
@@ -158,3 +161,18 @@ def test_broadcast_bounded_by_its_source(spark):
     assert _hinted(broadcast_if_small(derived, max_rows=20, source=source, rows_per_source_row=2))
     assert not _hinted(broadcast_if_small(derived, max_rows=9, source=source))
     assert not _hinted(broadcast_if_small(spark.range(50), max_rows=49))
+
+
+def test_passenger_lists_stay_out_of_exchanges(spark):
+    """The booking checks need only counts of the lists, the widest column."""
+    tables = [read_table(spark, data_dir("sf0.001"), t) for t in ("booking_requests", "flights", "flight_schedules", "bookings")]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = round_trip_checks(*tables)._jdf.queryExecution().executedPlan()
+        moved = [n.output().mkString(",") for n in _nodes(plan) if "Exchange" in n.nodeName() or "Join" in n.nodeName()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert moved and not any("manifest" in columns for columns in moved)

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from flightops.operators import integrity, staff
-from flightops.operators.integrity import assign_ids
+from flightops.operators.integrity import assign_ids, check_unique
 from flightops.plans.staff import assign_crews_into, load_employees_into
 from flightops.sources import SCHEMAS, TableStore, written
 
@@ -68,3 +68,12 @@ def test_crews(spark, tmp_path):
     comp = {r["flight_code"]: (r["captains"], r["cabin_crew"], r["others"], r["crew_size"])
             for r in staff.crew_composition_by_flight(accepted, store.read("employees")).collect()}
     assert comp == {73: (1, 1, 0, 2), 74: (1, 1, 0, 2)}
+
+
+def test_unique_keys_among_rows_and_stored_ones(spark):
+    rows = spark.createDataFrame([(1, "a", 1), (2, "a", 1), (3, "b", 1), (4, None, 1), (5, None, 1), (6, "c", 2)], "row_id int, k string, n int")
+    stored = spark.createDataFrame([("b", 1), ("b", 1), (None, 1), ("c", 1)], "k string, n int")
+    found = lambda df: {r["row_id"]: (r["duplicate_key"], r["first"]) for r in df.collect()}
+    alone = {1: (False, 1), 2: (True, 1), 3: (False, 3), 4: (False, None), 5: (False, None), 6: (False, 6)}
+    assert found(check_unique(rows, ["k", "n"], "row_id", "first")) == alone
+    assert found(check_unique(rows, ["k", "n"], "row_id", "first", stored)) == alone | {3: (True, 3)}
