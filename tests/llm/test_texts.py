@@ -83,6 +83,34 @@ def test_repeated_lines_go_from_later_documents(spark):
     assert all(found[i]["text"] == texts[i] for i in (9, 10, 11, 12))
 
 
+def test_short_shared_blocks_go_whole(spark):
+    rng = random.Random(9)
+    for n_lines in (2, 3, 4, 5):
+        shared = [prose(rng, 15) for _ in range(n_lines)]
+        own = {i: [prose(rng, 12) for _ in range(8)] for i in range(5)}
+        texts = {i: "\n".join([*own[i][: i + 1], *shared, *own[i][i + 1 :]]) for i in own}
+        found = {r["doc_id"]: r for r in remove_repeated_lines(table(spark, texts)).collect()}
+        assert found[0]["text"] == texts[0]
+        assert all(found[i]["text"] == "\n".join(own[i]) and found[i]["n_removed"] == n_lines for i in (1, 2, 3, 4))
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(11)
+    texts = {i: "\n".join(rng.choice(["a", "bb", "", "c" * 9, "d" * 14]) for _ in range(rng.randrange(1, 30))) for i in range(40)}
+    seen, expected = {}, {}
+    for i, text in texts.items():
+        lines, gone = text.split("\n"), set()
+        for a in range(len(lines)):
+            for b in range(a + 2, len(lines) + 1):
+                block = "\n".join(lines[a:b])
+                first = seen.setdefault(block, (i, a)) if len(block) >= 20 else (i, a)
+                if first[0] != i or first[1] + b - a <= a:
+                    gone |= set(range(a, b))
+        expected[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(table(spark, texts), least_chars=20).collect()}
+    assert found == expected and found != texts
+
+
 def test_quality_rules(spark):
     rng = random.Random(6)
     common = prose(rng, 30)
