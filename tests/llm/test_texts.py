@@ -94,6 +94,18 @@ def test_short_shared_blocks_go_whole(spark):
         assert all(found[i]["text"] == "\n".join(own[i]) and found[i]["n_removed"] == n_lines for i in (1, 2, 3, 4))
 
 
+def test_long_blocks_of_short_lines_go_whole(spark):
+    rng = random.Random(10)
+    menu = [prose(rng, 1) for _ in range(200)]
+    own = {i: [prose(rng, 12) for _ in range(4)] for i in range(3)}
+    texts = {i: "\n".join([*own[i][: i + 1], *menu, *own[i][i + 1 :]]) for i in own}
+    # Too short together; and the same line over and over, of which one block stays.
+    texts |= {10: "one\ntwo\n" + prose(rng, 20), 11: "one\ntwo\n" + prose(rng, 20), 12: "\n".join(["again and again"] * 50)}
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(table(spark, texts)).collect()}
+    assert found[0] == texts[0] and all(found[i] == "\n".join(own[i]) for i in (1, 2))
+    assert found[10] == texts[10] and found[11] == texts[11] and found[12] == "\n".join(["again and again"] * 4)
+
+
 def test_repeated_lines_equal_brute_force(spark):
     rng = random.Random(11)
     texts = {i: "\n".join(rng.choice(["a", "bb", "", "c" * 9, "d" * 14]) for _ in range(rng.randrange(1, 30))) for i in range(40)}
