@@ -29,7 +29,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def repeated_passages_of_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every passage that two or more documents share."""
+    """Every passage that occurs twice or more, in one document or several."""
     return repeated_passages.repeated_passages(table(spark, root, "documents"))
 
 

@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, by content-defined chunking.
+"""Passages that repeat in or across documents, by content-defined chunking.
 
 A gear hash rolls over the bytes of a text; each value depends on the last 16
 bytes alone. A text is cut where the hash is least among 64 neighbouring
@@ -87,12 +87,13 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_passages(documents: DataFrame, least_words: int = 20) -> DataFrame:
-    """Passages of ``documents`` (doc_id, text) that other documents hold too.
+    """Passages of ``documents`` (doc_id, text) that occur twice or more, in
+    several documents or in one.
 
-    Returns one row per passage and document: doc_id, start and end in
-    characters, n_words, first_doc_id (the least doc_id with a part of it) and
-    removed: false where this document is the first, which keeps the passage.
-    A passage is a run of chunks that all occur in other documents, with
+    Returns one row per occurrence: doc_id, start and end in characters,
+    n_words, first_doc_id (the least doc_id with a part of it) and removed:
+    false for the first occurrence in order of doc_id and place, which stays.
+    A passage is a run of chunks that all occur elsewhere too, with
     ``least_words`` words or more.
 
     NULL and empty texts and rows without doc_id have no passages; rows that
@@ -101,10 +102,11 @@ def repeated_passages(documents: DataFrame, least_words: int = 20) -> DataFrame:
     texts = documents.where(F.col("doc_id").isNotNull() & (F.col("text") != "")).select(F.col("doc_id").cast("bigint"), "text")
     chunks = texts.mapInPandas(_chunks, "doc_id bigint, chunk int, start int, end int, _word int, _words int, digest bigint")
     # Written out, so that the join can split a digest that many documents share.
+    place = F.struct("doc_id", "chunk")
     shared = written(
-        chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
-        .where(F.col("first_doc_id") != F.col("_last")).drop("_last"), "shared-chunks")
-    found = chunks.join(shared, "digest").drop("digest").withColumn("removed", F.col("doc_id") != F.col("first_doc_id"))
+        chunks.groupBy("digest").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+        .where(F.col("_first") != F.col("_last")).drop("_last"), "shared-chunks")
+    found = chunks.join(shared, "digest").withColumns({"removed": place != F.col("_first"), "first_doc_id": F.col("_first.doc_id")}).drop("digest", "_first")
     order = Window.partitionBy("doc_id", "removed").orderBy("chunk")
     runs = found.withColumn("_run", F.col("chunk") - F.dense_rank().over(order)).groupBy("doc_id", "removed", "_run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"),

@@ -70,6 +70,17 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
     assert all(texts[r["doc_id"]][r["start"] : r["end"]].strip() in passage and r["n_words"] >= 20 for r in found)
 
 
+def test_passages_that_repeat_in_one_document_are_found(spark):
+    rng = random.Random(12)
+    passage = prose(rng, 55)
+    texts = {i: " ".join([prose(rng, 40), passage, prose(rng, 90), passage, prose(rng, 30)]) for i in (1, 2)}
+    texts |= {3: " ".join([prose(rng, 20), *[prose(random.Random(13), 55), prose(rng, 50)] * 2])}
+    found = {}
+    for r in sorted(repeated_passages(table(spark, texts)).collect(), key=lambda r: (r["doc_id"], r["start"])):
+        found.setdefault(r["doc_id"], []).append((r["removed"], r["first_doc_id"]))
+    assert found == {1: [(False, 1), (True, 1)], 2: [(True, 1), (True, 1)], 3: [(False, 3), (True, 3)]}
+
+
 def test_repeated_lines_go_from_later_documents(spark):
     rng = random.Random(5)
     shared = [prose(rng, 12) for _ in range(12)]
