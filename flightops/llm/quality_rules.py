@@ -77,12 +77,13 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(F.regexp_replace(F.lower(line), "[0-9]+", "0"), F.lit(BLANKS)))
 
 
-def common_lines(documents: DataFrame, most_documents: int) -> DataFrame:
+def common_lines(documents: DataFrame, most_share: float, most_documents: int) -> DataFrame:
     """The lines to remove, per host and text: ``_host``, ``_text`` (hash of
     the text), ``_lines`` (their keys) and ``_common`` (their characters).
 
-    A line goes when more than ``most_documents`` documents of the host hold
-    it. Exact copies count as one document, for they say nothing about the line.
+    A line goes when more than ``most_share`` of the host's documents hold it,
+    and more than ``most_documents`` of them. Exact copies count as one
+    document, for they say nothing about the line.
     One document keeps it, the one with the least hash, so that no line is lost
     to the corpus. Counts combine before the shuffle. They are written out, so
     that the join that finds the documents of a common line can be split.
@@ -93,19 +94,23 @@ def common_lines(documents: DataFrame, most_documents: int) -> DataFrame:
             F.transform(lines, lambda x: F.struct(line_key(x).alias("_line"), F.char_length(x).alias("_n")))).alias("_x"))
     held = held.select("_host", "_text", "_x.*").groupBy("_host", "_text", "_line").agg(F.max("_n").alias("_n"))
     texts = held.groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("_texts"), F.min("_text").alias("_keeper"))
-    common = written(texts.where(F.col("_texts") > most_documents).drop("_texts"), "common-lines")
+    frequent = written(texts.where(F.col("_texts") > most_documents), "frequent-lines")
+    sizes = documents.where(F.col("text").isNotNull()).select(F.coalesce("source", F.lit("")).alias("_host"), F.xxhash64("text").alias("_text"))
+    sizes = written(sizes.distinct().groupBy("_host").agg(F.count(F.lit(1)).alias("_of")), "host-sizes")
+    common = written(frequent.join(sizes, "_host").where(F.col("_texts") > most_share * F.col("_of")).drop("_texts", "_of"), "common-lines")
     gone = held.join(common, ["_host", "_line"]).where(F.col("_text") != F.col("_keeper"))
     return written(gone.groupBy("_host", "_text").agg(F.collect_set("_line").alias("_lines"), F.sum("_n").alias("_common")), "lines-to-go")
 
 
-def apply_quality_rules(documents: DataFrame, most_documents: int = 100, least_left: float = 0.5) -> DataFrame:
+def apply_quality_rules(documents: DataFrame, most_documents: int = 10, least_left: float = 0.5, most_share: float = 0.05) -> DataFrame:
     """Judge every row of ``documents`` (doc_id, text, source as its host).
 
     A text fails the base rules with fewer than 10 words, or with more than a
-    fifth of them in repeated runs of five. Then lines that more than
-    ``most_documents`` documents of the host hold are removed, and a document
-    is depleted that keeps less than ``least_left`` of its characters (a line
-    repeated inside the text counts once among those removed).
+    fifth of them in repeated runs of five. Then lines are removed that more
+    than ``most_share`` of the host's documents hold, so that the verdict does
+    not depend on the host's size; up to ``most_documents`` documents say too
+    little. A document is depleted that keeps less than ``least_left`` of its
+    characters (a line repeated inside the text counts once among those removed).
 
     All columns stay; the counts of ``with_text_counts``, base_failed, kept and
     clean_text (the text without common lines) are added, in place of any with
@@ -117,7 +122,7 @@ def apply_quality_rules(documents: DataFrame, most_documents: int = 100, least_l
         "_host": F.coalesce("source", F.lit("")), "_text": F.xxhash64("text"), "_chars": F.char_length("text")})
     depleted = F.coalesce(F.col("_common") > (1 - least_left) * F.col("_chars"), F.lit(False))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_lines", line_key(x))), "\n")
-    return judged.join(common_lines(documents, most_documents), ["_host", "_text"], "left").withColumns({
+    return judged.join(common_lines(documents, most_share, most_documents), ["_host", "_text"], "left").withColumns({
         "kept": ~F.col("base_failed") & ~depleted,
         "clean_text": F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left),
     }).drop("_host", "_text", "_chars", "_lines", "_common")

@@ -148,6 +148,21 @@ def test_quality_rules(spark):
     assert counts(15) == (30, 60, 60, 0, 30, True, False)
 
 
+def test_a_line_is_common_by_its_share_of_the_host(spark):
+    rng = random.Random(14)
+    footer, rare = prose(rng, 30), prose(rng, 30)
+    rows, verdicts = [], {}
+    for host, n in (("small", 200), ("large", 2000)):
+        # A tenth of the documents end in the footer and a fiftieth in the rare line.
+        rows += [(len(rows) + i, f"{prose(rng, 12)}\n{footer if i % 10 == 0 else rare if i % 50 == 1 else prose(rng, 30)}", host, None, "") for i in range(n)]
+    for r in apply_quality_rules(spark.createDataFrame(rows, SCHEMA)).collect():
+        kind = "footer" if footer in r["text"] else "rare" if rare in r["text"] else "own"
+        verdicts.setdefault((r["source"], kind), Counter())[r["kept"]] += 1
+    for host, n in (("small", 200), ("large", 2000)):
+        assert verdicts[host, "footer"] == {True: 1, False: n // 10 - 1}  # one document keeps the line
+        assert verdicts[host, "rare"] == {True: n // 50} and False not in verdicts[host, "own"]
+
+
 def test_mix_comes_near_its_targets_and_agrees_between_runs(spark):
     rows = [(i, None, "abc"[i % 3] if i % 7 else None, None, "") for i in range(6000)] + [(9999, None, "tiny", None, "")]
     docs = spark.createDataFrame(rows, SCHEMA)
