@@ -1,11 +1,11 @@
-"""Near-duplicate texts: Jaccard similarity of word shingles by an LSH forest.
-
-A text's shingles are its runs of five words. Each tree of the forest orders
-texts by a signature of MinHash values, as a prefix trie would: texts that
-share a prefix are candidates. Prefixes start at full length and are shortened
-until two texts at the threshold meet in some tree with the wanted recall.
-Candidates lie next to each other in a tree's order, hot prefixes included, and
-are compared by a sketch first. What a sketch leaves together is then compared
+"""Near-duplicate texts: Jaccard similarity of word shingles by MinHash bands.
+
+A text's shingles are its runs of five words. Each band, a "tree" below, is one
+hash of a few MinHash values, its prefix: texts that share one are candidates.
+All prefixes have one length, the longest at which two texts at the threshold
+meet in some band with the wanted recall. Candidates are ordered by band and
+sketch, and each is compared with those close to it in that order, by sketch
+first. What a sketch leaves together is then compared
 exactly, each text with all others of its group, in tiles.
 """
 
