@@ -107,15 +107,15 @@ def shared_dir(spark: SparkSession) -> str:
     return str(path).rstrip("/")
 
 
-def written(rows: DataFrame, name: str) -> DataFrame:
+def written(rows: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``rows`` once below the shared folder and return them read back.
 
     What follows reads the copy, so a lost executor costs a read of the files
     and never a rerun of the plan behind them. The copy is Parquet: later
-    steps read only the columns they need.
+    steps read only the columns they need. ``options`` go to its writer.
     """
     path = f"{shared_dir(rows.sparkSession)}/flightops/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -47,8 +47,8 @@ ARROW_PYTHON = {"ArrowEvalPython", "FlatMapCoGroupsInArrow", "FlatMapCoGroupsInP
                 "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow"}
 AGGREGATES = {"HashAggregate", "SortAggregate", "ObjectHashAggregate"}
 LIMITS = {"TakeOrderedAndProject", "GlobalLimit", "LocalLimit", "CollectLimit"}
-# Dense numbering gathers one row per bucket of about a million input rows.
-BUCKET_KEY = "_bucket"
+# Dense numbering gathers one row per range of the order keys.
+BUCKET_KEY = "_range"
 
 
 def _children(node):
