@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.llm import (
+    best_fit_packing,
     embedding_links,
     jaccard_join,
     mixing,
@@ -16,6 +17,8 @@ from flightops.llm import (
     quality_rules,
     repeated_lines,
     repeated_passages,
+    spelling_variants,
+    token_alignment,
     token_files,
 )
 from flightops.llm.tokens import tokenizer_path
@@ -83,3 +86,22 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality_classifier.fit_quality_model(
         documents.where(~held_out), known.where("quality = 1"), 0.5 if prior is None else prior)
     return quality_classifier.score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how usual their links are."""
+    aligned = token_alignment.align_tokens(
+        table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def group_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The words of all documents, some with a letter dropped, and the form that each is a variant of."""
+    return spelling_variants.spelling_variants(spelling_variants.corpus_words(table(spark, root, "documents"), drop_letter=199))
+
+
+def pack_best_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into as few sequences of 4096 tokens as possible."""
+    packed = best_fit_packing.pack_best_fit(table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
