@@ -116,7 +116,7 @@ def pack_best_fit(documents: DataFrame, tokenizer: str, size: int = 4096, end_id
     def fill_again(rows: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = pack(rows["length"].to_numpy(), size)
         # Below zero, so that no number is given twice.
-        return rows.drop(columns="_group").assign(_sequence=-1 - (rows["_group"] << 32) - sequence, offset=offset)
+        return rows.drop(columns="_group").assign(_sequence=-1 - rows["_group"] * (1 << 32) - sequence, offset=offset)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     task = F.call_function("shiftleft", F.spark_partition_id().cast("bigint"), F.lit(32))
