@@ -61,6 +61,14 @@ def ntz_literal(ts: str | datetime | date) -> Column:
     return F.lit(str(ts)).cast("timestamp_ntz")
 
 
+def microseconds(ts: str | Column) -> Column:
+    """A zone-less timestamp as microseconds since 1970, independent of the
+    session time zone."""
+    ts = col(ts)
+    minutes = F.unix_date(F.to_date(ts)).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
 def all_true(*conds: Column) -> Column:
     out = F.lit(True)
     for c in conds:

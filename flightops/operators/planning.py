@@ -1,13 +1,6 @@
 """Operational planning checks: booking forecasts for future flights, crew
-members on overlapping flights, and flights that would land before they
-take off.
-
-Stored flights carry a date and a planned duration but no departure time,
-so a flight is taken to occupy its date from midnight for its planned
-duration. Under that reading two flights of one crew member overlap exactly
-when they share a date, and a flight lands before it takes off exactly when
-its planned duration is negative.
-"""
+members on overlapping flights, and flights that would land before they take
+off."""
 
 from __future__ import annotations
 
@@ -18,6 +11,8 @@ from pyspark.sql import functions as F
 
 from flightops.functions import iso_weekday, ntz_literal
 from flightops.operators.integrity import broadcast_if_small
+from flightops.operators.ordering import greatest_before
+from flightops.operators.rostering import timed_flights
 
 
 def forecast_bookings_per_flight(bookings: DataFrame, flights: DataFrame, schedule_weekdays: DataFrame,
@@ -64,45 +59,33 @@ def forecast_bookings_per_flight(bookings: DataFrame, flights: DataFrame, schedu
     )
 
 
-def crew_overlaps(accepted: DataFrame, flights: DataFrame) -> DataFrame:
-    """Crew members on two or more different flights of the same date: one
-    row per (employee, date) with the number of flights and the lowest and
-    highest flight codes. Grouping, not pairing, so a busy employee costs one
-    aggregate row instead of all pairs of flights."""
-    dated = accepted.join(flights.where(F.col("flight_date").isNotNull()).select("flight_code", "flight_date"),
-                          "flight_code")
-    return dated.groupBy("employee_id", "flight_date").agg(
-        F.countDistinct("flight_code").alias("flights"),
-        F.min("flight_code").alias("first_flight_code"),
-        F.max("flight_code").alias("last_flight_code"),
-    ).where(F.col("flights") >= 2)
-
-
-def signed_duration_minutes(text: str) -> F.Column:
-    """A planned duration ``[-]H:MM`` or ``[-]HH:MM`` (optionally ``:00``) in
-    minutes, negative when signed; NULL when it does not parse."""
-    t = F.trim(F.col(text))
-    pattern = r"^(-?)([0-9]{1,2}):([0-5][0-9])(:00)?\z"
-    hours = F.regexp_extract(t, pattern, 2).cast("int")
-    minutes = F.regexp_extract(t, pattern, 3).cast("int")
-    sign = F.when(F.regexp_extract(t, pattern, 1) == "-", -1).otherwise(1)
-    return F.when(t.rlike(pattern) & (hours <= 23), sign * (hours * 60 + minutes))
-
+def crew_overlaps(accepted: DataFrame, flights: DataFrame, departures: DataFrame) -> DataFrame:
+    """Crew assignments to a flight that departs before an earlier flight of the
+    same employee has arrived, with the one of those that arrives last.
 
-def arrival_before_departure(candidates: DataFrame, flights: DataFrame) -> DataFrame:
-    """Submitted and stored flights with their planned minutes and a
-    ``reject_reason``: ``arrives_before_departure`` for a negative duration,
-    ``unknown_duration`` when it does not parse, NULL otherwise."""
-    minutes = signed_duration_minutes("flight_time")
-
-    def verdicts(df: DataFrame, source: str, key: str) -> DataFrame:
-        return df.select(
-            F.lit(source).alias("source"), F.col(key).alias("id"), "flight_number", "flight_date",
-            minutes.alias("minutes"),
-        )
-
-    both = verdicts(candidates, "candidate", "row_id").unionByName(verdicts(flights, "stored", "flight_code"))
-    return both.withColumn(
-        "reject_reason",
-        F.when(F.col("minutes").isNull(), "unknown_duration").when(F.col("minutes") < 0, "arrives_before_departure"),
-    )
+    Flights without times, and those that arrive before they depart, overlap
+    nothing; a flight may depart the minute another arrives. Each employee's flights
+    are gone through in order of departure with the latest arrival so far, so a
+    busy employee costs no pairs of flights.
+    """
+    served = accepted.select("flight_code", "employee_id").distinct().join(timed_flights(flights, departures), "flight_code")
+    latest = greatest_before(served, "_other", ["employee_id"], ["departs_at", "flight_code"], F.struct("arrives_at", "flight_code"))
+    return latest.where(F.col("_other.arrives_at") > F.col("departs_at")).select(
+        "employee_id", "flight_code", "departs_at", "arrives_at", F.col("_other.flight_code").alias("other_flight_code"),
+        F.col("_other.arrives_at").alias("other_arrives_at"))
+
+
+def arrival_before_departure(candidates: DataFrame, candidate_departures: DataFrame, flights: DataFrame,
+                             departures: DataFrame) -> DataFrame:
+    """Submitted and stored flights with their planned times and a
+    ``reject_reason``: ``arrives_before_departure``, ``unknown_time`` when either
+    time is missing, NULL otherwise. A flight may arrive the minute it departs."""
+
+    def timed(rows: DataFrame, times: DataFrame, source: str, key: str) -> DataFrame:
+        return rows.join(times, key, "left").select(
+            F.lit(source).alias("source"), F.col(key).alias("id"), "flight_number", "flight_date", "departs_at", "arrives_at")
+
+    both = timed(candidates, candidate_departures, "candidate", "row_id").unionByName(timed(flights, departures, "stored", "flight_code"))
+    late = F.when(F.col("departs_at").isNull() | F.col("arrives_at").isNull(), "unknown_time").when(
+        F.col("arrives_at") < F.col("departs_at"), "arrives_before_departure")
+    return both.withColumn("reject_reason", late)

@@ -132,9 +132,10 @@ def forecast_bookings_per_flight(spark: SparkSession, root: str,
 
 
 def crew_overlap_check(spark: SparkSession, root: str) -> DataFrame:
-    flights, employees, requests = _t(spark, root, "flights", "employees", "crew_requests")
-    return planning.crew_overlaps(staff.accepted_crews(requests, flights, employees), flights)
+    flights, employees, requests, departures = _t(spark, root, "flights", "employees", "crew_requests", "flight_departures")
+    return planning.crew_overlaps(staff.accepted_crews(requests, flights, employees), flights, departures)
 
 
 def arrival_before_departure_check(spark: SparkSession, root: str) -> DataFrame:
-    return planning.arrival_before_departure(*_t(spark, root, "flight_candidates", "flights"))
+    return planning.arrival_before_departure(*_t(spark, root, "flight_candidates", "candidate_departures", "flights",
+                                                 "flight_departures"))

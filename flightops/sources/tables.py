@@ -51,6 +51,8 @@ SCHEMAS: dict[str, StructType] = {
                       "flight_time string"),
     "flight_candidates": schema("row_id bigint", "flight_date date", "flight_number string", "aircraft_id string",
                                 "flight_time string"),
+    "flight_departures": schema("flight_code bigint", "departs_at timestamp_ntz", "arrives_at timestamp_ntz"),
+    "candidate_departures": schema("row_id bigint", "departs_at timestamp_ntz", "arrives_at timestamp_ntz"),
     "bookings": schema("booking_number bigint", "flight_code bigint", "time_of_booking timestamp_ntz",
                        "card_issued_by string", "cardholders_name string"),
     "passengers": schema("person_name string", "person_id string", "seat_id bigint", "price_id bigint",

@@ -7,10 +7,10 @@ import collections
 import decimal
 import math
 
-from flightops.plans import admission, booking, reports, seating, staff
+from flightops.plans import admission, booking, operations, reports, seating, staff
 from flightops.streaming import jobs as streams
 
-PLAN_MODULES = (seating, admission, booking, staff, reports, streams)
+PLAN_MODULES = (seating, admission, booking, staff, reports, operations, streams)
 
 
 def job(name: str):

@@ -38,6 +38,8 @@ READ_ONLY_JOBS = [
     "approx_lead_time_quantiles", "approx_distinct_travellers_per_route", "approx_top_travellers",
     "passenger_list_per_flight", "render_manifests", "reachable_destinations", "forecast_bookings_per_flight",
     "arrival_before_departure_check",
+    # seats and flights for stored bookings
+    "reseat_passengers", "offer_return_flights",
 ]
 
 # The one job whose per-flight greedy order runs in Python, on Arrow batches.

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from flightops.plans import reports
-from flightops.operators import allocation, network
+from flightops.operators import allocation, network, planning
 from flightops.sources import SCHEMAS
 
 from .conftest import data_dir
@@ -168,29 +168,35 @@ def test_approx_top_travellers_bounds(spark, root):
     assert all(counts[i] >= 0.005 * n and abs(got[i] - counts[i]) <= 0.001 * n for i in got)
 
 
-def test_crew_overlaps_match_brute_force(spark, root):
-    flights = _table(root, "flights")
-    employees = set(_table(root, "employees").employee_id)
-    crews = _table(root, "crew_requests").sort_values("row_id")
-    seen, accepted = set(), []
-    for r in crews.itertuples():
-        if pd.isna(r.flight_code) or pd.isna(r.employee_id):
-            continue
-        if r.flight_code not in set(flights.flight_code) or r.employee_id not in employees:
-            continue
-        if (r.flight_code, r.employee_id) in seen:
-            continue
-        seen.add((r.flight_code, r.employee_id))
-        accepted.append((int(r.employee_id), int(r.flight_code)))
-    day = dict(zip(flights.flight_code, flights.flight_date))
-    per = collections.defaultdict(set)
-    for e, f in accepted:
-        if pd.notna(day[f]):
-            per[(e, day[f])].add(f)
-    expected = {(e, d): (len(fs), min(fs), max(fs)) for (e, d), fs in per.items() if len(fs) >= 2}
-    got = {(r["employee_id"], r["flight_date"]): (r["flights"], r["first_flight_code"], r["last_flight_code"])
-           for r in reports.crew_overlap_check(spark, root).collect()}
-    assert got == {(e, pd.Timestamp(d).date()): v for (e, d), v in expected.items()}
+@pytest.mark.parametrize("scale", [SF, "odd"])
+def test_crew_overlaps_match_brute_force(spark, scale):
+    root = data_dir(scale)
+    times = {r.flight_code: (r.departs_at, r.arrives_at) for r in _table(root, "flight_departures").itertuples()
+             if pd.notna(r.departs_at) and pd.notna(r.arrives_at) and r.arrives_at > r.departs_at}
+    flights, employees = set(_table(root, "flights").flight_code), set(_table(root, "employees").employee_id)
+    served = collections.defaultdict(set)
+    for r in _table(root, "crew_requests").itertuples():
+        if r.flight_code in flights and r.employee_id in employees and r.flight_code in times:
+            served[int(r.employee_id)].add(int(r.flight_code))
+    expected = set()
+    for employee, codes in served.items():
+        for code in codes:
+            earlier = [(times[o][1], o) for o in codes if (times[o][0], o) < (times[code][0], code) and times[o][1] > times[code][0]]
+            if earlier:
+                expected.add((employee, code, max(earlier)[1]))
+    got = [(r["employee_id"], r["flight_code"], r["other_flight_code"]) for r in reports.crew_overlap_check(spark, root).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_crew_overlaps_past_midnight(spark):
+    # 1 flies past midnight into 2; 3 departs the minute 2 arrives; 4 would arrive before it departs
+    day = lambda text: pd.Timestamp(text).to_pydatetime()
+    times = [(1, day("2016-03-01 22:00"), day("2016-03-02 01:30")), (2, day("2016-03-02 01:00"), day("2016-03-02 04:00")),
+             (3, day("2016-03-02 04:00"), day("2016-03-02 05:00")), (4, day("2016-03-02 04:30"), day("2016-03-02 01:00"))]
+    flights = spark.createDataFrame([(c, None, "FA1", None, None) for c in range(1, 5)], SCHEMAS["flights"])
+    crews = spark.createDataFrame([(f, 9) for f in range(1, 5)], "flight_code bigint, employee_id bigint")
+    got = planning.crew_overlaps(crews, flights, spark.createDataFrame(times, SCHEMAS["flight_departures"])).collect()
+    assert [(r["flight_code"], r["other_flight_code"]) for r in got] == [(2, 1)]
 
 
 def test_forecast_covers_every_future_flight(spark, root):
@@ -202,11 +208,15 @@ def test_forecast_covers_every_future_flight(spark, root):
     assert all(r["forecast"] is not None and r["forecast"] >= 0 for r in rows)
 
 
-def test_arrival_before_departure(spark):
-    from flightops.operators import planning
-
-    cands = spark.createDataFrame([(1, None, "FA1", "TF-A", "-1:30"), (2, None, "FA1", "TF-A", " 2:05 "),
-                                   (3, None, "FA1", "TF-A", "x")], SCHEMAS["flight_candidates"])
-    stored = spark.createDataFrame([], SCHEMAS["flights"])
-    got = {r["id"]: (r["minutes"], r["reject_reason"]) for r in planning.arrival_before_departure(cands, stored).collect()}
-    assert got == {1: (-90, "arrives_before_departure"), 2: (125, None), 3: (None, "unknown_duration")}
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_arrival_before_departure(spark, scale):
+    root = data_dir(scale)
+    expected = collections.Counter()
+    for source, table, times, key in (("candidate", "flight_candidates", "candidate_departures", "row_id"), ("stored", "flights", "flight_departures", "flight_code")):
+        at = {getattr(r, key): r for r in _table(root, times).itertuples()}
+        for code in _table(root, table)[key]:
+            r = at.get(code)
+            unknown = r is None or pd.isna(r.departs_at) or pd.isna(r.arrives_at)
+            expected[source, code, "unknown_time" if unknown else "arrives_before_departure" if r.arrives_at < r.departs_at else None] += 1
+    got = collections.Counter((r["source"], r["id"], r["reject_reason"]) for r in reports.arrival_before_departure_check(spark, root).collect())
+    assert got == expected and {reason for *_, reason in got} == {None, "unknown_time", "arrives_before_departure"}
