@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from flightops.llm import jaccard_join as jaccard
 from flightops.llm import mixing
-from flightops.llm.jaccard_join import jaccard_join, prefix_length
+from flightops.llm.jaccard_join import jaccard_join
 from flightops.llm.mixing import mix_sources, pivot
 from flightops.llm.quality_classifier import fit_quality_model, score_quality
 from flightops.llm.quality_rules import apply_quality_rules
@@ -34,30 +36,49 @@ def components(links, ids):
     return least
 
 
-def test_near_duplicates_equal_brute_force(spark):
-    rng = random.Random(3)
-    texts = {1: None, 2: "", 3: " \n", 4: "one two", 5: "one  two"}
-    for group in range(6):
-        words = prose(rng, 120).split()
-        for copy in range(7):
-            changed = list(words)
-            for _ in range(copy % 5):
-                changed[rng.randrange(len(changed))] = "changed"
-            texts[100 + 10 * group + copy] = " ".join(changed)
-    sets = {}
-    for i, text in texts.items():
+def similar(texts):
+    """Number of links and least linked number of each of a list of texts, by brute force."""
+    sets = []
+    for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
-        sets[i] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-    links = [(i, j) for i in sets for j in sets if i < j and sets[i] & sets[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
-    degree, least = Counter(x for link in links for x in link), components(links, sets)
-    found = {r["doc_id"]: r for r in jaccard_join(table(spark, texts)).collect()}
-    assert {i: (r["n_links"], r["class_id"], r["kept"]) for i, r in found.items()} == {i: (degree[i], least[i], least[i] == i) for i in texts}
+        sets.append({tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
+    links = [(i, j) for j in range(len(sets)) for i in range(j) if sets[i] & sets[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    return Counter(x for link in links for x in link), components(links, range(len(sets)))
+
+
+def near_copies(rng, groups, copies, words, changes):
+    for _ in range(groups):
+        page = prose(rng, words).split()
+        for copy in range(copies):
+            changed = list(page)
+            for _ in range(copy % changes):
+                changed[rng.randrange(len(changed))] = prose(rng, 1)
+            yield " ".join(changed)
+
+
+@pytest.mark.parametrize("neighbours", [2, 64])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, neighbours):
+    monkeypatch.setattr(jaccard, "NEIGHBOURS", neighbours)  # few: many texts share a prefix
+    monkeypatch.setattr(jaccard, "SLOT_TEXTS", 9)
+    monkeypatch.setattr(jaccard, "SLOT_SHINGLES", 1500)
+    texts = [None, "", " \n", "one two", "one  two", *near_copies(random.Random(3), 6, 12, 120, 5)]
+    degree, least = similar(texts)
+    found = {r["doc_id"]: r for r in jaccard_join(table(spark, dict(enumerate(texts)))).collect()}
+    assert {i: (r["n_links"], r["class_id"], r["kept"]) for i, r in found.items()} == {i: (degree[i], least[i], least[i] == i) for i in range(len(texts))}
+
+
+def test_different_texts_under_one_id_keep_their_links(spark):
+    one, near_one, two, near_two = near_copies(random.Random(8), 2, 2, 100, 2)
+    rows = [(1, one), (1, two), (2, near_one), (3, near_two), (3, near_two), (None, one)]
+    found = jaccard_join(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, found)) == Counter({(1, 1, 1, True): 1, (1, 2, 1, True): 1, (2, 1, 1, False): 1, (3, 2, 1, False): 2, (None, 0, None, True): 1})
     assert jaccard_join(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
 def test_prefixes_shorten_until_the_recall_is_reached():
-    assert prefix_length(0.8, 0.9998) == 6
-    assert prefix_length(0.95, 0.9) > prefix_length(0.8, 0.9) > prefix_length(0.8, 0.999999)
+    assert jaccard.prefix_lengths(0.8, 0.9998) == [12, 9, 6]
+    assert jaccard.prefix_lengths(0.95, 0.9) == [12]
+    assert jaccard.prefix_lengths(0.3, 0.9999999) == [12, 9, 6, 3, 1]
 
 
 def test_shared_passages_are_found_wherever_they_stand(spark):
