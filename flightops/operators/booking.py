@@ -207,16 +207,9 @@ def repeated_leg_keys(legs: DataFrame, bookings: DataFrame, earlier_keys: DataFr
     return per_request.where(F.col("repeats_stored") | F.col("first_request_id").isNotNull())
 
 
-def round_trip_checks(requests: DataFrame, flights: DataFrame, schedules: DataFrame,
-                      bookings: DataFrame, earlier_keys: DataFrame | None = None) -> DataFrame:
-    """One row per request with its ``reject_reason`` (NULL when it books) and
-    ``passengers``, the number of records in its list.
-
-    Checks, first failing wins: ``unknown_flight``, ``route_mismatch``,
-    ``null_value`` (time or a card field missing), ``too_long`` (card fields
-    over their limits), ``malformed_manifest``, ``duplicate_booking`` (a leg
-    key repeats a stored booking or a leg of a lower request that passed the
-    earlier checks, or one of ``earlier_keys`` from earlier batches).
+def request_checks(requests: DataFrame, flights: DataFrame, schedules: DataFrame) -> DataFrame:
+    """The checks of ``round_trip_checks`` that look at one request alone: its
+    columns but for the passenger list, ``passengers`` and ``reason``.
 
     The passenger lists, the widest column, are summed up before any join.
     """
@@ -225,7 +218,7 @@ def round_trip_checks(requests: DataFrame, flights: DataFrame, schedules: DataFr
         "request_id", "flight_code", "return_code", "time_of_booking", "card_issued_by", "cardholders_name",
         records.alias("passengers"), malformed.alias("_malformed"),
     )
-    checked = with_route_check(summed, flights, schedules).select(
+    return with_route_check(summed, flights, schedules).select(
         "request_id", "flight_code", "return_code", "time_of_booking", "card_issued_by", "cardholders_name", "passengers",
         F.coalesce(
             F.col("route_reason"),
@@ -234,15 +227,29 @@ def round_trip_checks(requests: DataFrame, flights: DataFrame, schedules: DataFr
             F.when((F.char_length("card_issued_by") > CARD_ISSUER_MAX)
                    | (F.char_length("cardholders_name") > CARDHOLDER_MAX), "too_long"),
             F.when(F.col("_malformed"), "malformed_manifest"),
-        ).alias("_reason"),
+        ).alias("reason"),
     )
-    passing = checked.where(F.col("_reason").isNull())
+
+
+def round_trip_checks(requests: DataFrame, flights: DataFrame, schedules: DataFrame,
+                      bookings: DataFrame, earlier_keys: DataFrame | None = None) -> DataFrame:
+    """One row per request with its ``reject_reason`` (NULL when it books) and
+    ``passengers``, the number of records in its list.
+
+    Checks, first failing wins: ``unknown_flight``, ``route_mismatch``,
+    ``null_value`` (time or a card field missing), ``too_long`` (card fields
+    over their limits), ``malformed_manifest``, ``duplicate_booking`` (a leg
+    key repeats a stored booking or a leg of a lower request that passed the
+    earlier checks, or one of ``earlier_keys`` from earlier batches).
+    """
+    checked = request_checks(requests, flights, schedules)
+    passing = checked.where(F.col("reason").isNull())
     repeated = repeated_leg_keys(request_legs(passing), bookings, earlier_keys).select(
         "request_id", F.lit(True).alias("_duplicate")
     )
     return checked.join(repeated, "request_id", "left").select(
         "request_id",
-        F.coalesce(F.col("_reason"), F.when(F.col("_duplicate"), "duplicate_booking")).alias("reject_reason"),
+        F.coalesce(F.col("reason"), F.when(F.col("_duplicate"), "duplicate_booking")).alias("reject_reason"),
         "passengers",
     )
 
@@ -290,15 +297,19 @@ def create_bookings(verdicts: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def attach_passengers(verdicts: DataFrame, requests: DataFrame, legs: str = "both") -> DataFrame:
+def attach_passengers(verdicts: DataFrame, requests: DataFrame, legs: str = "both", return_seats: bool = True) -> DataFrame:
     """Every parsed record of each booked request on its new bookings.
 
     ``legs='both'`` puts everyone on the outbound and the return booking;
-    ``legs='outbound'`` leaves the return booking empty.
+    ``legs='outbound'`` leaves the return booking empty. Without ``return_seats``
+    nobody has a seat on the return flight yet.
     """
     if legs not in ("both", "outbound"):
         raise ValueError(f"unknown legs {legs!r}")
     numbers = ["outbound_booking_number", "return_booking_number"][:2 if legs == "both" else 1]
     booked = verdicts.where(F.col("status") == "booked").select("request_id", F.array(*numbers).alias("_numbers"))
     records = parse_manifests(requests.select("request_id", "manifest").join(booked, "request_id"), "_numbers")
-    return records.withColumn("booking_number", F.explode("_numbers")).select(*NEW_PASSENGER_COLUMNS)
+    people = records.withColumn("booking_number", F.explode("_numbers"))
+    if not return_seats:
+        people = people.withColumn("seat_id", F.when(F.col("booking_number") == F.get("_numbers", 0), F.col("seat_id")))
+    return people.select(*NEW_PASSENGER_COLUMNS)
