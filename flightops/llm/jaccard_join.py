@@ -148,8 +148,9 @@ def common_counts(found: list[np.ndarray], one: np.ndarray, two: np.ndarray) ->
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     common = np.zeros((len(one), len(two)), "f4")
-    width = max(1, CELLS // len(found))
-    for at in range(0, int((times > 1).sum()), width):
+    shared = int((times > 1).sum())
+    width = max(1, min(shared, CELLS // len(found)))
+    for at in range(0, shared, width):
         first, last = np.searchsorted(column, [at, at + width])
         table = np.zeros((len(found), width), "f4")
         table[row[first:last], column[first:last] - at] = 1
