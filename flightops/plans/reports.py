@@ -19,7 +19,8 @@ def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
-    read_table(spark, root, "employees")  # no rule counts its rows, but its columns are checked
+    # No rule counts its rows, but reading them fails if a column has another type than declared.
+    read_table(spark, root, "employees").write.format("noop").mode("overwrite").save()
     return audits.integrity_audit(*_t(spark, root, "flights", "flight_schedules", "schedule_weekdays",
                                       "aircraft_seats", "bookings", "passengers"))
 

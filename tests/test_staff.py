@@ -52,12 +52,12 @@ def test_load_employees(spark, tmp_path):
 
 def test_crews(spark, tmp_path):
     src = tmp_path / "src"
-    spark.createDataFrame([(73, dt.date(2016, 8, 16), "FA803", "TF-LUR", "8:00"),
-                           (74, dt.date(2016, 8, 17), "FA804", "TF-LUR", "7:30")],
+    spark.createDataFrame([(501, dt.date(2017, 2, 3), "FA111", "TF-ABC", "1:10"),
+                           (502, dt.date(2017, 2, 9), "FA246", "TF-XYZ", "3:05")],
                           SCHEMAS["flights"]).write.parquet(str(src / "flights.parquet"))
     spark.createDataFrame([(i, "A", "B", 1, "Captain" if i == 1 else " cabin crew ") for i in range(1, 4)],
                           SCHEMAS["employees"]).write.parquet(str(src / "employees.parquet"))
-    requests = [(1, 73, 1), (2, 73, 2), (3, 73, 1), (4, 99, 1), (5, 73, 9), (6, None, 1), (7, 74, 1), (8, 74, 3)]
+    requests = [(1, 501, 1), (2, 501, 2), (3, 501, 1), (4, 99, 1), (5, 501, 9), (6, None, 1), (7, 502, 1), (8, 502, 3)]
     spark.createDataFrame(requests, SCHEMAS["crew_requests"]).write.parquet(str(src / "crew_requests.parquet"))
     store = TableStore(spark, str(src), str(tmp_path / "store"))
     out = {r["row_id"]: (r["reject_reason"], r["flight_crew_id"]) for r in assign_crews_into(store).collect()}
@@ -67,7 +67,7 @@ def test_crews(spark, tmp_path):
     accepted = staff.accepted_crews(store.read("crew_requests"), store.read("flights"), store.read("employees"))
     comp = {r["flight_code"]: (r["captains"], r["cabin_crew"], r["others"], r["crew_size"])
             for r in staff.crew_composition_by_flight(accepted, store.read("employees")).collect()}
-    assert comp == {73: (1, 1, 0, 2), 74: (1, 1, 0, 2)}
+    assert comp == {501: (1, 1, 0, 2), 502: (1, 1, 0, 2)}
 
 
 def test_unique_keys_among_rows_and_stored_ones(spark):

@@ -220,3 +220,14 @@ def test_arrival_before_departure(spark, scale):
             expected[source, code, "unknown_time" if unknown else "arrives_before_departure" if r.arrives_at < r.departs_at else None] += 1
     got = collections.Counter((r["source"], r["id"], r["reject_reason"]) for r in reports.arrival_before_departure_check(spark, root).collect())
     assert got == expected and {reason for *_, reason in got} == {None, "unknown_time", "arrives_before_departure"}
+
+
+def test_audit_fails_on_a_wrong_column_type(spark, tmp_path):
+    for name in ("flights", "flight_schedules", "schedule_weekdays", "aircraft_seats", "bookings", "passengers"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    staff = spark.createDataFrame([(1, "A", "B", "much", None)], "employee_id bigint, first_name string, last_name string, salary string, position string")
+    staff.write.parquet(str(tmp_path / "employees.parquet"))
+    with pytest.raises(Exception, match="(?i)column|type"):
+        reports.integrity_audit(spark, str(tmp_path))
+    staff.withColumn("salary", staff["employee_id"].cast("int")).write.mode("overwrite").parquet(str(tmp_path / "employees.parquet"))
+    assert reports.integrity_audit(spark, str(tmp_path)).count() > 0
