@@ -1,7 +1,8 @@
 """Seats and flights for people who already have a booking: resolving seat
-conflicts, and finding a flight back with room for a whole party.
+conflicts, finding a flight back with room for a whole party, and moving the
+bookings of flights that cannot fly.
 
-Both work by number instead of by search. The n-th person without a seat takes
+All work by number instead of by search. The n-th person without a seat takes
 the n-th free seat of the flight, and the next flight with room is looked up along
 one order of all departures. So neither pairs people with seats or flights
 with flights, and no flight's passengers gather in one task.
@@ -9,7 +10,9 @@ with flights, and no flight's passengers gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightops.operators.booking import leg_routes
@@ -58,6 +61,26 @@ def reseat_passengers(passengers: DataFrame, bookings: DataFrame, flights: DataF
     return judged.where("_keeps").withColumn("new_seat_id", F.col("seat_id")).select(*columns, F.lit("kept").alias("outcome")).unionByName(moved)
 
 
+def next_flights_with_room(asked: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each question in ``asked`` (flight_code, party, origin, destination,
+    ready_at; different in the first two) the first of ``offers`` on that route that departs
+    no earlier than ready_at and has at least ``party`` vacant seats: next_code and
+    next_departs_at, NULL if there is none. The lowest code wins among equal departures.
+
+    Questions and flights with room for them are put in one order of time for each
+    route and party size, and each question takes the next flight.
+    """
+    asked = written(asked.select("origin", "destination", "party", F.struct(
+        F.col("ready_at").alias("departs_at"), F.lit(0).alias("_offer"), "flight_code").alias("_when")), "questions")
+    sizes = broadcast_if_small(asked.select("origin", "destination", "party").distinct())
+    offers = offers.where(F.col("departs_at").isNotNull()).join(sizes, ["origin", "destination"]).where(F.col("vacant") >= F.col("party")).select(
+        "origin", "destination", "party", F.struct("departs_at", F.lit(1).alias("_offer"), "flight_code").alias("_when"))
+    answers = least_after(asked.unionByName(offers), "_next", ["origin", "destination", "party"], ["_when"],
+                          F.when(F.col("_when._offer") == 1, F.col("_when"))).where(F.col("_when._offer") == 0)
+    return written(answers.select("_when.flight_code", "party", F.col("_next.flight_code").alias("next_code"),
+                                  F.col("_next.departs_at").alias("next_departs_at")), "answers")
+
+
 def offer_return_flights(bookings: DataFrame, passengers: DataFrame, flights: DataFrame, departures: DataFrame,
                          schedules: DataFrame, seats: DataFrame) -> DataFrame:
     """Per stored booking its ``party`` and the earliest flight back with room
@@ -67,9 +90,7 @@ def offer_return_flights(bookings: DataFrame, passengers: DataFrame, flights: Da
     than the booked flight arrives, and has as many vacant seats as the party has
     people; the lowest code wins among equal departures. An empty party gets no offer.
 
-    Bookings of one flight with equally many people ask one question. Questions
-    and flights with room for them are put in one order of time for each route and
-    party size, and each question takes the next flight.
+    Bookings of one flight with equally many people ask one question.
     """
     legs = written(
         leg_routes(flights, schedules).where(F.col("origin").isNotNull()).join(departures, "flight_code")
@@ -77,13 +98,49 @@ def offer_return_flights(bookings: DataFrame, passengers: DataFrame, flights: Da
     parties = written(bookings.select("booking_number", "flight_code").join(party_sizes(passengers), "booking_number", "left")
                       .withColumn("party", F.coalesce("party", F.lit(0)).cast("bigint")), "parties")
     asked = parties.where(F.col("party") > 0).select("flight_code", "party").distinct().join(legs, "flight_code").where(F.col("arrives_at").isNotNull())
-    asked = written(asked.select(
-        F.col("destination").alias("origin"), F.col("origin").alias("destination"), "party",
-        F.struct(F.col("arrives_at").alias("departs_at"), F.lit(0).alias("_offer"), "flight_code").alias("_when")), "questions")
-    sizes = broadcast_if_small(asked.select("origin", "destination", "party").distinct())
-    offers = legs.where(F.col("departs_at").isNotNull()).join(sizes, ["origin", "destination"]).where(F.col("vacant") >= F.col("party")).select(
-        "origin", "destination", "party", F.struct("departs_at", F.lit(1).alias("_offer"), "flight_code").alias("_when"))
-    answers = least_after(asked.unionByName(offers), "_next", ["origin", "destination", "party"], ["_when"],
-                          F.when(F.col("_when._offer") == 1, F.col("_when"))).where(F.col("_when._offer") == 0)
-    answers = written(answers.select("_when.flight_code", "party", F.col("_next.flight_code").alias("return_code"), F.col("_next.departs_at").alias("departs_at")), "answers")
-    return parties.join(answers, ["flight_code", "party"], "left").select("booking_number", "party", "return_code", "departs_at")
+    answers = next_flights_with_room(asked.select("flight_code", "party", F.col("destination").alias("origin"), F.col("origin").alias("destination"),
+                                                  F.col("arrives_at").alias("ready_at")), legs)
+    return parties.join(answers, ["flight_code", "party"], "left").select(
+        "booking_number", "party", F.col("next_code").alias("return_code"), F.col("next_departs_at").alias("departs_at"))
+
+
+def rebook_grounded_flights(bookings: DataFrame, passengers: DataFrame, flights: DataFrame, departures: DataFrame,
+                            schedules: DataFrame, seats: DataFrame) -> DataFrame:
+    """Move the bookings of flights without an aircraft, or with one that has no
+    seats: booking_number, flight_code, ``party`` and new_code.
+
+    new_code is the earliest flight on the route, departing no earlier than the
+    booked one, that has room for the whole party after all moves; NULL if there is none.
+
+    In rounds, every booking asks for the next flight with room, and each flight
+    takes the smallest parties that asked for it until one no longer fits. Nobody it turns
+    away could fit later, so there are as many rounds as the most flights that fill up
+    before one booking's eyes.
+    """
+    seating = flight_occupancy(flights, seats, passengers, bookings).select("flight_code", "seats", "vacant")
+    legs = leg_routes(flights, schedules).where(F.col("origin").isNotNull()).join(departures, "flight_code").where(F.col("departs_at").isNotNull())
+    timed = written(seating.join(legs.select("flight_code", "origin", "destination", "departs_at"), "flight_code", "left"), "flights-with-seats")
+    grounded, offers = timed.where(F.col("seats") == 0), timed.where((F.col("seats") > 0) & F.col("origin").isNotNull())
+    moved = bookings.select("booking_number", "flight_code").join(grounded, "flight_code").join(party_sizes(passengers), "booking_number", "left")
+    moved = written(moved.select("booking_number", "flight_code", F.coalesce("party", F.lit(0)).cast("bigint").alias("party"),
+                                 "origin", "destination", F.col("departs_at").alias("ready_at")), "bookings-to-move")
+    left, placed = moved.where(F.col("origin").isNotNull()), []
+    while True:
+        answers = next_flights_with_room(left.drop("booking_number").distinct(), offers).where(F.col("next_code").isNotNull())
+        asking = written(total_before(left.join(answers, ["flight_code", "party"]), "_turn", ["next_code", "party", "booking_number"]), "bookings-asking")
+        if asking.isEmpty():
+            break
+        # One row per flight and party size.
+        sizes = asking.groupBy("next_code", "party").agg(F.count(F.lit(1)).alias("_asking"), F.min("_turn").alias("_first")).join(
+            offers.select(F.col("flight_code").alias("next_code"), "vacant"), "next_code")
+        smaller = Window.partitionBy("next_code").orderBy("party").rowsBetween(Window.unboundedPreceding, -1)
+        room = F.col("vacant") - F.coalesce(F.sum(F.col("party") * F.col("_asking")).over(smaller), F.lit(0))
+        fits = F.when(F.col("party") == 0, F.col("_asking")).otherwise(F.greatest(F.lit(0), F.least("_asking", F.floor(room / F.col("party")))))
+        sizes = written(sizes.select("next_code", "party", "_first", fits.alias("_fits")), "parties-taken")
+        asked = asking.join(sizes, ["next_code", "party"])
+        placed.append(written(asked.where(F.col("_turn") - F.col("_first") < F.col("_fits")).select("booking_number", F.col("next_code").alias("new_code")), "bookings-moved"))
+        left = written(asked.where(F.col("_turn") - F.col("_first") >= F.col("_fits")).select(*left.columns), "bookings-left")
+        taken = sizes.groupBy(F.col("next_code").alias("flight_code")).agg(F.sum(F.col("party") * F.col("_fits")).alias("_taken"))
+        offers = written(offers.join(taken, "flight_code", "left").withColumn("vacant", F.col("vacant") - F.coalesce("_taken", F.lit(0))).drop("_taken"), "offers")
+    found = reduce(DataFrame.unionByName, placed) if placed else moved.select("booking_number", F.col("flight_code").alias("new_code")).limit(0)
+    return moved.join(found, "booking_number", "left").select("booking_number", "flight_code", "party", "new_code")
