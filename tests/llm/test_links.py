@@ -3,10 +3,11 @@
 import json
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from flightops.llm import embedding_links
 from flightops.llm.embedding_links import link_embeddings, similar_pairs
-from flightops.llm.tool_calls import link_tool_calls
+from flightops.llm.tool_calls import argument_fault, canonical_json, link_tool_calls
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int, id string, n_links string"
 
@@ -39,7 +40,7 @@ def test_links_equal_brute_force(spark, monkeypatch):
 
 
 def test_tool_calls(spark):
-    tools = {"weather": {"city": "string", "days": "integer?"}}
+    tools = {"weather": {"type": "object", "properties": {"city": {"type": "string"}, "days": {"type": "integer"}}, "required": ["city"]}}
     call = lambda conv, turn, name, arguments, tool="weather": (conv, turn, "assistant", None, name, tool, arguments, "")
     result = lambda conv, turn, name, text="fine": (conv, turn, "tool", text, name, None, None, "")
     rows = [
@@ -61,3 +62,31 @@ def test_tool_calls(spark):
     assert first[1]["json"] == '{"arguments":{"city":"Vík","days":2},"call_id":"a","role":"assistant","tool":"weather"}'
     assert all(json.loads(r["json"]) is not None for r in found)
     assert link_tool_calls(spark.createDataFrame([], schema), tools).count() == 0
+
+
+def test_one_spelling_for_each_number(spark):
+    same = [["1", "1.0", "1e0", "10E-1"], ["-12345678.9", "-1.23456789e7", "-12345678.90"], ["100000000000000000000", "1e20", "1.0E+20"],
+            ["0.00001", "1e-5"], ["0.000000000000000000000000000001", "1e-30"], ["1500", "1.5e3"], ["0", "0.0", "0e5"],
+            ["9007199254740993"], ["0.1", "0.10", "1e-1"], ["1.25E-40", "0.125e-39"], ["123456789.5", "1.234567895e8"]]
+    # The text looks like numbers and must stay.
+    texts = [(n, f'{{"z":"1.0,\\\\\\"2E5 {"1.0 " * 5000}", "a":[{x}, {{"b":{x}}}]}}') for n, spellings in enumerate(same) for x in spellings]
+    found = spark.createDataFrame(texts, "n int, t string").select("n", canonical_json(F.try_parse_json("t"))).collect()
+    for n, text in found:
+        assert json.loads(text) == json.loads(next(t for m, t in texts if m == n))
+        assert text.startswith(f'{{"a":[{same[n][0]},{{"b":{same[n][0]}}}],"z":')
+
+
+def test_arguments_against_nested_schemas(spark):
+    point = {"type": "object", "properties": {"x": {"type": "number"}, "unit": {"enum": ["m", "km", 1]}}, "required": ["x"]}
+    tools = {"route": {"type": "object", "properties": {"stops": {"type": "array", "items": point}, "n": {"type": ["integer", "boolean"]}, "any": {}}, "required": ["stops"]},
+             "free": {"type": "object"}}
+    cases = {
+        '{"stops": []}': None, '{"stops": [{"x": 1}, {"x": 2.5, "unit": "km"}], "n": 1.0}': None, '{"stops": [{"x": 1, "unit": 1e0}]}': None,
+        '{"stops": [], "n": 1e0}': None, '{"stops": [], "n": 123456789012345678901}': None, '{"stops": [], "n": true, "any": [1, {}]}': None,
+        '{"stops": [], "n": 1.5}': "wrong_type", '{"stops": [], "n": 15e-1}': "wrong_type", '{"stops": {}}': "wrong_type", '{"stops": [{"x": 1}, null]}': "wrong_type",
+        '{"stops": [{"x": 1}, {"x": "1"}]}': "wrong_type", '{"stops": [{"x": 1, "unit": "mm"}]}': "not_allowed", '{"stops": [{"unit": "m"}]}': "missing_argument",
+        '{"stops": null}': "missing_argument", '{"stops": [{"x": 1, "y": 1}]}': "unknown_argument", '{"stop": []}': "unknown_argument", "[]": "not_an_object", "": "not_an_object",
+    }
+    rows = [("route", t, fault) for t, fault in cases.items()] + [("free", '{"a": 1}', None), (None, "{}", "unknown_tool"), ("route", None, "not_an_object")]
+    found = spark.createDataFrame(rows, "tool string, t string, fault string").select("t", "fault", argument_fault(F.col("tool"), F.col("t"), tools).alias("found")).collect()
+    assert [(r["t"], r["found"]) for r in found] == [(r["t"], r["fault"]) for r in found]
