@@ -23,15 +23,19 @@ small Python function on Arrow batches. Both sides of a group are bounded:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flightops.operators.integrity import broadcast_if_small
 from flightops.operators.seating import (
     broken_pairs,
     fleet_pairs,
+    free_pairs,
     free_pairs_within,
     held_on_own_aircraft,
     occupied_seats,
@@ -134,3 +138,49 @@ def sequential_pair_allocation(requests: DataFrame, flights: DataFrame, seats: D
     return resolved.select("request_id", "flight_code").join(allocated, "request_id", "left").select(
         "request_id", "flight_code", "first_seat", "second_seat"
     )
+
+
+def free_pair_lists(flights: DataFrame, seats: DataFrame, occupied: DataFrame) -> DataFrame:
+    """Per flight with free side-by-side pairs their first seats, ``pairs``, and
+    those of them that are not two aisle seats, ``strict_pairs``, lowest first."""
+    first = F.col("first_seat")
+    return free_pairs(flights, seats, occupied).groupBy("flight_code").agg(
+        F.sort_array(F.collect_list(first)).alias("pairs"), F.sort_array(F.collect_list(F.when(~F.col("both_aisle"), first))).alias("strict_pairs"))
+
+
+def serve_arrivals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Give one flight's requests free pairs in the order they arrive. The state
+    is the seats given so far, so a flight needs no more memory than its seats."""
+    taken = set(state.get[0]) if state.exists else set()
+    left = None
+    for requests in batches:
+        if left is None:
+            # Seats are never given back, so a pair passed over once need not be seen again.
+            left = {strict: iter(() if requests[c].iloc[0] is None else requests[c].iloc[0]) for strict, c in ((False, "pairs"), (True, "strict_pairs"))}
+        firsts = []
+        for strict in requests["strict"]:
+            first = next((int(seat) for seat in left[strict] if seat not in taken and seat + 1 not in taken), None)
+            if first is not None:
+                taken.update((first, first + 1))
+            firsts.append(first)
+        first_seats = pd.Series(firsts, dtype="Int64")
+        yield pd.DataFrame({"request_id": requests["request_id"].to_numpy(), "flight_code": pd.Series([key[0]] * len(firsts), dtype="Int64"),
+                            "first_seat": first_seats, "second_seat": first_seats + 1})
+    if taken:
+        state.update((sorted(taken),))
+
+
+def allocate_arrivals(requests: DataFrame, flights: DataFrame, keys: DataFrame, free: DataFrame) -> DataFrame:
+    """Answer a stream of seat requests, each with a pair that its mode accepts
+    and nobody was given before: request_id, flight_code, first_seat and
+    second_seat, NULL seats once no such pair is left.
+
+    ``keys`` is ``flight_keys(flights)`` and ``free`` is ``free_pair_lists``, both fixed.
+    Requests without a flight or free pairs need no state and are spread over all tasks.
+    """
+    resolved = resolve_flights(requests.select("request_id", "flight_number", "flight_date", "query_mode"), flights, keys)
+    asked = resolved.join(free, "flight_code", "left").select(
+        "request_id", "flight_code", strict_mode(F.col("query_mode")).alias("strict"), "pairs", "strict_pairs",
+        F.when(F.col("pairs").isNull(), F.pmod(F.xxhash64("request_id"), F.lit(1000))).alias("_spread"))
+    return asked.groupBy("flight_code", "_spread").applyInPandasWithState(
+        serve_arrivals, "request_id long, flight_code long, first_seat long, second_seat long", "taken array<long>", "append", GroupStateTimeout.NoTimeout)

@@ -6,6 +6,8 @@ as their batch jobs. A micro-batch's verdicts are staged under its batch
 id, and every append skips rows already stored, so when a restarted query
 replays the last unfinished batch, nothing is lost or written twice.
 
+The seat allocation keeps the seats given on each flight in Spark's state store.
+
 The counters (bookings per day, occupancy per flight) use Spark's own
 streaming aggregation: the running counts live in the checkpointed state
 store, and each trigger's updated rows are appended, keyed by batch id, to
@@ -21,7 +23,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightops.operators import booking, seating
+from flightops.operators import allocation, booking, seating
 from flightops.plans.admission import DEFAULT_AS_OF, VERDICT_COLUMNS, admit_into
 from flightops.plans.booking import book_into
 from flightops.plans.staff import assign_crews_into
@@ -121,6 +123,24 @@ def seat_search_stream(store: TableStore, stream: DataFrame) -> DataFrame:
     return _results(store, "seat_answers", ["request_id", *seating.SEAT_COLUMNS, "reason"])
 
 
+def seat_allocation_stream(store: TableStore, stream: DataFrame) -> DataFrame:
+    """Give seat requests side-by-side pairs as they arrive, in any order; no
+    two requests ever get the same seat.
+
+    Spark's state store keeps the seats given on each flight, and its file sink lists
+    an answer only once its batch is complete. So a batch reads no earlier answers, and one
+    that stops half way is served again from the state before it.
+    """
+    flights, seats = store.read("flights"), store.read("aircraft_seats")
+    keys = store.stage("stream-pairs/flight_keys", seating.flight_keys(flights))
+    free = store.stage("stream-pairs/free_pairs", allocation.free_pair_lists(
+        flights, seats, seating.occupied_seats(store.read("passengers"), store.read("bookings"))))
+    answers = allocation.allocate_arrivals(stream, flights, keys, free)
+    answers.writeStream.format("parquet").option("path", store.appended_path("pair_answers")).option(
+        "checkpointLocation", f"{store.store}/_checkpoints/pairs").trigger(availableNow=True).start().awaitTermination()
+    return _results(store, "pair_answers", ["request_id", "flight_code", "first_seat", "second_seat"])
+
+
 def _results(store: TableStore, name: str, columns: list[str]) -> DataFrame:
     rows = store.appended(name)
     if rows is None:
@@ -227,6 +247,12 @@ def stream_seat_search(spark: SparkSession, root: str, store: TableStore | None
     return seat_search_stream(store, _table_stream(spark, root, "seat_requests", files_per_trigger))
 
 
+def stream_seat_allocation(spark: SparkSession, root: str, store: TableStore | None = None,
+                           files_per_trigger: int | None = None) -> DataFrame:
+    store = store or TableStore.fresh(spark, root, "stream_seat_allocation")
+    return seat_allocation_stream(store, _table_stream(spark, root, "seat_requests", files_per_trigger))
+
+
 def stream_daily_booking_counts(spark: SparkSession, root: str, store: TableStore | None = None,
                  files_per_trigger: int | None = None) -> DataFrame:
     store = store or TableStore.fresh(spark, root, "stream_daily_booking_counts")
