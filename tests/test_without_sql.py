@@ -205,7 +205,14 @@ def test_forecast_covers_every_future_flight(spark, root):
     future = flights[flights.flight_date.notna() & (pd.to_datetime(flights.flight_date) >= "2017-07-01")]
     rows = out.collect()
     assert sorted(r["flight_code"] for r in rows) == sorted(future.flight_code)
-    assert all(r["forecast"] is not None and r["forecast"] >= 0 for r in rows)
+    booked = _table(root, "bookings").groupby("flight_code").size()
+    history = collections.defaultdict(list)
+    for f in flights[flights.flight_date.notna() & (pd.to_datetime(flights.flight_date) < "2017-07-01")].itertuples():
+        for key in ((f.flight_number, pd.Timestamp(f.flight_date).isoweekday()), f.flight_number, None):
+            history[key].append(booked.get(f.flight_code, 0))
+    for r in rows:
+        past = next(h for key in ((r["flight_number"], r["flight_date"].isoweekday()), r["flight_number"], None) if (h := history.get(key)))
+        assert r["forecast"] == pytest.approx(sum(past) / len(past))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
