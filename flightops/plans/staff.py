@@ -38,7 +38,7 @@ def load_employees_into(store: TableStore, rows: DataFrame | None = None, run: s
         first = next_id(store.read("employees"), "employee_id")
         verdicts = store.stage(run, staff.employee_verdicts(rows, first))
     accepted = verdicts.where(F.col("status") == "accepted").select(*SCHEMAS["employees"].fieldNames())
-    store.append_missing("employees", accepted, ["employee_id"])
+    store.append_missing("employees", accepted, ["employee_id"], run)
     return verdicts.select(*EMPLOYEE_VERDICT_COLUMNS)
 
 
@@ -65,7 +65,7 @@ def assign_crews_into(store: TableStore, requests: DataFrame | None = None, run:
         verdicts = store.stage(run, staff.crew_verdicts(
             requests, store.read("flights"), store.read("employees"), next_id(crews, "flight_crew_id"), crews))
     accepted = verdicts.where(F.col("status") == "accepted").select(*SCHEMAS["flight_crews"].fieldNames())
-    store.append_missing("flight_crews", accepted, ["flight_crew_id"])
+    store.append_missing("flight_crews", accepted, ["flight_crew_id"], run)
     return verdicts.select(*CREW_VERDICT_COLUMNS)
 
 

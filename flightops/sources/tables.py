@@ -125,8 +125,8 @@ class TableStore:
     """Base tables under ``source`` plus rows appended under ``store``.
 
     ``source`` is never written. ``store`` holds one folder per table that
-    received appends, and a ``_staged`` folder with the results a job fixed
-    before its first append.
+    received appends, with a folder in it for each run that appended, and a
+    ``_staged`` folder with the results a job fixed before its first append.
     """
 
     def __init__(self, spark: SparkSession, source: str, store: str):
@@ -145,19 +145,20 @@ class TableStore:
         under one name is done once; each new name is a new batch."""
         return run or f"run-{uuid.uuid4().hex}"
 
-    def appended_path(self, name: str) -> str:
-        return f"{self.store}/{name}"
+    def appended_path(self, name: str, run: str | None = None) -> str:
+        return f"{self.store}/{name}/{run}" if run else f"{self.store}/{name}"
 
-    def appended(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """Rows appended to ``name`` so far, or None if nothing was appended.
+    def appended(self, name: str, schema: StructType | None = None, run: str | None = None) -> DataFrame | None:
+        """Rows appended to ``name`` so far, by all runs or by ``run``; None if
+        nothing was appended.
 
         Tables without a declared schema are read with the schema stored in
         their files.
         """
         schema = schema or SCHEMAS.get(name)
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        reader = self.spark.read.option("recursiveFileLookup", True)
         try:
-            return reader.parquet(self.appended_path(name))
+            return (reader if schema is None else reader.schema(schema)).parquet(self.appended_path(name, run))
         except AnalysisException:
             return None
 
@@ -170,26 +171,28 @@ class TableStore:
         extra = self.appended(name)
         return base if extra is None else base.unionByName(extra)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, run: str | None = None) -> None:
         """Append rows to ``name``. Extra columns beyond the declared ones are
         kept in the files and ignored by ``read``."""
-        rows.write.mode("append").parquet(self.appended_path(name))
+        rows.write.mode("append").parquet(self.appended_path(name, run))
 
-    def append_missing(self, name: str, rows: DataFrame, keys: list[str]) -> None:
-        """Append the rows whose ``keys`` are not stored yet.
+    def append_missing(self, name: str, rows: DataFrame, keys: list[str], run: str | None = None) -> None:
+        """Append the rows whose ``keys`` ``run`` has not stored yet.
 
         This makes an append safe to repeat after a stop: rows that already
-        landed are skipped, the others are written once. Tables without a
+        landed are skipped, the others are written once. Only what the run itself
+        appended is read, so the work does not grow with the runs before it;
+        without ``run`` that is the whole table. Tables without a
         declared schema (job results, stream state) use the rows' schema.
         """
         declared = SCHEMAS.get(name, StructType())
         extra_schema = StructType(
             declared.fields + [f for f in rows.schema.fields if f.name not in declared.fieldNames()]
         )
-        stored = self.appended(name, extra_schema)
+        stored = self.appended(name, extra_schema, run)
         if stored is not None:
             rows = rows.join(stored.select(*keys).where(_all_not_null(keys)).distinct(), keys, "left_anti")
-        self.append(name, rows)
+        self.append(name, rows, run)
 
     def staged_path(self, name: str) -> str:
         return f"{self.store}/_staged/{name}"

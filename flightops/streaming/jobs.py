@@ -3,8 +3,9 @@
 The write jobs (admission, round-trip booking, crew loading, seat search)
 process each micro-batch with ``foreachBatch`` through the same batch code
 as their batch jobs. A micro-batch's verdicts are staged under its batch
-id, and every append skips rows already stored, so when a restarted query
-replays the last unfinished batch, nothing is lost or written twice.
+id, and every append skips rows that the batch has already stored, so when a
+restarted query replays the last unfinished batch, nothing is lost or written
+twice, and no batch reads what earlier ones reported.
 
 The seat allocation keeps the seats given on each flight in Spark's state store.
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightops.operators import allocation, booking, seating
@@ -64,8 +65,9 @@ def admit_stream(store: TableStore, stream: DataFrame, as_of: str | datetime = D
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        verdicts = admit_into(store, as_of, candidates=batch, run=f"stream-admission/{batch_id:012d}")
-        store.append_missing("admission_results", verdicts, ["row_id"])
+        run = f"stream-admission/{batch_id:012d}"
+        verdicts = admit_into(store, as_of, candidates=batch, run=run)
+        store.append_missing("admission_results", verdicts, ["row_id"], run)
 
     _run(stream, handle, f"{store.store}/_checkpoints/admission")
     return _results(store, "admission_results", VERDICT_COLUMNS)
@@ -81,8 +83,8 @@ def book_stream(store: TableStore, stream: DataFrame, legs: str = "both") -> Dat
         claimed = store.appended("claimed_leg_keys")
         verdicts = book_into(store, legs, requests=batch, run=run, earlier_keys=claimed)
         checks = store.staged(f"{run}/checks")
-        store.append_missing("claimed_leg_keys", booking.claimed_leg_keys(checks, batch), ["request_id", "leg"])
-        store.append_missing("booking_results", verdicts, ["request_id"])
+        store.append_missing("claimed_leg_keys", booking.claimed_leg_keys(checks, batch), ["request_id", "leg"], run)
+        store.append_missing("booking_results", verdicts, ["request_id"], run)
 
     _run(stream, handle, f"{store.store}/_checkpoints/bookings")
     return _results(store, "booking_results", booking.VERDICT_COLUMNS)
@@ -93,8 +95,9 @@ def crew_stream(store: TableStore, stream: DataFrame) -> DataFrame:
     order, and each checks its pairs against the crews stored so far."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        verdicts = assign_crews_into(store, requests=batch, run=f"stream-crews/{batch_id:012d}")
-        store.append_missing("crew_results", verdicts, ["row_id"])
+        run = f"stream-crews/{batch_id:012d}"
+        verdicts = assign_crews_into(store, requests=batch, run=run)
+        store.append_missing("crew_results", verdicts, ["row_id"], run)
 
     _run(stream, handle, f"{store.store}/_checkpoints/crews")
     return _results(store, "crew_results", ["row_id", "status", "reject_reason", "flight_crew_id"])
@@ -115,9 +118,9 @@ def seat_search_stream(store: TableStore, stream: DataFrame) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         requests = batch.select("request_id", "flight_number", "flight_date", "query_mode")
-        answers = store.stage(f"stream-seats/{batch_id:012d}",
-                              seating.answer_seat_requests(seating.resolve_flights(requests, flights, keys), best))
-        store.append_missing("seat_answers", answers, ["request_id"])
+        run = f"stream-seats/{batch_id:012d}"
+        answers = store.stage(run, seating.answer_seat_requests(seating.resolve_flights(requests, flights, keys), best))
+        store.append_missing("seat_answers", answers, ["request_id"], run)
 
     _run(stream, handle, f"{store.store}/_checkpoints/seats")
     return _results(store, "seat_answers", ["request_id", *seating.SEAT_COLUMNS, "reason"])
@@ -150,15 +153,15 @@ def _results(store: TableStore, name: str, columns: list[str]) -> DataFrame:
 
 def _append_changes(store: TableStore, name: str, keys: list[str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append_missing(name, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), ["batch_id", *keys])
+        store.append_missing(name, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), ["batch_id", *keys], f"batch-{batch_id:012d}")
 
     return handle
 
 
 def _latest(store: TableStore, name: str, keys: list[str]) -> DataFrame:
     changes = store.appended(name)
-    last = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return changes.withColumn("_n", F.row_number().over(last)).where("_n = 1").drop("_n", "batch_id")
+    values = [c for c in changes.columns if c not in ("batch_id", *keys)]
+    return changes.groupBy(*keys).agg(*(F.max_by(c, "batch_id").alias(c) for c in values))
 
 
 def daily_booking_counts_stream(store: TableStore, stream: DataFrame) -> DataFrame:
