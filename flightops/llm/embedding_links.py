@@ -30,7 +30,9 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def similar_pairs(x: np.ndarray, y: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of rows of ``x`` and ``y`` with a cosine of ``least`` or more."""
-    unit_x, unit_y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
+    # Divided by their largest number first, so that no square leaves the range of doubles.
+    even = [v / np.abs(v).max(1, keepdims=True) for v in (x.astype("f8"), y.astype("f8"))]
+    unit_x, unit_y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in even)
     (qx, sx, ex), (qy, sy, ey) = quantise(unit_x), quantise(unit_y)
     # Sums of products of whole numbers are exact in single precision up to 2**24.
     exact = "f4" if x.shape[1] * 127**2 < 1 << 24 else "f8"
@@ -58,7 +60,9 @@ def link_embeddings(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     lengths. Equal vectors of a label are compared once and count as often as
     they occur.
     """
-    numbers = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
+    # Single-precision vectors travel as they are, at half the size, and become doubles where they are compared.
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    numbers = vectors.select("vec_id", "label", F.col("embedding").cast(kind).alias("embedding"))
     sound = F.coalesce(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))

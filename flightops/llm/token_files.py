@@ -45,7 +45,7 @@ class EliasFano:
 
     The low bits of each number stand side by side. The high parts stand in
     unary: number i sets bit ``high + i``. ``select`` finds set bits through
-    the count of those before each 64-byte block.
+    the count of those before each 64-byte block, and decodes no others.
     """
 
     HEAD = struct.Struct("<3Q")
@@ -69,22 +69,20 @@ class EliasFano:
         packed = np.packbits(high, bitorder="little").tobytes()
         return cls.HEAD.pack(n, low_bits, len(packed)) + packed + np.packbits(low.astype("u1").ravel(), bitorder="little").tobytes()
 
-    def select(self, at: int) -> int:
-        """Number ``at``, from one block of high bits and its own low bits."""
-        if not 0 <= at < self.n:
-            raise IndexError(at)
-        block = int(np.searchsorted(self.before, at, "right")) - 1
-        bits = np.unpackbits(self.high[64 * block : 64 * block + 64], bitorder="little")
-        high = 512 * block + int(np.flatnonzero(bits)[at - self.before[block]]) - at
-        first, last = at * self.low_bits, (at + 1) * self.low_bits
-        low = int.from_bytes(self.low[first // 8 : (last + 7) // 8].tobytes(), "little") >> first % 8
-        return high << self.low_bits | low & (1 << self.low_bits) - 1
-
-    def numbers(self) -> np.ndarray:
-        """All numbers in order."""
-        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(self.n)
-        low = np.unpackbits(self.low, count=self.n * self.low_bits, bitorder="little").reshape(self.n, self.low_bits)
-        return (high.astype("u8") << np.uint64(self.low_bits)) + low @ (np.uint64(1) << np.arange(self.low_bits, dtype="u8"))
+    def select(self, first: int, last: int) -> np.ndarray:
+        """Numbers ``first`` to ``last`` - 1, from the blocks of high bits that hold them and their own low bits."""
+        if not 0 <= first <= last <= self.n:
+            raise IndexError(f"{first} to {last} of {self.n}")
+        if first == last:
+            return np.zeros(0, "u8")
+        blocks = np.searchsorted(self.before, [first, last - 1], "right") - 1
+        bits = np.unpackbits(self.high[64 * blocks[0] : 64 * blocks[1] + 64], bitorder="little")
+        ones = np.flatnonzero(bits)[first - self.before[blocks[0]] : last - self.before[blocks[0]]]
+        high = 512 * blocks[0] + ones - np.arange(first, last)
+        start, end = first * self.low_bits, last * self.low_bits
+        low = np.unpackbits(self.low[start // 8 : (end + 7) // 8], bitorder="little")[start % 8 :][: end - start]
+        return (high.astype("u8") << np.uint64(self.low_bits)) + low.reshape(last - first, self.low_bits) @ (
+            np.uint64(1) << np.arange(self.low_bits, dtype="u8"))
 
 
 def encode_file(doc_ids: list[int | None], ids: list[bytes]) -> bytes:
@@ -101,7 +99,7 @@ def encode_file(doc_ids: list[int | None], ids: list[bytes]) -> bytes:
 
 
 class TokenFile:
-    """The documents of one file. ``ids(i)`` reads a single document."""
+    """The documents of one file, read by their place in it."""
 
     def __init__(self, data: bytes):
         magic, self.documents, self.without_id, self.n_ids, width, least, docs, ends = HEADER.unpack_from(data)
@@ -112,11 +110,18 @@ class TokenFile:
         self.docs, self.ends = EliasFano(data[at : at + docs]), EliasFano(data[at + docs : at + docs + ends])
         self.array = np.frombuffer(data, f"<u{width}", self.n_ids, at + docs + ends)
 
-    def doc_ids(self) -> list[int | None]:
-        return [None] * self.without_id + [self.least + d for d in self.docs.numbers().tolist()]
+    def doc_ids(self, first: int, last: int) -> list[int | None]:
+        known = self.docs.select(max(first - self.without_id, 0), max(last - self.without_id, 0))
+        return [None] * (last - first - len(known)) + [self.least + d for d in known.tolist()]
+
+    def bounds(self, first: int, last: int) -> np.ndarray:
+        """Where documents ``first`` to ``last`` - 1 start, and where the last of them ends."""
+        ends = self.ends.select(max(first - 1, 0), last).astype("i8")
+        return ends if first else np.append(0, ends)
 
     def ids(self, at: int) -> np.ndarray:
-        return self.array[self.ends.select(at - 1) if at else 0 : self.ends.select(at)].astype("<u4")
+        start, end = self.bounds(at, at + 1)
+        return self.array[start:end].astype("<u4")
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: int = 2, ids_per_file: int = IDS_PER_FILE) -> None:
@@ -168,13 +173,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for task, turn, data in batch.itertuples(index=False):
                 file = TokenFile(data)
-                ends = [0, *file.ends.numbers().tolist()]
-                docs = [None if d is None else str(d) for d in file.doc_ids()]
                 for at in range(0, file.documents, 1000):
-                    spans = list(zip(ends[at : at + 1000], ends[at + 1 : at + 1001]))
+                    last = min(at + 1000, file.documents)
+                    bounds = file.bounds(at, last)
                     yield pd.DataFrame({
-                        "doc_id": docs[at : at + 1000], "_task": task, "_turn": turn, "_before": [a for a, _ in spans],
-                        "n_tokens": [b - a for a, b in spans], "ids": [file.array[a:b].astype("<u4").tobytes() for a, b in spans]})
+                        "doc_id": [None if d is None else str(d) for d in file.doc_ids(at, last)], "_task": task, "_turn": turn,
+                        "_before": bounds[:-1], "n_tokens": np.diff(bounds),
+                        "ids": [file.array[a:b].astype("<u4").tobytes() for a, b in zip(bounds, bounds[1:])]})
 
     found = files.mapInPandas(unpack, "doc_id string, _task bigint, _turn bigint, _before bigint, n_tokens bigint, ids binary")
     # The checksum is taken before the join, which then needs no ids if the caller doesn't.

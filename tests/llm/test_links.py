@@ -19,6 +19,11 @@ def test_rounded_products_miss_no_pair():
     assert set(zip(*similar_pairs(x, x[:90], 0.93))) == set(zip(*np.nonzero(unit @ unit[:90].T >= 0.93)))
 
 
+def test_very_large_and_small_numbers_keep_their_angles():
+    x = np.array([[3e200, 4e200], [3e-200, 4e-200], [4.0, -3.0]])
+    assert set(zip(*similar_pairs(x, x, 0.93))) == {(0, 0), (0, 1), (1, 0), (1, 1), (2, 2)}
+
+
 def test_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_links, "SLOT_ROWS", 40)  # several tiles
     rng = np.random.default_rng(2)

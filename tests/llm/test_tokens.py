@@ -59,16 +59,19 @@ def test_pieces_are_powers_of_two_and_hold_every_id_once(spark):
 @pytest.mark.parametrize("numbers", [[], [0], [5], [0, 0, 0], [3, 3, 9, 10**12], list(range(0, 9000, 7)), [2**40] * 700])
 def test_elias_fano_round_trip(numbers):
     coded = EliasFano(EliasFano.encode(np.array(numbers, "u8")))
-    assert coded.numbers().tolist() == numbers
-    assert [coded.select(i) for i in range(len(numbers))] == numbers
+    assert coded.select(0, len(numbers)).tolist() == numbers
+    assert [coded.select(i, i + 1).tolist() for i in range(len(numbers))] == [[n] for n in numbers]
+    for first in range(0, len(numbers), 97):
+        assert coded.select(first, min(first + 600, len(numbers))).tolist() == numbers[first : first + 600]
     with pytest.raises(IndexError):
-        coded.select(len(numbers))
+        coded.select(0, len(numbers) + 1)
 
 
 def test_a_file_finds_single_documents():
     docs = [np.arange(n, dtype="<u4") for n in (3, 0, 70_000)]
     file = TokenFile(encode_file([None, -5, 8], [d.tobytes() for d in docs]))
-    assert file.doc_ids() == [None, -5, 8]
+    assert file.doc_ids(0, 3) == [None, -5, 8] and file.doc_ids(1, 2) == [-5] and file.doc_ids(0, 1) == [None]
+    assert file.bounds(0, 3).tolist() == [0, 3, 3, 70_003] and file.bounds(2, 3).tolist() == [3, 70_003]
     assert all((file.ids(i) == d).all() for i, d in enumerate(docs))
 
 
