@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,15 @@ from flightops.sources import written
 
 # Bytes of text that are aligned together, unless one text is longer.
 BYTES_TOGETHER = 1 << 20
-# Words remembered by one Python worker for each tokenizer.
-WORDS_REMEMBERED = 300_000
+# Words remembered by one Python worker, and links of tokens in them; beyond either, the memory starts afresh.
+WORDS_REMEMBERED, LINKS_REMEMBERED = 300_000, 3_000_000
+# Words after a blank that are encoded as one text by the byte-level tokenizer.
+WORDS_TOGETHER = 100
 # Links more frequent than one in this many are joined by broadcast: there are fewer of them.
 FREQUENT = 100_000
 CUT = "\x01"
-# Texts with runs of white space, or with the character that marks cuts, are not cut.
-UNCUT = re.compile(rf"\s\s|{CUT}")
+RUN = re.compile(r"\s\s")
+BETWEEN = re.compile(r"(?<=\S)([ \n])(?=\S)")
 
 ALIGNED = pa.schema([
     ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
@@ -42,38 +45,41 @@ ALIGNED_COLUMNS = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_li
                    "groups string, links array<bigint>, times array<int>")
 
 
+def words_of(text: str) -> list[str]:
+    """Cut a text where both kinds of tokenizer start a word.
+
+    A blank or a line end between two other characters starts one, and the line end
+    stands alone. Runs of white space stay with the words around them. A text that has
+    the character that marks cuts is left whole.
+    """
+    if CUT in text:
+        return [text]
+    if RUN.search(text):
+        return BETWEEN.sub(lambda m: f"{CUT} " if m[1] == " " else f"{CUT}\n{CUT}", text).split(CUT)
+    return text.replace("\n", f"{CUT}\n{CUT}").replace(" ", f"{CUT} ").strip(CUT).split(CUT)
+
+
 class WordEncoder:
-    """Token ids of texts with a blank before them, each distinct word encoded once.
+    """Token ids of words, as they are in a text with a blank before it.
 
-    ``encode`` gives the ids of texts that start with a blank or a line end, or
-    continue a line. ``token_bytes`` holds the bytes of every id. A blank or a
-    line end between two words starts a word for both kinds of tokenizer, so
-    texts are cut there; texts with runs of white space are encoded as a whole.
+    ``encode`` gives the ids of words that start with a blank or a line end, or
+    continue a line. ``token_bytes`` holds the bytes of every id. Without ``cuts``,
+    tokens may reach across words, and texts must be encoded as a whole.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], token_bytes: list[bytes], cuts: bool = True):
         self.encode, self.token_bytes, self.cuts = encode, token_bytes, cuts
         self.length = np.array([len(b) for b in token_bytes])
-        self.known: dict[str, bytes | None] = {"": b""}
 
-    def _checked(self, texts: list[str]) -> Iterator[bytes | None]:
-        """The ids of each text, or None where their bytes are not those of the text."""
-        for text, ids in zip(texts, self.encode(texts)):
-            same = b"".join(map(self.token_bytes.__getitem__, ids)) == text.encode("utf-8", "surrogatepass")
-            yield np.array(ids, "<u4").tobytes() if same else None
+    def checked(self, words: list[str]) -> list[list[int] | None]:
+        """The ids of each word, or None where their bytes are not those of the word."""
+        return [ids if b"".join(map(self.token_bytes.__getitem__, ids)) == word.encode("utf-8", "surrogatepass") else None
+                for word, ids in zip(words, self.encode(words))]
 
     def ids(self, text: str) -> np.ndarray | None:
-        text = " " + text
-        if not self.cuts or UNCUT.search(text):
-            found = list(self._checked([text]))
-        else:
-            words = text.replace("\n", f"{CUT}\n{CUT}").replace(" ", f"{CUT} ").split(CUT)
-            if len(self.known) > WORDS_REMEMBERED:
-                self.known = {"": b""}
-            new = [w for w in set(words) if w not in self.known]
-            self.known.update(zip(new, self._checked(new)))
-            found = [self.known[w] for w in words]
-        return None if None in found else np.frombuffer(b"".join(found), "<u4").astype("i8")
+        """The ids of a whole text, or None if the tokenizer alters it."""
+        found = self.checked(words_of(" " + text) if self.cuts else [" " + text])
+        return None if None in found else np.array(list(chain.from_iterable(found)), "i8")
 
 
 @lru_cache(maxsize=1)
@@ -87,7 +93,28 @@ def byte_level_encoder(path: str) -> WordEncoder:
     byte_of = {c: ord(c) if ord(c) < 256 else others[at - len(letters)] for at, c in enumerate(letters, len(others))}
     pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
     token_bytes = [bytes(byte_of.get(c, 32) for c in piece) for piece in pieces]
-    return WordEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], token_bytes)
+    length = [len(b) for b in token_bytes]
+    one_word = re.compile(r" \S+").fullmatch
+
+    def encode_apart(words: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode(words: list[str]) -> list[list[int]]:
+        """Many words after blanks are encoded as one text, and parted where their bytes end."""
+        plain = [w for w in words if one_word(w)]
+        known = {}
+        for some in (plain[at : at + WORDS_TOGETHER] for at in range(0, len(plain), WORDS_TOGETHER)):
+            ids = encode_apart(["".join(some)])[0]
+            token_at = dict(zip(accumulate(map(length.__getitem__, ids)), range(1, len(ids) + 1)))
+            ends = [token_at.get(end) for end in accumulate(len(w.encode("utf-8", "surrogatepass")) for w in some)]
+            # A tokenizer that changes the length of a word gives no such places.
+            parts = encode_apart(some) if None in ends or ends[-1] != len(ids) else [ids[a:b] for a, b in zip([0, *ends], ends)]
+            known.update(zip(some, parts))
+        rest = [w for w in words if w not in known]
+        known.update(zip(rest, encode_apart(rest)))
+        return [known[w] for w in words]
+
+    return WordEncoder(encode, token_bytes)
 
 
 @lru_cache(maxsize=1)
@@ -127,13 +154,87 @@ def coalesce(starts_a: np.ndarray, ends_a: np.ndarray, starts_b: np.ndarray, end
     return group, a[both], b[both] - n
 
 
-def written_groups(ids: np.ndarray, group: np.ndarray, of_b: np.ndarray, names: list[str]) -> str:
-    """Groups as text: ids of A, a bar, ids of B; groups are parted by semicolons."""
-    order = np.lexsort((of_b, group))
-    mark = np.zeros(len(ids), "i8")  # a comma
-    mark[1:][np.diff(of_b[order].astype("i8")) > 0] = 1
-    mark[1:][np.diff(group[order]) > 0] = 2
-    return "".join(map(names.__getitem__, (ids[order] + mark * (len(names) // 3)).tolist()))[1:]
+def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists in a row, and how many each list has."""
+    return np.array(list(chain.from_iterable(lists)), "i8"), np.array(list(map(len, lists)), "i8")
+
+
+class WordAligner:
+    """Alignments of texts, put together from those of their words.
+
+    Both tokenizers have a cut between two words, so groups and links stay inside
+    words, and each distinct word is aligned once.
+    """
+
+    def __init__(self, one: WordEncoder, two: WordEncoder):
+        self.one, self.two = one, two
+        self.top = max(len(one.length), len(two.length))
+        # Ids after a comma, a bar and a semicolon, and at the start of a word.
+        self.names = [f"{mark}{i}" for mark in ",|;\n" for i in range(self.top)]
+        self.forget()
+
+    def forget(self) -> None:
+        # Word number i has the links from ends[i] to ends[i + 1]. Number 0 is for words that a tokenizer alters.
+        self.known: dict[str, int] = {}
+        self.groups = [""]
+        self.sizes = np.zeros((1, 4), "i8")  # tokens of A and of B, groups, links
+        self.links, self.ends = np.zeros(0, "i8"), np.zeros(2, "i8")
+
+    def learn(self, words: list[str]) -> None:
+        both = list(zip(words, self.one.checked(words), self.two.checked(words)))
+        self.known.update((word, 0) for word, a, b in both if a is None or b is None)
+        both = [found for found in both if found[1] is not None and found[2] is not None]
+        if not both:
+            return
+        words, ids_a, ids_b = zip(*both)
+        (a, n_a), (b, n_b) = flat(ids_a), flat(ids_b)
+        ends_a, ends_b = np.cumsum(self.one.length[a]), np.cumsum(self.two.length[b])
+        group, of_a, of_b = coalesce(ends_a - self.one.length[a], ends_a, ends_b - self.two.length[b], ends_b)
+        first = np.cumsum(n_a) - n_a
+        n_links = np.bincount(np.repeat(np.arange(len(words)), n_a)[of_a], minlength=len(words))
+        n_groups = np.diff(np.append(group[first], group.max() + 1))
+
+        # Sorted by group, the tokens of A in each come before those of B.
+        side = np.arange(len(group)) >= len(a)
+        order = np.lexsort((side, group))
+        mark = np.zeros(len(group), "i8")
+        mark[1:][np.diff(side[order].astype("i8")) > 0] = 1
+        mark[1:][np.diff(group[order]) > 0] = 2
+        starts = np.zeros(len(group), bool)
+        starts[first] = True
+        mark[starts[order]] = 3
+        text = "".join(map(self.names.__getitem__, (np.append(a, b)[order] + mark * self.top).tolist()))
+
+        self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += text[1:].split("\n")
+        self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, n_groups, n_links], axis=1)])
+        self.ends = np.concatenate([self.ends, len(self.links) + np.cumsum(n_links)])
+        self.links = np.concatenate([self.links, a[of_a] << 32 | b[of_b]])
+
+    def align(self, texts: list[str]) -> Iterator[tuple]:
+        """For each text the columns of ``ALIGNED`` after the first."""
+        if len(self.known) > WORDS_REMEMBERED or len(self.links) > LINKS_REMEMBERED:
+            self.forget()
+        cuts = self.one.cuts and self.two.cuts
+        parted = [(words_of(" " + text) if cuts else [" " + text]) if text else [] for text in texts]
+        if new := [word for word in set(chain.from_iterable(parted)) if word not in self.known]:
+            self.learn(new)
+        for words in parted:
+            numbers = list(map(self.known.__getitem__, words))
+            if not numbers or 0 in numbers:
+                yield 0, 0, 0, 0, "", [], []
+                continue
+            at = np.array(numbers)
+            sizes = self.sizes[at]
+            n = sizes[:, 3]
+            links = self.links[np.repeat(self.ends[at + 1] - np.cumsum(n), n) + np.arange(n.sum())]
+            yield *sizes.sum(axis=0).tolist(), ";".join(map(self.groups.__getitem__, numbers)), *np.unique(links, return_counts=True)
+
+
+@lru_cache(maxsize=1)
+def word_aligner(byte_tokenizer: str, piece_tokenizer: str) -> WordAligner:
+    """One aligner for each Python worker."""
+    return WordAligner(byte_level_encoder(byte_tokenizer), sentence_piece_encoder(piece_tokenizer))
 
 
 def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataFrame:
@@ -152,22 +253,11 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, two = byte_level_encoder(byte_tokenizer), sentence_piece_encoder(piece_tokenizer)
-        top = max(len(one.length), len(two.length))
-        names = [f"{mark}{i}" for mark in ",|;" for i in range(top)]
+        aligner = word_aligner(byte_tokenizer, piece_tokenizer)
         for part in (part for batch in batches for part in small_slices(batch, BYTES_TOGETHER)):
-            rows = []
-            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                a, b = (one.ids(text), two.ids(text)) if text else (None, None)
-                if a is None or b is None:
-                    rows.append((doc_id, 0, 0, 0, 0, "", [], []))
-                    continue
-                ends_a, ends_b = np.cumsum(one.length[a]), np.cumsum(two.length[b])
-                group, of_a, of_b = coalesce(ends_a - one.length[a], ends_a, ends_b - two.length[b], ends_b)
-                links, times = np.unique(a[of_a] << 32 | b[of_b], return_counts=True)
-                groups = written_groups(np.append(a, b), group, np.arange(len(group)) >= len(a), names)
-                rows.append((doc_id, len(a), len(b), int(group.max()) + 1, len(of_a), groups, links, times.astype("i4")))
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), ALIGNED.types)], schema=ALIGNED)
+            columns = zip(*aligner.align(part["text"].to_pylist()))
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], *(pa.array(column, kind) for column, kind in zip(columns, ALIGNED.types[1:]))], schema=ALIGNED)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(align, ALIGNED_COLUMNS)

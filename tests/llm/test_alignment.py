@@ -43,6 +43,18 @@ def test_texts_that_a_tokenizer_alters_have_no_tokens(paths):
     assert byte_level_encoder(paths[0]).ids("a ▁ b") is not None
 
 
+def test_each_word_of_many_texts_is_encoded_once(paths, monkeypatch):
+    aligner = token_alignment.WordAligner(byte_level_encoder(paths[0]), sentence_piece_encoder(paths[1]))
+    seen = []
+    for side in (aligner.one, aligner.two):
+        monkeypatch.setattr(side, "encode", lambda words, encode=side.encode: seen.append(sorted(words)) or encode(words))
+    texts = [f"the word{at % 3} here\n\nand the word{at % 2}\nthere" for at in range(50)]
+    rows = list(aligner.align(texts)) + list(aligner.align(texts))
+    words = sorted({" the", *(f" word{x}" for x in range(2)), " word2", "\n", "there", " here\n\nand"})
+    assert seen == [words, words]
+    assert len(rows) == 100 and all(len(row[4].split(";")) == row[2] > 0 for row in rows)
+
+
 def test_intervals_with_gaps_and_overlaps():
     # A covers 0-4, 4-6, 9-10; B covers 0-2, 2-6, 7-8, 9-10.
     group, a, b = coalesce(np.array([0, 4, 9]), np.array([4, 6, 10]), np.array([0, 2, 7, 9]), np.array([2, 6, 8, 10]))
