@@ -9,7 +9,7 @@ row of the first finds the nearest row of the second.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightops.sources.tables import written
@@ -17,13 +17,19 @@ from flightops.sources.tables import written
 
 def _carried(rows: DataFrame, out: str, keys: list[str], order_by: list[str], value: Column, after: bool) -> DataFrame:
     pick, either = (F.min, F.least) if after else (F.max, F.greatest)
-    span = (1, Window.unboundedFollowing) if after else (Window.unboundedPreceding, -1)
+
+    def passed(keys: list[str], order_by: list[str]) -> WindowSpec:
+        # A frame that grows takes one step a row, one that shrinks is aggregated anew
+        # for every row. So to look ahead, the order is turned round.
+        order = [F.col(c).desc() if after else F.col(c).asc() for c in order_by]
+        return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
     # Written out, because the ranges come from a sample and must not change between the two steps.
     ranges = written(rows.withColumn("_value", value).repartitionByRange(*keys, *order_by)
                      .withColumn("_range", F.spark_partition_id()), "ranges")
-    inside = pick("_value").over(Window.partitionBy("_range", *keys).orderBy(*order_by).rowsBetween(*span))
+    inside = pick("_value").over(passed(["_range", *keys], order_by))
     beyond = ranges.groupBy("_range", *keys).agg(pick("_value").alias("_value")).select(
-        "_range", *keys, pick("_value").over(Window.partitionBy(*keys).orderBy("_range").rowsBetween(*span)).alias("_beyond"))
+        "_range", *keys, pick("_value").over(passed(keys, ["_range"])).alias("_beyond"))
     beyond = beyond.where(F.col("_beyond").isNotNull())
     return ranges.withColumn("_inside", inside).join(beyond, ["_range", *keys], "left").withColumn(
         out, either("_inside", "_beyond")).drop("_value", "_range", "_inside", "_beyond")

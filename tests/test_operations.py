@@ -27,6 +27,13 @@ def test_looking_along_an_order_equals_brute_force(spark, after):
     assert len(found) == len(rows) and {r["at"]: r["out"] for r in found} == expected
 
 
+@pytest.mark.parametrize("look", [ordering.least_after, ordering.greatest_before])
+def test_no_row_reads_all_rows_after_it(spark, look):
+    rows = spark.range(9).selectExpr("id % 2 AS k", "id AS at", "id AS v")
+    plan = look(rows, "out", ["k"], ["at"], rows["v"])._jdf.queryExecution().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def check_roster(rows, times, staff, crew):
     """``times``: flight to (departs, arrives); ``staff``: employee to position."""
     assert Counter((r["flight_code"], r["place"]) for r in rows) == Counter((f, p + 1) for f in times for p in range(sum(crew.values())))
