@@ -17,6 +17,7 @@ from flightops.operators.integrity import (
     check_columns,
     check_foreign_key,
     check_unique,
+    growing,
 )
 
 EMPLOYEE_REQUIRED = ["first_name", "last_name", "salary"]
@@ -41,7 +42,7 @@ def employee_verdicts(new: DataFrame, first_id: int) -> DataFrame:
     checked = check_employee_columns(new)
     accepted = checked.where(F.col("reject_reason").isNull()).select("row_id")
     ids = assign_ids(accepted, "employee_id", ["row_id"], first_id)
-    return checked.join(ids, "row_id", "left").withColumn(
+    return checked.join(growing(ids), "row_id", "left").withColumn(
         "status", F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
     )
 
@@ -52,7 +53,7 @@ def crew_checks(requests: DataFrame, flights: DataFrame, employees: DataFrame,
     ``unknown_employee``, then ``duplicate_key`` for a pair seen at a lower
     row_id or already in ``stored_crews``; and ``first_row_id``, the lowest
     row_id of the pair."""
-    found = check_foreign_key(requests, flights, ["flight_code"], "_flight_found")
+    found = check_foreign_key(requests, growing(flights), ["flight_code"], "_flight_found")
     found = check_foreign_key(found, employees, ["employee_id"], "_employee_found")
     found = check_unique(found, CREW_PAIR, "row_id", "first_row_id", stored_crews)
     reason = (
@@ -70,7 +71,7 @@ def crew_verdicts(requests: DataFrame, flights: DataFrame, employees: DataFrame,
     checked = crew_checks(requests, flights, employees, stored_crews)
     accepted = checked.where(F.col("reject_reason").isNull()).select("row_id")
     ids = assign_ids(accepted, "flight_crew_id", ["row_id"], first_id)
-    return checked.join(ids, "row_id", "left").withColumn(
+    return checked.join(growing(ids), "row_id", "left").withColumn(
         "status", F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
     )
 
@@ -91,7 +92,7 @@ def crew_duplicate_keys(requests: DataFrame) -> DataFrame:
 
 def crew_orphans(requests: DataFrame, flights: DataFrame, employees: DataFrame) -> DataFrame:
     """Crew rows naming a flight or an employee that is not stored."""
-    found = check_foreign_key(requests, flights, ["flight_code"], "_flight_found")
+    found = check_foreign_key(requests, growing(flights), ["flight_code"], "_flight_found")
     found = check_foreign_key(found, employees, ["employee_id"], "_employee_found")
     missing_flight = F.col("flight_code").isNotNull() & ~F.col("_flight_found")
     missing_employee = F.col("employee_id").isNotNull() & ~F.col("_employee_found")

@@ -8,7 +8,8 @@ exchange the job needs is visible.
 
 import pytest
 
-from flightops.operators.booking import round_trip_checks
+from flightops.operators.booking import round_trip_checks, with_route_check
+from flightops.operators.staff import crew_orphans
 from flightops.sources import read_table
 
 from .conftest import data_dir
@@ -178,3 +179,11 @@ def test_passenger_lists_stay_out_of_exchanges(spark):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert moved and not any("manifest" in columns for columns in moved)
+
+
+def test_loads_never_broadcast_the_flights(spark):
+    requests, crews, flights, schedules, employees = (
+        read_table(spark, data_dir("sf0.001"), n) for n in ("booking_requests", "crew_requests", "flights", "flight_schedules", "employees"))
+    routes = with_route_check(requests, flights, schedules)._jdf.queryExecution().sparkPlan().toString()
+    orphans = crew_orphans(crews, flights, employees)._jdf.queryExecution().sparkPlan().toString()
+    assert routes.count("SortMergeJoin [") == 2 and orphans.count("SortMergeJoin [flight_code") == 1
