@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightops.operators.booking import leg_routes
@@ -104,18 +106,37 @@ def offer_return_flights(bookings: DataFrame, passengers: DataFrame, flights: Da
         "booking_number", "party", F.col("next_code").alias("return_code"), F.col("next_departs_at").alias("departs_at"))
 
 
+def _take_seats(asking: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
+    """Move bookings, the smallest parties first, each to the first of ``offers``
+    from its ``next_code`` on that still has room."""
+    offers = offers.sort_values("_place")
+    codes, vacant = offers["flight_code"].tolist(), offers["vacant"].to_numpy(copy=True)
+    place = {code: n for n, code in enumerate(codes)}
+    moved = []
+    asking = asking.sort_values(["party", "booking_number"])
+    for number, party, code in zip(*(asking[c].tolist() for c in ("booking_number", "party", "next_code"))):
+        room = np.flatnonzero(vacant[place[code]:] >= party)
+        if len(room):
+            found = place[code] + int(room[0])
+            vacant[found] -= party
+            moved.append((number, codes[found], party))
+    return pd.DataFrame(moved, columns=["booking_number", "new_code", "party"], dtype="int64")
+
+
 def rebook_grounded_flights(bookings: DataFrame, passengers: DataFrame, flights: DataFrame, departures: DataFrame,
-                            schedules: DataFrame, seats: DataFrame) -> DataFrame:
+                            schedules: DataFrame, seats: DataFrame, at_once: int = 1000) -> DataFrame:
     """Move the bookings of flights without an aircraft, or with one that has no
     seats: booking_number, flight_code, ``party`` and new_code.
 
     new_code is the earliest flight on the route, departing no earlier than the
     booked one, that has room for the whole party after all moves; NULL if there is none.
 
-    In rounds, every booking asks for the next flight with room, and each flight
-    takes the smallest parties that asked for it until one no longer fits. Nobody it turns
-    away could fit later, so there are as many rounds as the most flights that fill up
-    before one booking's eyes.
+    The flights of a route are cut into stretches of ``at_once`` flights in order of
+    departure. In rounds, every booking asks for the next flight with room, and the
+    stretch that holds it seats those who asked one after another. Seats only get
+    fewer, so nobody it turns away could fit there later, and there are only as many rounds
+    as the most stretches that fill up before one booking's eyes. A task sees one
+    stretch and no more people than it has seats.
     """
     seating = flight_occupancy(flights, seats, passengers, bookings).select("flight_code", "seats", "vacant")
     legs = leg_routes(flights, schedules).where(F.col("origin").isNotNull()).join(departures, "flight_code").where(F.col("departs_at").isNotNull())
@@ -124,23 +145,28 @@ def rebook_grounded_flights(bookings: DataFrame, passengers: DataFrame, flights:
     moved = bookings.select("booking_number", "flight_code").join(grounded, "flight_code").join(party_sizes(passengers), "booking_number", "left")
     moved = written(moved.select("booking_number", "flight_code", F.coalesce("party", F.lit(0)).cast("bigint").alias("party"),
                                  "origin", "destination", F.col("departs_at").alias("ready_at")), "bookings-to-move")
+    route = ["origin", "destination"]
+    offers = written(total_before(offers.drop("seats"), "_place", [*route, "departs_at", "flight_code"]).withColumn(
+        "_stretch", F.floor(F.col("_place") / at_once)), "offers")
+    stretch = [*route, "_stretch"]
     left, placed = moved.where(F.col("origin").isNotNull()), []
     while True:
         answers = next_flights_with_room(left.drop("booking_number").distinct(), offers).where(F.col("next_code").isNotNull())
-        asking = written(total_before(left.join(answers, ["flight_code", "party"]), "_turn", ["next_code", "party", "booking_number"]), "bookings-asking")
+        asking = written(left.join(answers.drop("next_departs_at"), ["flight_code", "party"]).join(
+            offers.select(F.col("flight_code").alias("next_code"), "_stretch"), "next_code"), "bookings-asking")
         if asking.isEmpty():
             break
-        # One row per flight and party size.
-        sizes = asking.groupBy("next_code", "party").agg(F.count(F.lit(1)).alias("_asking"), F.min("_turn").alias("_first")).join(
-            offers.select(F.col("flight_code").alias("next_code"), "vacant"), "next_code")
-        smaller = Window.partitionBy("next_code").orderBy("party").rowsBetween(Window.unboundedPreceding, -1)
-        room = F.col("vacant") - F.coalesce(F.sum(F.col("party") * F.col("_asking")).over(smaller), F.lit(0))
-        fits = F.when(F.col("party") == 0, F.col("_asking")).otherwise(F.greatest(F.lit(0), F.least("_asking", F.floor(room / F.col("party")))))
-        sizes = written(sizes.select("next_code", "party", "_first", fits.alias("_fits")), "parties-taken")
-        asked = asking.join(sizes, ["next_code", "party"])
-        placed.append(written(asked.where(F.col("_turn") - F.col("_first") < F.col("_fits")).select("booking_number", F.col("next_code").alias("new_code")), "bookings-moved"))
-        left = written(asked.where(F.col("_turn") - F.col("_first") >= F.col("_fits")).select(*left.columns), "bookings-left")
-        taken = sizes.groupBy(F.col("next_code").alias("flight_code")).agg(F.sum(F.col("party") * F.col("_fits")).alias("_taken"))
+        # Nobody in it: any flight has room, and no seat is used up.
+        placed.append(asking.where(F.col("party") == 0).select("booking_number", F.col("next_code").alias("new_code")))
+        queue = written(total_before(asking.where(F.col("party") > 0), "_before", [*stretch, "party", "booking_number"], F.col("party")), "queue")
+        room = offers.groupBy(*stretch).agg(F.sum("vacant").alias("_room")).join(queue.groupBy(*stretch).agg(F.min("_before").alias("_first")), stretch)
+        served = queue.join(room, stretch).where(F.col("_before") - F.col("_first") < F.col("_room")).select(*stretch, "booking_number", "party", "next_code")
+        asked = offers.join(room, stretch, "left_semi").select(*stretch, "flight_code", "vacant", "_place")
+        seated = written(served.groupBy(*stretch).cogroup(asked.groupBy(*stretch)).applyInPandas(
+            _take_seats, "booking_number bigint, new_code bigint, party bigint"), "bookings-moved")
+        placed.append(seated.select("booking_number", "new_code"))
+        left = written(queue.join(seated, "booking_number", "left_anti").select(*left.columns), "bookings-left")
+        taken = seated.groupBy(F.col("new_code").alias("flight_code")).agg(F.sum("party").alias("_taken"))
         offers = written(offers.join(taken, "flight_code", "left").withColumn("vacant", F.col("vacant") - F.coalesce("_taken", F.lit(0))).drop("_taken"), "offers")
     found = reduce(DataFrame.unionByName, placed) if placed else moved.select("booking_number", F.col("flight_code").alias("new_code")).limit(0)
     return moved.join(found, "booking_number", "left").select("booking_number", "flight_code", "party", "new_code")

@@ -186,3 +186,21 @@ def test_moved_bookings_are_written_under_their_new_flight(spark, tmp_path):
     new = {r["booking_number"]: r["new_code"] for r in rows if r["new_code"] is not None}
     assert new
     assert Counter(map(tuple, store.staged("rebooked/bookings").collect())) == Counter((b[0], new.get(b[0], b[1]), *b[2:]) for b in bookings)
+
+
+def test_many_full_flights_take_one_round(spark, monkeypatch):
+    seats = [(s, "TF-A", 1, "w") for s in range(3)]
+    flights = [(0, None, "FA1", None, None)] + [(c, None, "FA1", "TF-A", None) for c in range(1, 41)]
+    departs = {c: START + dt.timedelta(hours=c) for c in range(41)}
+    bookings = [(n, 0, None, None, None) for n in range(30)]
+    people = [(f"P{n}-{k}", None, None, None, n) for n in range(29) for k in range(2 + n % 2)]
+    tables = frames(spark, bookings=bookings, passengers=people, flights=flights, flight_departures=[(c, t, None) for c, t in departs.items()],
+                    flight_schedules=[(n, *r) for n, r in ROUTES.items()], aircraft_seats=seats)
+    asked = []
+    lookup = rebooking.next_flights_with_room
+    monkeypatch.setattr(rebooking, "next_flights_with_room", lambda *tables: asked.append(1) or lookup(*tables))
+    for at_once, rounds in ((1000, 2), (10, 4)):
+        asked.clear()
+        rows = rebooking.rebook_grounded_flights(*tables, at_once=at_once).collect()
+        check_moves(rows, bookings, people, flights, departs, ROUTES, seats)
+        assert all(r["new_code"] is not None for r in rows) and len(asked) <= rounds
