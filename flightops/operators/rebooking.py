@@ -14,13 +14,13 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightops.operators.booking import leg_routes
 from flightops.operators.integrity import broadcast_if_small, total_before
 from flightops.operators.ordering import least_after
-from flightops.operators.seating import flight_occupancy
+from flightops.operators.seating import booked_flights, different_rows, flight_occupancy
 from flightops.sources.tables import written
 
 PERSON = ["person_name", "person_id", "seat_id", "price_id"]
@@ -28,7 +28,7 @@ PERSON = ["person_name", "person_id", "seat_id", "price_id"]
 
 def party_sizes(passengers: DataFrame) -> DataFrame:
     """Per booking number the count of its different passenger rows, ``party``."""
-    return passengers.distinct().groupBy("booking_number").agg(F.count(F.lit(1)).alias("party"))
+    return different_rows(passengers).groupBy("booking_number").agg(F.count(F.lit(1)).alias("party"))
 
 
 def reseat_passengers(passengers: DataFrame, bookings: DataFrame, flights: DataFrame, seats: DataFrame) -> DataFrame:
