@@ -40,14 +40,14 @@ def reseat_passengers(passengers: DataFrame, bookings: DataFrame, flights: DataF
     keeps (``moved``), or NULL once the flight is full (``unseated``).
     """
     owner = broadcast_if_small(seats.select("seat_id", F.col("aircraft_id").alias("_owner")), source=seats)
-    people = passengers.distinct().join(bookings.select("booking_number", "flight_code"), "booking_number").join(
-        flights.select("flight_code", "aircraft_id"), "flight_code").join(owner, "seat_id", "left")
-    named = F.coalesce(F.col("_owner") == F.col("aircraft_id"), F.lit(False))
-    who = F.struct("booking_number", *PERSON)
+    people = different_rows(passengers).join(booked_flights(bookings, flights), "booking_number").join(owner, "seat_id", "left")
+    # Of those who name one seat in one booking, only the first can keep it.
+    first = F.row_number().over(Window.partitionBy("booking_number", "seat_id").orderBy(*PERSON)) == 1
+    named = F.coalesce(F.col("_owner") == F.col("aircraft_id"), F.lit(False)) & first
     people = written(people.withColumn("_named", named).drop("_owner"), "seated-people")
-    keepers = written(people.where("_named").groupBy("flight_code", "seat_id").agg(F.min(who).alias("_keeper")), "seat-keepers")
-    judged = people.join(keepers, ["flight_code", "seat_id"], "left").withColumn(
-        "_keeps", F.col("_named") & F.coalesce(who.eqNullSafe(F.col("_keeper")), F.lit(False))).drop("_keeper", "_named")
+    keepers = written(people.where("_named").groupBy("flight_code", "seat_id").agg(F.min("booking_number").alias("_keeper")), "seat-keepers")
+    judged = written(people.join(keepers, ["flight_code", "seat_id"], "left").withColumn(
+        "_keeps", F.col("_named") & F.coalesce(F.col("booking_number") == F.col("_keeper"), F.lit(False))).drop("_keeper", "_named"), "seats-judged")
 
     movers = written(total_before(judged.where(~F.col("_keeps")), "_turn", ["flight_code", "booking_number", *PERSON]), "people-to-move")
     wanted = movers.groupBy("flight_code", "aircraft_id").agg(F.min("_turn").alias("_first"), F.count(F.lit(1)).cast("int").alias("_movers"))

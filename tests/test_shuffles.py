@@ -42,3 +42,11 @@ def test_party_sizes_shuffle_once(tables):
     sizes = rebooking.party_sizes(tables["passengers"])
     assert shuffles(sizes) == [1]
     assert sorted(map(tuple, sizes.collect())) == [(1, 1), (2, 1), (9, 1)]
+
+
+def test_reseating_shuffles_people_once_before_they_are_judged(tables, monkeypatch):
+    steps, write = {}, rebooking.written
+    monkeypatch.setattr(rebooking, "written", lambda rows, name: steps.setdefault(name, shuffles(rows)) and None or write(rows, name))
+    rows = rebooking.reseat_passengers(*(tables[n] for n in ("passengers", "bookings", "flights", "aircraft_seats"))).collect()
+    assert steps["seated-people"] == [1]
+    assert sorted((r["booking_number"], r["outcome"]) for r in rows) == [(1, "kept"), (2, "moved")]
