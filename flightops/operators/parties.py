@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightops.operators.integrity import broadcast_if_small, total_before
-from flightops.operators.rebooking import PERSON
+from flightops.operators.rebooking import PERSON, party_sizes
+from flightops.operators.seating import booked_flights, different_rows
 from flightops.sources.tables import written
 
 
@@ -54,10 +55,9 @@ def seat_parties(parties: list[int], starts: list[int], lengths: list[int]) -> I
 def _seat_flights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for flights in batches:
         rows = []
-        for parties, firsts, starts, lengths in zip(*(flights[c] for c in ("parties", "firsts", "starts", "lengths"))):
-            for first, (seats, together) in zip(firsts, seat_parties(parties, starts, lengths)):
-                rows += [(first + at, seat, together) for at, seat in enumerate(seats)]
-        yield pd.DataFrame(rows, columns=["_person", "new_seat_id", "together"])
+        for parties, numbers, starts, lengths in zip(*(flights[c] for c in ("parties", "numbers", "starts", "lengths"))):
+            rows += [(number, seats, together) for number, (seats, together) in zip(numbers, seat_parties(parties, starts, lengths))]
+        yield pd.DataFrame(rows, columns=["booking_number", "_seats", "_together"])
 
 
 def seat_whole_parties(passengers: DataFrame, bookings: DataFrame, flights: DataFrame, seats: DataFrame) -> DataFrame:
@@ -68,18 +68,19 @@ def seat_whole_parties(passengers: DataFrame, bookings: DataFrame, flights: Data
     flight is full. ``together`` tells whether the whole party sits in one run; it is
     false only if parties of the same or larger size left no run long enough.
     """
-    people = passengers.distinct().join(bookings.select("booking_number", "flight_code"), "booking_number").join(
-        flights.select("flight_code", "aircraft_id"), "flight_code")
-    people = written(total_before(people, "_person", ["booking_number", *PERSON]), "people")
-    parties = people.groupBy("flight_code", "aircraft_id", "booking_number").agg(F.count(F.lit(1)).alias("party"), F.min("_person").alias("first"))
+    parties = party_sizes(passengers).join(booked_flights(bookings, flights), "booking_number")
     parties = written(total_before(parties.withColumn("_rank", -F.col("party")), "_served", ["flight_code", "_rank", "booking_number"], F.col("party")), "parties")
     # Of a flight, only parties that come before its seats run out.
     starts = parties.groupBy("flight_code").agg(F.min("_served").alias("_start"))
     maps = broadcast_if_small(seat_runs(seats), source=seats)
     seated = parties.join(starts, "flight_code").join(maps, "aircraft_id").where(F.col("_served") - F.col("_start") < F.col("seats"))
-    queue = F.sort_array(F.collect_list(F.struct("_rank", "booking_number", "party", "first")))
+    queue = F.sort_array(F.collect_list(F.struct("_rank", "booking_number", "party")))
     seated = seated.groupBy("flight_code", "aircraft_id").agg(queue.alias("_queue")).join(maps, "aircraft_id").select(
-        F.col("_queue.party").alias("parties"), F.col("_queue.first").alias("firsts"), "starts", "lengths")
-    given = written(seated.mapInPandas(_seat_flights, "_person bigint, new_seat_id bigint, together boolean"), "seats-given")
-    return people.join(given, "_person", "left").select(
-        *PERSON, "booking_number", "flight_code", "new_seat_id", F.coalesce("together", F.lit(False)).alias("together"))
+        F.col("_queue.party").alias("parties"), F.col("_queue.booking_number").alias("numbers"), "starts", "lengths")
+    given = written(seated.mapInPandas(_seat_flights, "booking_number bigint, _seats array<bigint>, _together boolean"), "seats-given")
+    # The n-th person of a party takes its n-th seat.
+    turn = F.row_number().over(Window.partitionBy("booking_number").orderBy(*PERSON))
+    people = different_rows(passengers).withColumn("_turn", turn)
+    return people.join(parties.select("booking_number", "flight_code").join(given, "booking_number", "left"), "booking_number").select(
+        *PERSON, "booking_number", "flight_code", F.get("_seats", F.col("_turn") - 1).alias("new_seat_id"),
+        F.coalesce("_together", F.lit(False)).alias("together"))

@@ -50,3 +50,9 @@ def test_reseating_shuffles_people_once_before_they_are_judged(tables, monkeypat
     rows = rebooking.reseat_passengers(*(tables[n] for n in ("passengers", "bookings", "flights", "aircraft_seats"))).collect()
     assert steps["seated-people"] == [1]
     assert sorted((r["booking_number"], r["outcome"]) for r in rows) == [(1, "kept"), (2, "moved")]
+
+
+def test_seating_parties_shuffles_people_once(tables):
+    seated = parties.seat_whole_parties(*(tables[n] for n in ("passengers", "bookings", "flights", "aircraft_seats")))
+    assert shuffles(seated) == [1]
+    assert sorted(r["new_seat_id"] for r in seated.collect()) == [1, 2]
