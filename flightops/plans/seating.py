@@ -29,7 +29,9 @@ def adjacent_seat_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def adjacent_seat_pairs_disjoint(spark: SparkSession, root: str) -> DataFrame:
-    pairs = seating.adjacent_seat_pairs(vacant_seats(spark, root), pairing="disjoint")
+    flights, seats, passengers, bookings = _tables(spark, root, "flights", "aircraft_seats", "passengers", "bookings")
+    vacant = seating.vacant_seat_lists(flights, seats, seating.occupied_seats(passengers, bookings))
+    pairs = seating.adjacent_seat_pairs(vacant, pairing="disjoint")
     return pairs.select("flight_code", "first_seat", "second_seat")
 
 

@@ -56,3 +56,10 @@ def test_seating_parties_shuffles_people_once(tables):
     seated = parties.seat_whole_parties(*(tables[n] for n in ("passengers", "bookings", "flights", "aircraft_seats")))
     assert shuffles(seated) == [1]
     assert sorted(r["new_seat_id"] for r in seated.collect()) == [1, 2]
+
+
+def test_vacant_seats_are_paired_without_a_sort(tables):
+    vacant = seating.vacant_seat_lists(tables["flights"], tables["aircraft_seats"], seating.occupied_seats(tables["passengers"], tables["bookings"]))
+    pairs = seating.adjacent_seat_pairs(vacant, pairing="disjoint")
+    assert "Window" not in plan_of(pairs)
+    assert [(r["first_seat"], r["second_seat"]) for r in pairs.collect()] == [(2, 3)]
