@@ -61,15 +61,18 @@ def cardholder_booking_history(bookings: DataFrame) -> DataFrame:
 def traveller_trip_counts(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per person id: passenger rows, distinct bookings, distinct flights of
     stored bookings and distinct names used."""
-    rows = passengers.where(F.col("person_id").isNotNull()).join(
+    # A booking has one flight. So rows are combined by booking, then by flight, then by
+    # person, instead of being copied for each of the distinct counts.
+    rows = passengers.where(F.col("person_id").isNotNull())
+    per_booking = rows.select("person_id", "booking_number").join(
         bookings.select("booking_number", "flight_code"), "booking_number", "left"
-    )
-    return rows.groupBy("person_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("booking_number").alias("bookings"),
-        F.countDistinct("flight_code").alias("flights"),
-        F.countDistinct("person_name").alias("names"),
-    )
+    ).groupBy("person_id", "booking_number", "flight_code").agg(F.count(F.lit(1)).alias("_rows"))
+    per_flight = per_booking.groupBy("person_id", "flight_code").agg(
+        F.sum("_rows").alias("_rows"), F.count("booking_number").alias("_bookings"))
+    trips = per_flight.groupBy("person_id").agg(
+        F.sum("_rows").alias("rows"), F.sum("_bookings").alias("bookings"), F.count("flight_code").alias("flights"))
+    names = rows.select("person_id", "person_name").distinct().groupBy("person_id").agg(F.count("person_name").alias("names"))
+    return trips.join(names, "person_id")
 
 
 def aircraft_utilization(flights: DataFrame) -> DataFrame:

@@ -58,6 +58,12 @@ def test_seating_parties_shuffles_people_once(tables):
     assert sorted(r["new_seat_id"] for r in seated.collect()) == [1, 2]
 
 
+def test_trips_are_counted_without_copying_rows(tables):
+    trips = reports.traveller_trip_counts(tables["passengers"], tables["bookings"])
+    assert "Expand" not in plan_of(trips)
+    assert sorted(map(tuple, trips.collect())) == [("A1", 2, 1, 1, 1), ("B1", 3, 2, 1, 2)]
+
+
 def test_vacant_seats_are_paired_without_a_sort(tables):
     vacant = seating.vacant_seat_lists(tables["flights"], tables["aircraft_seats"], seating.occupied_seats(tables["passengers"], tables["bookings"]))
     pairs = seating.adjacent_seat_pairs(vacant, pairing="disjoint")
