@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flightops.functions import duration_minutes, fold_trim, midnight, month_start
 from flightops.operators.admission import route_summary
 from flightops.operators.integrity import broadcast_if_small
-from flightops.operators.seating import flight_occupancy, passengers_on_flights
+from flightops.operators.seating import booked_flights, flight_occupancy, passengers_on_flights
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -222,9 +222,7 @@ def passenger_list_per_flight(flights: DataFrame, bookings: DataFrame, passenger
                               seats: DataFrame) -> DataFrame:
     """Every passenger row on a stored flight, with seat row and placement
     when the seat is on the flight's aircraft."""
-    on_flight = passengers.join(bookings.select("booking_number", "flight_code"), "booking_number").join(
-        flights.select("flight_code", "flight_date", "flight_number", "aircraft_id"), "flight_code"
-    )
+    on_flight = passengers.join(booked_flights(bookings, flights, "flight_date", "flight_number"), "booking_number")
     seat_map = broadcast_if_small(seats.select("seat_id", "aircraft_id", "seat_row", "seat_placement"),
                                   source=seats)
     return on_flight.join(seat_map, ["seat_id", "aircraft_id"], "left").select(

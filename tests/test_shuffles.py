@@ -44,6 +44,12 @@ def test_party_sizes_shuffle_once(tables):
     assert sorted(map(tuple, sizes.collect())) == [(1, 1), (2, 1), (9, 1)]
 
 
+def test_passenger_list_shuffles_once(tables):
+    listed = reports.passenger_list_per_flight(*(tables[n] for n in ("flights", "bookings", "passengers", "aircraft_seats")))
+    assert shuffles(listed) == [1]
+    assert listed.count() == 3
+
+
 def test_reseating_shuffles_people_once_before_they_are_judged(tables, monkeypatch):
     steps, write = {}, rebooking.written
     monkeypatch.setattr(rebooking, "written", lambda rows, name: steps.setdefault(name, shuffles(rows)) and None or write(rows, name))
