@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightops.functions import BOOKING_KEY_COLS, booking_key, complete
 from flightops.operators.admission import route_summary
-from flightops.operators.integrity import broadcast_if_small
+from flightops.operators.integrity import broadcast_if_small, in_even_parts
 
 PASSENGER_COLUMNS = ["person_name", "person_id", "seat_id", "price_id", "booking_number"]
 
@@ -36,7 +36,9 @@ def orphan_passengers(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
 def double_booked_seats(passengers: DataFrame, bookings: DataFrame) -> DataFrame:
     """(flight, seat) pairs with two or more distinct holders; a holder is a
     distinct (booking_number, person_name, person_id), NULL a value."""
-    held = passengers.where(F.col("seat_id").isNotNull()).join(
+    seated = passengers.where(F.col("seat_id").isNotNull() & F.col("booking_number").isNotNull()).select(
+        "booking_number", "seat_id", "person_name", "person_id")
+    held = in_even_parts(seated, passengers, "booking_number").join(
         bookings.where(F.col("flight_code").isNotNull()).select("booking_number", "flight_code"), "booking_number"
     )
     holders = held.select("flight_code", "seat_id", "booking_number", "person_name", "person_id").distinct()

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from flightops.operators import parties, rebooking, reports, seating
+from flightops.operators import audits, parties, rebooking, reports, seating
+from flightops.operators.integrity import in_even_parts
 from flightops.sources import SCHEMAS
 
 
@@ -75,3 +76,17 @@ def test_vacant_seats_are_paired_without_a_sort(tables):
     pairs = seating.adjacent_seat_pairs(vacant, pairing="disjoint")
     assert "Window" not in plan_of(pairs)
     assert [(r["first_seat"], r["second_seat"]) for r in pairs.collect()] == [(2, 3)]
+
+
+def test_parts_grow_in_number_with_the_rows(spark):
+    rows = spark.range(1000).selectExpr("id % 500 AS k")
+    parts = in_even_parts(rows, rows, "k", rows_per_part=50)
+    assert parts.rdd.getNumPartitions() == 20
+    found = parts.selectExpr("k", "spark_partition_id() AS part").groupBy("k").agg({"part": "min", "*": "count"}).collect()
+    assert len(found) == 500 and {r["count(1)"] for r in found} == {2}
+
+
+def test_holders_of_seats_are_compared_in_even_parts(tables):
+    held = audits.double_booked_seats(tables["passengers"], tables["bookings"])
+    assert "REPARTITION_BY_NUM" in plan_of(held)
+    assert sorted(map(tuple, held.collect())) == [(7, 1, 2)]
