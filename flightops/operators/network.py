@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightops.operators.admission import route_summary
-from flightops.operators.integrity import broadcast_if_small
+from flightops.operators.integrity import broadcast_if_small, in_even_parts
 from flightops.sources.tables import written
 
 
@@ -132,13 +132,14 @@ def connected_components(links: DataFrame, left: str, right: str, one_task_links
     return found.select(F.col("_u").alias("id"), F.col("_to").alias("component"))
 
 
-def travel_party_components(passengers: DataFrame) -> DataFrame:
+def travel_party_components(passengers: DataFrame, large_party: int = 100_000) -> DataFrame:
     """Connected components of person ids linked by sharing a booking.
 
     Ids are numbered, each booking links its ids with the least of them, and
     ``connected_components`` does the rest. ``component`` is the least person
     id of the party and ``size`` the number of ids in it; an id without a
-    booking is a party of its own.
+    booking is a party of its own. Parties of more than ``large_party`` ids
+    are named without bringing their people together.
     """
     seats = passengers.where(F.col("person_id").isNotNull()).select("person_id", "booking_number")
     people = written(
@@ -146,10 +147,17 @@ def travel_party_components(passengers: DataFrame) -> DataFrame:
     booked = written(
         seats.where(F.col("booking_number").isNotNull()).distinct().join(people, "person_id")
         .select("booking_number", "_id"), "booked")
+    booked = in_even_parts(booked, booked, "booking_number")
     first = booked.groupBy("booking_number").agg(F.min("_id").alias("_first"))
     parties = connected_components(booked.join(first, "booking_number"), "_id", "_first")
     everyone = written(
         people.join(parties, people["_id"] == parties["id"], "left")
         .select("person_id", F.coalesce("component", "_id").alias("_party")), "parties")
-    named = everyone.groupBy("_party").agg(F.min("person_id").alias("component"), F.count(F.lit(1)).alias("size"))
-    return everyone.join(named, "_party").select("person_id", "component", "size")
+    named = written(
+        everyone.groupBy("_party").agg(F.min("person_id").alias("component"), F.count(F.lit(1)).alias("size")), "party-names")
+    # A placeholder id can link most people into one party, which a join by party would
+    # gather in one task. Few parties can be that large, so those are sent to the people.
+    large = F.broadcast(named.where(F.col("size") > large_party))
+    in_large = everyone.join(large, "_party")
+    others = everyone.join(large.select("_party"), "_party", "left_anti").join(named.where(F.col("size") <= large_party), "_party")
+    return in_large.unionByName(others).select("person_id", "component", "size")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from flightops.operators import audits, parties, rebooking, reports, seating
+from flightops.operators import audits, network, parties, rebooking, reports, seating
 from flightops.operators.integrity import in_even_parts
 from flightops.sources import SCHEMAS
 
@@ -90,3 +90,12 @@ def test_holders_of_seats_are_compared_in_even_parts(tables):
     held = audits.double_booked_seats(tables["passengers"], tables["bookings"])
     assert "REPARTITION_BY_NUM" in plan_of(held)
     assert sorted(map(tuple, held.collect())) == [(7, 1, 2)]
+
+
+def test_people_of_a_large_party_are_not_gathered(tables, spark):
+    # made-up people: A1 to A4 are linked by bookings, B1 and B2 share one, C1 is alone
+    booked = [("A4", 1), ("A3", 1), ("A3", 2), ("A2", 2), ("A2", 3), ("A1", 3), ("B2", 4), ("B1", 4), ("C1", None)]
+    passengers = spark.createDataFrame([("Ann", person, 1, 1, booking) for person, booking in booked], SCHEMAS["passengers"])
+    found = network.travel_party_components(passengers, large_party=3)
+    assert "BroadcastHashJoin" in plan_of(found)
+    assert sorted(map(tuple, found.collect())) == [("A1", "A1", 4), ("A2", "A1", 4), ("A3", "A1", 4), ("A4", "A1", 4), ("B1", "B1", 2), ("B2", "B1", 2), ("C1", "C1", 1)]
