@@ -1,10 +1,11 @@
 """Passenger rows are the largest table: how often queries move and sort them."""
 
 import re
+from datetime import datetime
 
 import pytest
 
-from flightops.operators import audits, network, parties, rebooking, reports, seating
+from flightops.operators import audits, network, parties, rebooking, repair, reports, seating
 from flightops.operators.integrity import in_even_parts
 from flightops.sources import SCHEMAS
 
@@ -99,3 +100,18 @@ def test_people_of_a_large_party_are_not_gathered(tables, spark):
     found = network.travel_party_components(passengers, large_party=3)
     assert "BroadcastHashJoin" in plan_of(found)
     assert sorted(map(tuple, found.collect())) == [("A1", "A1", 4), ("A2", "A1", 4), ("A3", "A1", 4), ("A4", "A1", 4), ("B1", "B1", 2), ("B2", "B1", 2), ("C1", "C1", 1)]
+
+
+def test_repair_moves_only_passengers_of_repeated_bookings_again(tables, spark):
+    # made-up bookings: 2 repeats 1, 3 stands alone, 4 has no stored flight
+    at = datetime(2018, 1, 1)
+    bookings = spark.createDataFrame([(1, 7, at, "VISA", "Ann"), (2, 7, at, "visa", "ANN"), (3, 7, None, "VISA", "Bo"), (4, 8, at, "VISA", "Cy")], SCHEMAS["bookings"])
+    people = [("Ann", 1), ("Ann", 2), ("Di", 2), ("Bo", 3), ("Bo", 3), ("Cy", 4), ("Cy", 4), ("Ed", None), ("Flo", 9)]
+    passengers = spark.createDataFrame([(name, name, 1, 1, booking) for name, booking in people], SCHEMAS["passengers"])
+    judged = repair.judge_reservations(bookings, passengers, tables["flights"])
+    repaired = repair.repaired_passengers(judged)
+    assert 0 in shuffles(repaired)
+    assert sorted((r["person_name"], r["booking_number"]) for r in repaired.collect()) == [("Ann", 1), ("Bo", 3), ("Di", 1)]
+    assert sorted(r["person_name"] for r in judged.passengers.where("kept_as IS NULL").collect()) == ["Cy", "Cy", "Ed", "Flo"]
+    assert sorted(map(tuple, repair.repair_report(judged, repaired).collect())) == [
+        (1, "kept", 1, 2), (2, "merged", 1, 0), (3, "kept", 3, 1), (4, "quarantined", None, 0)]
